@@ -13,10 +13,13 @@
     kept), minus the orders whose payment total is an outlier.
 
 Join order is chosen for the shuffles: orders meet customers first (a join
-on ``customer_id`` at order grain), lines join on ``order_id``, the small
-dimensions and centroids are broadcast when Spark measures them small, and
-the row-multiplying review and payment joins come last on ``order_id`` so
-the big side is already partitioned by that key.
+on ``customer_id`` at order grain), lines, reviews and payments join on
+``order_id`` one after the other, so the big side is partitioned by that key
+once, and the small dimensions are broadcast when Spark measures them small.
+The location joins come last: a zip seen with several states multiplies its
+rows, and as broadcast lookups at the end they multiply rows locally instead
+of feeding them to a shuffle.  All are left joins on independent keys, so
+their order does not change the result.
 """
 
 from __future__ import annotations
@@ -57,8 +60,8 @@ def order_fact(tables: ShopTables) -> DataFrame:
     reviews = clean_reviews(tables.typed("reviews"))
     products = impute_mode(tables.typed("products"), PRODUCT_MEASURES)
     centroids = zip_centroids(tables.typed("geolocation"))
-    located = attach_locations(lines_of(tables, products), centroids)
-    fact = attach_reviews_payments(located, reviews, tables.typed("payments"))
+    fact = attach_reviews_payments(lines_of(tables, products), reviews, tables.typed("payments"))
+    fact = attach_locations(fact, centroids)
     fact = fact.withColumn("weekday", weekend_label("order_purchase_timestamp"))
     return project_columns(fact, sort_names=True, last=["weekday"])
 
@@ -72,9 +75,8 @@ def analysis_fact(tables: ShopTables) -> DataFrame:
     table is kept as ``customer_geolocation_state``.
     """
     centroids = zip_state_centroids(tables.typed("geolocation"))
-    located = attach_locations(lines_of(tables), centroids,
-                               keep_extra={"customer_": ["geolocation_state"]})
-    fact = attach_reviews_payments(located, tables.typed("reviews"), tables.typed("payments"))
+    fact = attach_reviews_payments(lines_of(tables), tables.typed("reviews"), tables.typed("payments"))
+    fact = attach_locations(fact, centroids, keep_extra={"customer_": ["geolocation_state"]})
     return project_columns(fact, sort_names=True)
 
 
