@@ -94,6 +94,10 @@ TRANSLATIONS = _schema(
     ("product_category_name_english", S, True),
 )
 
+# The review score arrives as text; everything else arrives with its fixed type.
+STORED_REVIEWS = T.StructType([T.StructField(f.name, S if f.name == "review_score" else f.dataType, f.nullable)
+                               for f in REVIEWS.fields])
+
 SCHEMAS: dict[str, T.StructType] = {
     "orders": ORDERS,
     "customers": CUSTOMERS,
@@ -106,6 +110,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "translations": TRANSLATIONS,
 }
 
+# Logical table name -> schema of the table as the export stores it.
+STORED_SCHEMAS: dict[str, T.StructType] = {**SCHEMAS, "reviews": STORED_REVIEWS}
+
 # Logical table name -> name of the table in the shop platform's nightly export.
 EXPORT_NAMES: dict[str, str] = {
     "orders": "shop_orders",

@@ -52,26 +52,28 @@ def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 class ShopTables:
     """The nine raw tables of one export, read lazily from a folder.
 
-    Each table is one Parquet dataset named as in the shop platform's export
-    (``shop_orders``, ``order_items``, ...); ``names`` overrides that mapping.
+    Each table is one dataset named as in the shop platform's export
+    (``shop_orders.parquet``, ``order_items.parquet``, ...); ``names``
+    overrides that mapping and ``suffix`` the ending (``""`` for a folder per
+    table, as a landing area has).
     Attribute access (``tables.orders``) returns the raw table as stored;
     :meth:`typed` returns it bound to its fixed schema.  Nothing is read until
     Spark runs a job, and only the columns a query uses are scanned.
     """
 
     def __init__(self, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None,
-                 fmt: str = "parquet", overrides: Mapping[str, DataFrame] | None = None):
+                 fmt: str = "parquet", suffix: str = ".parquet",
+                 overrides: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self.names = {**EXPORT_NAMES, **(names or {})}
         self.fmt = fmt
+        self.suffix = suffix
         self._raw: dict[str, DataFrame] = dict(overrides or {})
         self._typed: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
-        name = self.names[table]
-        suffix = f".{self.fmt}" if self.fmt == "parquet" else ""
-        return os.path.join(self.folder, name + suffix)
+        return os.path.join(self.folder, self.names[table] + self.suffix)
 
     def raw(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
@@ -88,7 +90,7 @@ class ShopTables:
     def with_tables(self, **frames: DataFrame) -> "ShopTables":
         """A bundle where the given raw tables are replaced by ``frames``."""
         merged = {**self._raw, **frames}
-        return ShopTables(self.spark, self.folder, self.names, self.fmt, merged)
+        return ShopTables(self.spark, self.folder, self.names, self.fmt, self.suffix, merged)
 
     def __getattr__(self, table: str) -> DataFrame:
         if table in SCHEMAS:
