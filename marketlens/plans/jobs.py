@@ -10,6 +10,8 @@ an argument, by default a folder under the session's shared
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,13 +71,19 @@ def discover_schemas(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.discover_schemas(spark, {EXPORT_NAMES[n]: t.path(n) for n in RAW_ORDER})
 
 
-def customer_table_roundtrip(spark: SparkSession, folder: str,
-                             table_name: str = "marketlens_customers") -> DataFrame:
-    """Save one row per customer id as a managed table, then read it back with SQL."""
+def customer_table_roundtrip(spark: SparkSession, folder: str, table_name: str = "customers",
+                             database: str = "marketlens") -> DataFrame:
+    """Save one row per customer id as a managed table, then read it back with SQL.
+
+    The table lives in ``database``, created under the shared folder when the
+    catalog does not have it yet.
+    """
     customers = cleaning.dedupe_by_key(_tables(spark, folder).typed("customers"), "customer_id")
-    sinks.save_table(customers, table_name)
+    sinks.ensure_database(spark, database, output_path(spark, "catalog", f"{database}-{uuid.uuid4().hex}"))
+    name = f"`{database}`.`{table_name}`"
+    sinks.save_table(customers, name)
     return sinks.query_table(spark, f"SELECT customer_id, customer_unique_id, customer_zip_code_prefix, "
-                                    f"customer_city, customer_state FROM {table_name}")
+                                    f"customer_city, customer_state FROM {name}")
 
 
 # -- wide tables ---------------------------------------------------------------

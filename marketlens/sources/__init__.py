@@ -3,6 +3,7 @@
 from marketlens.sources.csv import read_csv_inferred, read_csv_typed
 from marketlens.sources.discovery import discover_schemas
 from marketlens.sources.sinks import (
+    ensure_database,
     query_table,
     read_jdbc,
     save_table,
@@ -16,6 +17,7 @@ __all__ = [
     "ShopTables",
     "bind_schema",
     "discover_schemas",
+    "ensure_database",
     "load_tables",
     "query_table",
     "read_csv_inferred",

@@ -61,10 +61,13 @@ def test_discover_schemas_lists_every_column(spark, odd):
 
 
 def test_customer_table_roundtrip_keeps_whole_rows(spark, odd):
-    back = jobs.customer_table_roundtrip(spark, odd, table_name="marketlens_test_customers")
+    back = jobs.customer_table_roundtrip(spark, odd, table_name="test_customers")
     raw = spark.read.parquet(f"{odd}/shop_customers.parquet")
     assert back.count() == raw.select("customer_id").distinct().count()
     assert back.exceptAll(raw.select(*back.columns)).count() == 0
+    first_ids = sorted(back.select("customer_id").collect())
+    again = jobs.customer_table_roundtrip(spark, odd, table_name="test_customers")
+    assert sorted(again.select("customer_id").collect()) == first_ids
 
 
 def test_dedupe_survivor_is_first(spark, odd):
