@@ -25,10 +25,6 @@ from marketlens.operators.quantiles import linear_percentiles
 MONEY_SUM = T.DecimalType(28, 2)
 
 
-def _round_money(total, scale: int, precision: int = 28):
-    return F.round(total, scale).cast(T.DecimalType(precision, min(scale, 2)))
-
-
 def seller_revenue(fact: DataFrame) -> DataFrame:
     """Summed price per seller, largest first."""
     return (fact.groupBy("seller_id").agg(F.sum("price").cast(MONEY_SUM).alias("total_revenue"))
@@ -128,6 +124,26 @@ def repeat_customers(fact: DataFrame, person: str = "customer_unique_id") -> Dat
         .orderBy(F.desc("total_orders"), person))
 
 
+def retention_over(retention: DataFrame, column: str = "total_orders", n: int = 1) -> DataFrame:
+    """Retention rows whose ``column`` exceeds ``n``, largest first."""
+    keys = [c for c in ("customer_id", "customer_unique_id", "order_id") if c in retention.columns]
+    return retention.where(F.col(column) > n).orderBy(F.desc(column), *keys)
+
+
+def category_revenue_english(details: DataFrame, translations: DataFrame) -> DataFrame:
+    """Summed line price per category with its English name, highest first.
+
+    Categories without a translation keep a NULL English name; the NULL
+    category is one row.
+    """
+    names = translations.select("product_category_name", "product_category_name_english")
+    return (details.groupBy("product_category_name")
+            .agg(F.sum("price").cast(MONEY_SUM).alias("total_sales"))
+            .join(names, "product_category_name", "left")
+            .select("product_category_name", "product_category_name_english", "total_sales")
+            .orderBy(F.desc_nulls_last("total_sales"), "product_category_name"))
+
+
 def spend_levels(spending: DataFrame, cuts: tuple[float, float] = (0.3, 0.9)) -> DataFrame:
     """Each customer labelled low, medium or high by total spend.
 

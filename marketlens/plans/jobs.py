@@ -328,11 +328,14 @@ def histograms(spark: SparkSession, folder: str) -> DataFrame:
     totals = _keyed_totals(spark, folder)
     outliers = facts.outlier_orders(totals)
     kept = totals.join(outliers.select("order_id"), "order_id", "left_anti")
-    h = distributions.equal_width_histogram
-    return (h(t.typed("payments"), "payment_value", 50, "payment_value")
-            .unionByName(h(_delivery_days(spark, folder), "day_to_deliver", 30, "delivery_days"))
-            .unionByName(h(outliers, "total_order_value", 40, "order_total"))
-            .unionByName(h(kept, "total_order_value", 40, "order_total_trimmed")))
+    def series(df: DataFrame, column: str, name: str, bins: int) -> DataFrame:
+        return df.select(F.lit(name).alias("series"), F.lit(bins).alias("bins"), F.col(column).alias("v"))
+
+    return distributions.equal_width_histograms(
+        series(t.typed("payments"), "payment_value", "payment_value", 50)
+        .unionByName(series(_delivery_days(spark, folder), "day_to_deliver", "delivery_days", 30))
+        .unionByName(series(outliers, "total_order_value", "order_total", 40))
+        .unionByName(series(kept, "total_order_value", "order_total_trimmed", 40)))
 
 
 def sample_order_totals(spark: SparkSession, folder: str, fraction: float = 0.1,
@@ -389,6 +392,12 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_revenue(product_details(spark, folder))
 
 
+def category_revenue_english(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed line price per product category with its English name."""
+    return reports.category_revenue_english(product_details(spark, folder),
+                                            _tables(spark, folder).typed("translations"))
+
+
 # -- reports over the reporting wide table ---------------------------------------------
 
 def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:

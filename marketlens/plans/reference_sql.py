@@ -398,6 +398,12 @@ CATEGORY_REVENUE_SQL = f"""WITH {PRODUCT_DETAILS_CTE}
 SELECT product_category_name, CAST(sum(price) AS DECIMAL(28, 2)) AS total_sales FROM details GROUP BY 1
 ORDER BY total_sales DESC NULLS LAST, product_category_name NULLS FIRST"""
 
+CATEGORY_REVENUE_ENGLISH_SQL = f"""WITH {PRODUCT_DETAILS_CTE},
+r AS (SELECT product_category_name, CAST(sum(price) AS DECIMAL(28, 2)) AS total_sales FROM details GROUP BY 1)
+SELECT r.product_category_name, t.product_category_name_english, r.total_sales
+FROM r LEFT JOIN category_names t ON t.product_category_name = r.product_category_name
+ORDER BY r.total_sales DESC NULLS LAST, r.product_category_name NULLS FIRST"""
+
 ORDER_TOTALS_SQL = f"""WITH {_detail('shop_orders', 'shop_customers')}
 SELECT order_id, CAST(sum(payment_value) AS DECIMAL(28, 2)) AS total_order_value FROM detail GROUP BY order_id
 ORDER BY total_order_value DESC NULLS LAST, order_id NULLS FIRST"""
@@ -613,6 +619,7 @@ REFERENCE_SQL: dict[str, str] = {
     "product_details": PRODUCT_DETAILS_SQL,
     "category_units": CATEGORY_UNITS_SQL,
     "category_revenue": CATEGORY_REVENUE_SQL,
+    "category_revenue_english": CATEGORY_REVENUE_ENGLISH_SQL,
     "delivered_order_days": DELIVERED_ORDER_DAYS_SQL,
     "delivery_stats": DELIVERY_STATS_SQL,
     "slowest_deliveries": SLOWEST_DELIVERIES_SQL,

@@ -161,3 +161,13 @@ def test_delivery_weekend_zips_distance(spark, folder):
     dist = {r.order_id: (r.distance_km, r.distance_mi) for r in jobs.shipping_distance(spark, folder).collect()}
     assert dist[O1][0] == pytest.approx(111.1949, abs=1e-4) and dist[O1][1] == pytest.approx(69.0941, abs=1e-4)
     assert dist[O2] == (None, None) and dist[O3] == (0.0, 0.0)
+
+
+def test_retention_filter_and_english_names(spark, folder):
+    from marketlens.operators import reports
+    fact = facts.analysis_fact(load_tables(spark, folder))
+    persons = reports.customer_retention(fact, keys=("customer_unique_id",))
+    assert [r.total_orders for r in reports.retention_over(persons).collect()] == [24]
+    names = _rows(jobs.category_revenue_english(spark, folder), "product_category_name",
+                  "product_category_name_english")
+    assert names == [(None, None), ("toys", "toys")]
