@@ -247,6 +247,27 @@ def delivered_order_days(orders: DataFrame) -> DataFrame:
                     .alias("day_to_deliver")))
 
 
+def seller_delivery_performance(lines: DataFrame) -> DataFrame:
+    """Per seller, how many delivered orders arrived after the estimated date.
+
+    Over order lines, each delivered order with a delivery time counts once
+    per seller however many of its lines that seller sold.  An order is late
+    when its delivery date falls after the estimated date; ``mean_days_late``
+    is the mean of whole calendar days late over the late orders.
+    """
+    late_days = calendar_days("order_estimated_delivery_date", "order_delivered_customer_date")
+    orders = (lines.where((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
+              .select("seller_id", "order_id", late_days.alias("days_late")).distinct())
+    late = F.col("days_late") > 0
+    return (orders.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(late).alias("late_orders"),
+        (F.sum(F.when(late, F.col("days_late"))).cast("double") / F.count_if(late)).alias("mean_days_late"))
+        .select("seller_id", "delivered_orders", "late_orders",
+                (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"), "mean_days_late")
+        .orderBy(F.desc("late_share"), "seller_id"))
+
+
 def delivery_stats(days: DataFrame, late_after: int = 30) -> DataFrame:
     """Mean, sample deviation, extremes of delivery days, and deliveries over ``late_after`` days."""
     d = F.col("day_to_deliver")

@@ -374,6 +374,11 @@ def slowest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return reports.slowest_deliveries(_delivery_days(spark, folder))
 
 
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each seller's delivered orders that arrived late, and mean days late."""
+    return reports.seller_delivery_performance(order_lines(spark, folder))
+
+
 def weekend_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each order tagged as a weekend or weekday purchase."""
     orders = _tables(spark, folder).typed("orders")

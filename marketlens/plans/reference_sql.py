@@ -365,6 +365,18 @@ FROM delivered WHERE day_to_deliver IS NOT NULL"""
 SLOWEST_DELIVERIES_SQL = f"""WITH {DELIVERED}
 SELECT day_to_deliver FROM delivered WHERE day_to_deliver IS NOT NULL ORDER BY day_to_deliver DESC LIMIT 10"""
 
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""WITH {_lines("shop_products")},
+o AS (SELECT DISTINCT seller_id, order_id,
+             CAST(datediff('day', CAST(order_estimated_delivery_date AS DATE),
+                           CAST(order_delivered_customer_date AS DATE)) AS INTEGER) AS days_late
+      FROM lines WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+g AS (SELECT seller_id, count(*) AS delivered_orders, count(*) FILTER (WHERE days_late > 0) AS late_orders,
+             CAST(sum(days_late) FILTER (WHERE days_late > 0) AS DOUBLE)
+               / NULLIF(count(*) FILTER (WHERE days_late > 0), 0) AS mean_days_late
+      FROM o GROUP BY seller_id)
+SELECT seller_id, delivered_orders, late_orders, late_orders / delivered_orders AS late_share, mean_days_late
+FROM g ORDER BY late_share DESC, seller_id"""
+
 WEEKEND_ORDERS_SQL = f"SELECT order_id, {WEEKDAY} AS weekday FROM shop_orders"
 
 SHIPPING_DISTANCE_SQL = f"""WITH {ZIP_CENTROIDS}, {_lines("shop_products")},
@@ -624,6 +636,7 @@ REFERENCE_SQL: dict[str, str] = {
     "delivery_stats": DELIVERY_STATS_SQL,
     "slowest_deliveries": SLOWEST_DELIVERIES_SQL,
     "weekend_orders": WEEKEND_ORDERS_SQL,
+    "seller_delivery_performance": SELLER_DELIVERY_PERFORMANCE_SQL,
     "shipping_distance": SHIPPING_DISTANCE_SQL,
     "order_totals": ORDER_TOTALS_SQL,
     "order_totals_from_payments": ORDER_TOTALS_FROM_PAYMENTS_SQL,
