@@ -3,9 +3,10 @@
 Every join is a single-key equi-join and the physical strategy is left to
 Spark: the seller and product dimensions are broadcast while their measured
 size is under the threshold (adaptive execution re-checks it at run time),
-and order-grained joins shuffle on ``order_id``.  Joins that multiply rows
-(reviews, payments) come last, after the joins that narrow them, so the
-multiplied rows are never shuffled again.
+and order-grained joins shuffle on ``order_id``.  The joins are ordered so
+that the largest side is shuffled on ``order_id`` once and every later
+order-keyed join (reviews, payments) reuses that partitioning; the joins
+that multiply rows come last, so multiplied rows are not shuffled again.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ def order_lines(orders: DataFrame, customers: DataFrame, items: DataFrame, selle
     it when its size allows.
     """
     seller_side = F.broadcast(sellers) if broadcast_sellers else sellers
-    joined = (orders.join(customers, "customer_id")
-              .join(items, "order_id")
-              .join(seller_side, "seller_id")
-              .join(products, "product_id"))
+    # Line-keyed lookups first, then one join on order_id: the result is
+    # partitioned by order_id, which the review and payment joins reuse.
+    lines = items.join(seller_side, "seller_id").join(products, "product_id")
+    joined = orders.join(customers, "customer_id").join(lines, "order_id")
     return joined.select(*sorted(joined.columns))
 
 
@@ -61,8 +62,9 @@ def order_detail(orders: DataFrame, payments: DataFrame, customers: DataFrame, i
     repeats once per line.  Orders with neither keep one row with NULLs;
     orders with NULL keys stay.
     """
-    joined = (orders.join(payments, "order_id", "left")
-              .join(customers, "customer_id", "left")
+    # Customers first, so both order_id joins share one partitioning.
+    joined = (orders.join(customers, "customer_id", "left")
+              .join(payments, "order_id", "left")
               .join(items, "order_id", "left"))
     return joined.select(*ORDER_DETAIL_COLUMNS)
 
