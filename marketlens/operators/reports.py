@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from marketlens.functions.dates import calendar_days
 from marketlens.functions.numbers import rounded_mean
 from marketlens.operators.quantiles import linear_percentiles
+from marketlens.session import checkpointed
 
 MONEY_SUM = T.DecimalType(28, 2)
 
@@ -151,6 +152,8 @@ def spend_levels(spending: DataFrame, cuts: tuple[float, float] = (0.3, 0.9)) ->
     the first is 'low', below the second 'medium', anything else (a NULL
     total too) 'high'.
     """
+    # Computed once, then read for the cut-offs and for the labels.
+    spending = checkpointed(spending.select("customer_id", "total_spent"))
     p = linear_percentiles(spending, "total_spent", list(cuts))
     cut_row = p.agg(F.max(F.when(F.col("probability") == cuts[0], F.col("value"))).alias("_low"),
                     F.max(F.when(F.col("probability") == cuts[1], F.col("value"))).alias("_high"))
@@ -226,6 +229,8 @@ def revenue_intensity(zip_revenue: DataFrame, p: float = 0.95,
     ``scaled`` is min-max scaled revenue limited to ``scaled_range``, NULL
     when all revenues are equal.  A NULL revenue gives NULL for both.
     """
+    # Computed once, then read for the percentile, the extremes and the rows.
+    zip_revenue = checkpointed(zip_revenue)
     pct = linear_percentiles(zip_revenue, "total_spent", [p]).select(F.col("value").alias("_p"))
     extremes = zip_revenue.agg(F.min("total_spent").cast("double").alias("_min"),
                                F.max("total_spent").cast("double").alias("_max"))

@@ -41,6 +41,7 @@ from marketlens.operators.joins import attach_reviews_payments, order_detail, or
 from marketlens.operators.quantiles import discrete_percentiles
 from marketlens.operators.reports import MONEY_SUM, customer_spending, spend_levels
 from marketlens.schemas import PRODUCT_MEASURES
+from marketlens.session import checkpointed
 from marketlens.sources.tables import ShopTables
 
 
@@ -125,6 +126,8 @@ def outlier_orders(totals: DataFrame, low: float = 0.01, high: float = 0.99) ->
     Percentiles are actual totals at position ceil(p * n) over the orders
     that have a total; a NULL total is never an outlier.
     """
+    # Computed once, then read for the percentiles and for the filter.
+    totals = checkpointed(totals)
     cuts = discrete_percentiles(totals, "total_order_value", [low, high])
     bounds = cuts.agg(F.max(F.when(F.col("probability") == low, F.col("value"))).alias("_lo"),
                       F.max(F.when(F.col("probability") == high, F.col("value"))).alias("_hi"))

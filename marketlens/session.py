@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,3 +49,15 @@ def shared_folder(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A dataset location under the shared folder."""
     return os.path.join(shared_folder(spark), "marketlens", *parts)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared folder, lineage cut.
+
+    For small results that several later steps read (per-order totals, per
+    customer spend): they are computed once instead of once per reader, and
+    a lost executor re-reads the saved copy instead of recomputing the joins
+    behind it.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
