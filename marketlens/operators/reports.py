@@ -154,7 +154,7 @@ def spend_levels(spending: DataFrame, cuts: tuple[float, float] = (0.3, 0.9)) ->
     """
     # Computed once, then read for the cut-offs and for the labels.
     spending = checkpointed(spending.select("customer_id", "total_spent"))
-    p = linear_percentiles(spending, "total_spent", list(cuts))
+    p = linear_percentiles(spending, "total_spent", list(cuts), saved=True)
     cut_row = p.agg(F.max(F.when(F.col("probability") == cuts[0], F.col("value"))).alias("_low"),
                     F.max(F.when(F.col("probability") == cuts[1], F.col("value"))).alias("_high"))
     spent = F.col("total_spent").cast("double")
@@ -231,7 +231,7 @@ def revenue_intensity(zip_revenue: DataFrame, p: float = 0.95,
     """
     # Computed once, then read for the percentile, the extremes and the rows.
     zip_revenue = checkpointed(zip_revenue)
-    pct = linear_percentiles(zip_revenue, "total_spent", [p]).select(F.col("value").alias("_p"))
+    pct = linear_percentiles(zip_revenue, "total_spent", [p], saved=True).select(F.col("value").alias("_p"))
     extremes = zip_revenue.agg(F.min("total_spent").cast("double").alias("_min"),
                                F.max("total_spent").cast("double").alias("_max"))
     x = F.col("total_spent").cast("double")

@@ -128,7 +128,7 @@ def outlier_orders(totals: DataFrame, low: float = 0.01, high: float = 0.99) ->
     """
     # Computed once, then read for the percentiles and for the filter.
     totals = checkpointed(totals)
-    cuts = discrete_percentiles(totals, "total_order_value", [low, high])
+    cuts = discrete_percentiles(totals, "total_order_value", [low, high], saved=True)
     bounds = cuts.agg(F.max(F.when(F.col("probability") == low, F.col("value"))).alias("_lo"),
                       F.max(F.when(F.col("probability") == high, F.col("value"))).alias("_hi"))
     v = F.col("total_order_value")
