@@ -38,6 +38,7 @@ from marketlens.streaming.upsert import (
     BUCKET,
     DEFAULT_BUCKETS,
     ORDER_KEYED,
+    clustered,
     merge_orders,
     order_bucket,
     read_wide_table,
@@ -79,7 +80,7 @@ def _store_rows(batch: DataFrame, batch_id: int, state: str, buckets: int) -> No
                 .select(F.from_json("row", schema).alias("r")).select("r.*")
                 .withColumn(BUCKET, order_bucket("order_id", buckets))
                 .withColumn(BATCH, F.lit(batch_id)))
-        (rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET, BATCH).parquet(os.path.join(state, EXPORT_NAMES[table])))
 
 

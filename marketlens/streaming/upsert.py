@@ -1,10 +1,9 @@
 """Replace the rows of changed orders in a stored wide order table.
 
 The table is Parquet partitioned by ``order_bucket``, a hash of ``order_id``
-into a fixed number of buckets; rows are clustered by bucket before each
-write, so a bucket is one file per write rather than one per task.  Choose
-``buckets`` so that a bucket stays a comfortable task: about the table size
-divided by a few hundred megabytes.  A merge touches only the buckets that hold
+into a fixed number of buckets.  Rows are range-partitioned on (bucket,
+order id) before each write, so every task writes a contiguous slice and
+few files, whatever the table size.  A merge touches only the buckets that hold
 a changed order: their kept rows and the rebuilt rows are staged in a fresh
 folder under the shared ``spark.checkpoint.dir``, then written back with
 dynamic partition overwrite, so every other bucket is left as it is and a
@@ -39,6 +38,15 @@ def order_bucket(order_id: Column | str, buckets: int = DEFAULT_BUCKETS) -> Colu
     return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned on (bucket, order id) before a bucketed write.
+
+    Tasks get contiguous ranges, so each writes few bucket files, and a big
+    bucket is split over several tasks instead of landing whole in one.
+    """
+    return df.repartitionByRange(BUCKET, "order_id")
+
+
 def changed_orders(frames: Iterable[DataFrame]) -> DataFrame:
     """Distinct non-NULL order ids of the new rows of any order-keyed table."""
     ids = None
@@ -79,8 +87,7 @@ def merge_orders(spark: SparkSession, table_path: str, rebuilt: DataFrame, order
     else:
         merged = new_rows
     staging = output_path(spark, "staging", f"merge-{uuid.uuid4().hex}")
-    merged.repartition(BUCKET).write.mode("overwrite").option("compression", "gzip") \
-        .partitionBy(BUCKET).parquet(staging)
+    clustered(merged).write.mode("overwrite").option("compression", "gzip").partitionBy(BUCKET).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
      .partitionBy(BUCKET).parquet(table_path))
@@ -102,6 +109,6 @@ def upsert_order_fact(tables: ShopTables, table_path: str, new_frames: Iterable[
 
 def write_wide_table(df: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Store a whole wide table in the bucketed layout (overwriting) and read it back."""
-    (df.withColumn(BUCKET, order_bucket("order_id", buckets)).repartition(BUCKET).write.mode("overwrite")
+    (clustered(df.withColumn(BUCKET, order_bucket("order_id", buckets))).write.mode("overwrite")
      .option("compression", "gzip").partitionBy(BUCKET).parquet(table_path))
     return read_wide_table(df.sparkSession, table_path)
