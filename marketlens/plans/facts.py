@@ -45,10 +45,16 @@ from marketlens.session import checkpointed
 from marketlens.sources.tables import ShopTables
 
 
-def lines_of(tables: ShopTables, products: DataFrame | None = None) -> DataFrame:
-    """Order lines (see :func:`order_lines`) from the typed tables."""
-    return order_lines(tables.typed("orders"), tables.typed("customers"), tables.typed("items"),
-                       tables.typed("sellers"), products if products is not None else tables.typed("products"))
+def lines_of(tables: ShopTables, products: DataFrame | None = None,
+             customers: DataFrame | None = None) -> DataFrame:
+    """Order lines (see :func:`order_lines`) from the typed tables.
+
+    ``products`` and ``customers`` replace the typed tables, for instance
+    with imputed products or with customers carrying extra labels.
+    """
+    return order_lines(tables.typed("orders"), customers if customers is not None else tables.typed("customers"),
+                       tables.typed("items"), tables.typed("sellers"),
+                       products if products is not None else tables.typed("products"))
 
 
 def order_fact(tables: ShopTables) -> DataFrame:
@@ -67,16 +73,18 @@ def order_fact(tables: ShopTables) -> DataFrame:
     return project_columns(fact, sort_names=True, last=["weekday"])
 
 
-def analysis_fact(tables: ShopTables) -> DataFrame:
+def analysis_fact(tables: ShopTables, customers: DataFrame | None = None) -> DataFrame:
     """The reporting wide table from uncleaned inputs, columns by name.
 
     Raw reviews (every row, broken keys included, score read as a number)
     and raw products.  Locations are the per zip-and-state centroids, so a
     zip seen with two states gives two rows; the customer's state from that
-    table is kept as ``customer_geolocation_state``.
+    table is kept as ``customer_geolocation_state``.  ``customers`` may
+    replace the typed customers, with extra columns carried into every row.
     """
     centroids = zip_state_centroids(tables.typed("geolocation"))
-    fact = attach_reviews_payments(lines_of(tables), tables.typed("reviews"), tables.typed("payments"))
+    fact = attach_reviews_payments(lines_of(tables, customers=customers), tables.typed("reviews"),
+                                   tables.typed("payments"))
     fact = attach_locations(fact, centroids, keep_extra={"customer_": ["geolocation_state"]})
     return project_columns(fact, sort_names=True)
 
@@ -94,8 +102,19 @@ def enrich_fact(fact: DataFrame) -> DataFrame:
 
 
 def enriched_fact(tables: ShopTables) -> DataFrame:
-    """:func:`analysis_fact` labelled by :func:`enrich_fact`."""
-    return enrich_fact(analysis_fact(tables))
+    """:func:`analysis_fact` with spend levels and weekend flags, as :func:`enrich_fact` gives.
+
+    The levels come from a first, narrow pass over the reporting rows (one
+    total per customer).  They are then attached to the customers, where the
+    join with orders already partitions rows by ``customer_id``, so the wide
+    rows are never shuffled by customer to receive their label.
+    """
+    levels = spend_levels(customer_spending(analysis_fact(tables))).select("customer_id", "customer_spend_level")
+    labelled = tables.typed("customers").join(levels, "customer_id", "left")
+    fact = analysis_fact(tables, customers=labelled)
+    columns = [c for c in fact.columns if c != "customer_spend_level"]
+    return (fact.withColumn("weekday", weekend_label("order_purchase_timestamp"))
+            .select(*columns, "customer_spend_level", "weekday"))
 
 
 ORDER_KEYS = ("order_id", "customer_id", "order_status")
