@@ -36,6 +36,9 @@ def build_session(app_name: str = "marketlens", master: str | None = None,
 def shared_folder(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``; a new temporary folder only for local sessions."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        # Named as a session setting only: make DataFrame.checkpoint() use it too.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
