@@ -12,14 +12,15 @@
     Orders with their payments, customers and lines (orders without lines
     kept), minus the orders whose payment total is an outlier.
 
-Join order is chosen for the shuffles: orders meet customers first (a join
-on ``customer_id`` at order grain), lines, reviews and payments join on
-``order_id`` one after the other, so the big side is partitioned by that key
-once, and the small dimensions are broadcast when Spark measures them small.
-The location joins come last: a zip seen with several states multiplies its
-rows, and as broadcast lookups at the end they multiply rows locally instead
-of feeding them to a shuffle.  All are left joins on independent keys, so
-their order does not change the result.
+Join order is chosen for the shuffles: lines look up their sellers and
+products first, orders meet customers at order grain (on ``customer_id``),
+and then one join on ``order_id`` brings the two together; reviews and
+payments join on the same key and reuse that partitioning.  Dimensions are
+broadcast when Spark measures them small.  The location joins come last: a
+zip seen with several states multiplies its rows, and as lookups at the end
+they multiply rows locally instead of feeding them to a shuffle.  The later
+joins are left joins on independent keys, so their order does not change the
+result.
 """
 
 from __future__ import annotations
