@@ -21,7 +21,7 @@ from marketlens.operators import cleaning, distributions, geo, joins, profiling,
 from marketlens.plans import facts
 from marketlens.plans.validation import typing_report, validation_failures
 from marketlens.schemas import EXPORT_NAMES, PRODUCT_MEASURES, SCHEMAS
-from marketlens.session import output_path
+from marketlens.session import checkpointed, output_path
 from marketlens.sources import discovery, sinks
 from marketlens.sources.tables import ShopTables, load_tables
 
@@ -297,7 +297,8 @@ def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_total_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of per-order totals."""
-    return quantiles.summary_with_quartiles(_keyed_totals(spark, folder), "total_order_value")
+    totals = checkpointed(_keyed_totals(spark, folder))
+    return quantiles.summary_with_quartiles(totals, "total_order_value", saved=True)
 
 
 def _delivery_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,7 +326,8 @@ def interpolated_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-width histograms of payments, delivery days and order totals around trimming."""
     t = _tables(spark, folder)
-    totals = _keyed_totals(spark, folder)
+    # Read by the outlier cut and by the kept orders: computed once.
+    totals = checkpointed(_keyed_totals(spark, folder))
     outliers = facts.outlier_orders(totals)
     kept = totals.join(outliers.select("order_id"), "order_id", "left_anti")
     def series(df: DataFrame, column: str, name: str, bins: int) -> DataFrame:
