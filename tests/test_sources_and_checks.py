@@ -134,3 +134,12 @@ def test_bind_schema_rejects_missing_columns(spark):
 def test_parquet_tables_found_by_export_name(odd):
     for name in EXPORT_NAMES.values():
         assert os.path.exists(os.path.join(odd, f"{name}.parquet"))
+
+
+def test_rerun_replaces_never_appends(spark, sf0001, tmp_path):
+    out = str(tmp_path / "order_fact")
+    first = jobs.order_fact(spark, sf0001, output=out).count()
+    again = jobs.order_fact(spark, sf0001, output=out).count()
+    assert first == again > 0
+    codecs = {f.name.split(".")[-2] for f in (tmp_path / "order_fact").iterdir() if f.name.endswith(".parquet")}
+    assert codecs == {"gz"}
