@@ -13,11 +13,10 @@ the next, by which texts of slightly different lengths can still be compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.columns import let
 from marketlens.llm.storage import saved
 
 ENTRIES = 1 << 18
@@ -27,11 +26,6 @@ DIGITS = 4
 MOST_DOCUMENTS = 0.02
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def distinct_terms(text: Column) -> Column:
     """Hashes of a text's distinct lower-case words."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
