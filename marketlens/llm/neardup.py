@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import saved
-from marketlens.llm.textarrays import WHITE_SPACE, powers, scrambled, text_bytes, text_slices, word_hashes, word_spans
+from marketlens.llm.textarrays import (WHITE_SPACE, distinct, powers, scrambled, text_bytes, text_slices,
+                                       word_hashes, word_spans)
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -44,7 +45,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     for a, b in zip(first[:-1], first[1:]):
         at = np.arange(a, max(a + 1, b - size + 1) if b > a else a)
         to = np.minimum(at + size, b)
-        sets.append(np.unique(scrambled((sums[to] - sums[at]) * down[at])))
+        sets.append(distinct(scrambled((sums[to] - sums[at]) * down[at])))
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, sets)])
 
 

@@ -99,6 +99,16 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return span_hashes(prefix_sums(data, BYTE_CODES[LOWER] if lower else BYTE_CODES), starts, ends)
 
 
+def distinct(values: np.ndarray, counts: bool = False):
+    """The sorted distinct values, and how often each occurs if ``counts``."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    if counts:
+        return values[first], np.diff(np.append(np.flatnonzero(first), len(values)))
+    return values[first]
+
+
 def packed(sorted_keys: np.ndarray) -> bytes:
     """Sorted integers as differences, stored byte plane by byte plane: the zero planes then compress away."""
     steps = np.diff(sorted_keys.astype(np.uint64), prepend=np.uint64(0))
