@@ -28,6 +28,31 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 
 Piece = tuple[int, int, int, int, int]
 
+#: Signs that start a new token after an ASCII letter or digit.  Those of special tokens and contractions don't.
+CUTS, ALPHANUMERIC = np.zeros(256, bool), np.zeros(256, bool)
+CUTS[list(b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~")] = True
+ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+
+
+def word_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of words, cut before signs that follow them, and each text's first part (one entry more)."""
+    starts, ends, _ = word_spans(data, offsets, ~WHITE_SPACE[data])
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = CUTS[data[1:]] & ALPHANUMERIC[data[:-1]]
+    cut[offsets] = False
+    cuts = np.flatnonzero(cut)
+    starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def case_free_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words in lower case, as the tokenizer reads them; special tokens (with a bar) keep their case."""
+    hashes = word_hashes(data, starts, ends)
+    bars = np.searchsorted(starts, np.flatnonzero(data == ord("|")), "right") - 1
+    if len(bars):
+        hashes[bars] = word_hashes(data, starts[bars], ends[bars], lower=False) ^ np.uint64(1)
+    return hashes
+
 
 def balanced_pieces(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS, linear: float = 1.0,
                     quadratic: float = 1 / 512) -> list[Piece]:
@@ -116,9 +141,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, offsets = text_bytes(part.column("text"))
-                starts, ends, words = word_spans(data, offsets, ~WHITE_SPACE[data])
-                first, size = lexicon.find(word_hashes(data, starts, ends, lower=False),
-                                           lambda at: [data[starts[i]:ends[i]].tobytes().decode() for i in at])
+                starts, ends, words = word_parts(data, offsets)
+                first, size = lexicon.find(case_free_hashes(data, starts, ends), lambda at: [data[starts[i]:ends[i]].tobytes().decode() for i in at])
                 until = np.concatenate([[0], np.cumsum(size)])[words]
                 ids = np.insert(lexicon.ids(first, size), until[1:], end_id)
                 until = until + np.arange(len(until))
