@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch, "text", 1_000_000):
+        for part in text_slices(batch, "text"):
             hashes, first = shingle_sets(part.column("text"))
             full = np.diff(first) > 0
             at = first[:-1][full]
@@ -80,7 +80,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose full sets are similar enough; texts of another document under the same id don't count."""
     for batch in batches:
-        for part in text_slices(batch, "text", 1_000_000):
+        for part in text_slices(batch, "text", 300_000):
             sets, first = shingle_sets(part.column("text"))
             others, others_first = shingle_sets(part.column("other_text"))
             keep = np.zeros(part.num_rows, bool)
