@@ -6,18 +6,19 @@ minima and 16 of four maxima.  Two sets of similarity 0.75 share no band with pr
 (1 - 0.75 ** 4) ** 32, about five in a million.
 
 Documents of equal sets are one node.  In each bucket of a band, nodes are first compared with
-the bucket's smallest node only, which joins most of a large group of near copies without
-listing its pairs; then all remaining pairs whose nodes still lie in different components are
-compared too, so no link is lost.  Every link is confirmed on the full shingle sets.
+one centre only, in a few rounds with different centres, which joins large groups of near copies
+without listing their pairs; then all remaining pairs whose nodes still lie in different
+components are compared too, so no link is lost.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import saved
@@ -27,10 +28,14 @@ from marketlens.llm.textarrays import (WHITE_SPACE, distinct, powers, scrambled,
 SHINGLE_WORDS = 5
 PERCENT = 75
 PERMUTATIONS, BAND_VALUES = 64, 4
-#: Of 128 one-bit values, 16 differ on average at similarity 0.75; 42 is seven standard deviations more.
-MOST_BITS = 42
+#: Four bits are kept of each value.  Of 128 values 30 differ there on average at similarity 0.75, with a
+#: standard deviation of 4.8; pairs with more than 50 differences (four deviations) aren't compared in full.
+MOST_DIFFERENT, PLANES = 50, 4
+BITS = [f"bits_{k}" for k in range(2 * PLANES)]
+#: Rounds with other centres before the pairs that are left in a bucket are listed.
+STAR_ROUNDS = 2
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits_a long, bits_b long"
+SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, " + ", ".join(f"{b} long" for b in BITS)
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -68,13 +73,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(BAND_VALUES):
                 bands = scrambled(bands + values[k::BAND_VALUES] + np.uint64(k + 1))
             bands = scrambled(bands + np.arange(len(bands), dtype=np.uint64)[:, None])
-            bits = np.packbits((scrambled(values) & np.uint64(1)).astype(np.uint8), axis=0).T.copy().view(np.int64)
+            mixed = scrambled(values)
+            bits = np.concatenate([np.packbits((mixed >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=0).T.copy().view(np.int64)
+                                   for k in range(PLANES)], 1)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array(np.diff(first)), *(pa.array(s.view(np.int64)) for s in sums),
                 pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * len(bands)),
                                          pa.array(bands.T.ravel().view(np.int64))),
-                pa.array(bits[:, 0]), pa.array(bits[:, 1])],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits_a", "bits_b"])
+                *(pa.array(column) for column in bits.T.copy())],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", *BITS])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,32 +146,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = saved(usable.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
-        F.first("bits_a").alias("bits_a"), F.first("bits_b").alias("bits_b")), "sets")
-    entries = sets.select("node", "n", "bits_a", "bits_b", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min(F.struct("node", "n", "bits_a", "bits_b")).alias("centre"),
-                                         F.count("*").alias("members")).where("members > 1").drop("members")
-    entries = saved(entries.join(shared, "band"), "buckets")
+        *[F.first(b).alias(b) for b in BITS]), "sets")
+    entries = sets.select("node", "n", *BITS, F.explode("bands").alias("band"))
+    shared = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    entries = saved(entries.join(shared, "band"), "buckets").withColumn("component", F.col("node"))
 
     def alike(one: str, other: str):
         a, b = (lambda c: F.col(f"{one}{c}")), (lambda c: F.col(f"{other}{c}"))
-        bits = sum(F.bit_count(a(c).bitwiseXOR(b(c))) for c in ("bits_a", "bits_b"))
-        return (bits <= MOST_BITS) & (F.least(a("n"), b("n")) * 100 >= F.greatest(a("n"), b("n")) * PERCENT)
-
-    stars = entries.where((F.col("node") != F.col("centre.node")) & alike("", "centre.")).select(
-        F.col("node").alias("a"), F.col("centre.node").alias("b"))
-    # Documents of the same id but different sets are one node from the start.
-    links = saved(_links(stars, docs), "links")
-    components = connected(links)
-
-    labelled = entries.drop("centre").join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("band")
-    rest = saved(labelled.join(split, "band"), "split-buckets")
-    x, y = rest.alias("x"), rest.alias("y")
+        different = sum(F.bit_count(reduce(Column.bitwiseOR, [a(c).bitwiseXOR(b(c)) for c in BITS[half::2]])) for half in (0, 1))
+        return (different <= MOST_DIFFERENT) & (F.least(a("n"), b("n")) * 100 >= F.greatest(a("n"), b("n")) * PERCENT)
+
+    links, components = None, None
+    for turn in range(STAR_ROUNDS):
+        # First the smallest node of each bucket is its centre, then one by chance.
+        rank = F.col("node") if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
+        centres = entries.groupBy("band").agg(F.min_by(F.struct("node", "component", "n", *BITS), rank).alias("centre"))
+        stars = entries.join(centres, "band").where((F.col("component") != F.col("centre.component")) & alike("", "centre."))
+        new = saved(_links(stars.select(F.col("node").alias("a"), F.col("centre.node").alias("b")), docs), "links")
+        links = new if links is None else links.union(new)
+        components = connected(links)
+        entries = entries.drop("component").join(components, "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+        split = entries.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+            "low < high").select("band")
+        entries = saved(entries.join(split, "band"), "split-buckets")
+
+    x, y = entries.alias("x"), entries.alias("y")
     pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
                    & alike("x.", "y.")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    more = saved(_links(pairs.join(stars, ["a", "b"], "left_anti"), docs), "links")
+    more = saved(_links(pairs, docs), "links")
     if not more.isEmpty():
         components = connected(links.union(more))
 

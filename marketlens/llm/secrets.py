@@ -38,19 +38,23 @@ _KIND = np.full(256, SIGNS, np.uint8)
 for _chars, _kind in ((b"0123456789", DIGITS), (b"abcdef", LOW_HEX), (b"ghijklmnopqrstuvwxyz", LOW),
                       (b"ABCDEF", HIGH_HEX), (b"GHIJKLMNOPQRSTUVWXYZ", HIGH)):
     _KIND[list(_chars)] = _kind
-#: A character's place among letters only, digits and letters of one case, and all 64 signs.
-_PLACES = np.zeros((3, 256), np.int64)
+#: A character's place among digits and letters of one case, and among all 64 signs.
+_PLACES = np.zeros((2, 256), np.int64)
 for _k in range(26):
-    _PLACES[:, [65 + _k, 97 + _k]] = [[_k, _k], [10 + _k, 10 + _k], [_k, 26 + _k]]
+    _PLACES[:, [65 + _k, 97 + _k]] = [[10 + _k, 10 + _k], [_k, 26 + _k]]
 for _k in range(10):
-    _PLACES[1:, 48 + _k] = [_k, 52 + _k]
-_PLACES[2, list(b"+-")], _PLACES[2, list(b"/_=")] = 62, 63
+    _PLACES[:, 48 + _k] = [_k, 52 + _k]
+_PLACES[1, list(b"+-")], _PLACES[1, list(b"/_=")] = 62, 63
 
 
-def departures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Departure from randomness of each span, and whether it is a plain word (letters only); digits only give infinity."""
+def departures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, wide_words: bool = False
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Departure from randomness of each span, whether it is a plain word (letters only), and whether all 64 signs count.
+
+    Words are measured in either alphabet, to compare with strings of that kind; digits only give infinity.
+    """
     if not len(starts):
-        return np.zeros(0), np.zeros(0, bool)
+        return np.zeros(0), np.zeros(0, bool), np.zeros(0, bool)
     lengths = ends - starts
     stops = np.cumsum(lengths)
     owner = np.repeat(np.arange(len(starts)), lengths)
@@ -59,8 +63,9 @@ def departures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
     word = used & (DIGITS | SIGNS) == 0
     hexadecimal = (used & ~np.uint8(DIGITS | LOW_HEX) == 0) | (used & ~np.uint8(DIGITS | HIGH_HEX) == 0)
     one_case = (used & SIGNS == 0) & ((used & (LOW_HEX | LOW) == 0) | (used & (HIGH_HEX | HIGH) == 0))
-    size = np.select([word, hexadecimal, one_case], [26, 16, 36], 64)
-    place = _PLACES[np.select([word, one_case], [0, 1], 2)[owner], flat]
+    wide = np.where(word, wide_words, ~one_case & ~hexadecimal)
+    size = np.select([wide, hexadecimal & ~word], [64, 16], 36)
+    place = _PLACES[wide[owner].astype(np.int64), flat]
     counts = np.bincount(owner * 64 + place, minlength=len(starts) * 64).reshape(-1, 64)
     uneven = ((counts ** 2).sum(1) * size / lengths - lengths - (size - 1)) / np.sqrt(2 * (size - 1))
     centred = place - (size[owner] - 1) / 2
@@ -70,36 +75,38 @@ def departures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
     steps = np.maximum(lengths - 1, 1)
     runs = (changes - steps / 2) / np.sqrt(steps / 4)
     correlation = serial / (size ** 2 - 1) * 12 / np.sqrt(steps)
-    return np.where(used == DIGITS, np.inf, np.maximum(uneven, 0) ** 2 + runs ** 2 + correlation ** 2), word
+    return np.where(used == DIGITS, np.inf, np.maximum(uneven, 0) ** 2 + runs ** 2 + correlation ** 2), word, wide
 
 
-def _tested(data: np.ndarray, offsets: np.ndarray):
+def _tested(data: np.ndarray, offsets: np.ndarray, wide_words: bool = False):
     starts, ends, _ = word_spans(data, offsets, KEY_BYTES[data])
     long = ends - starts >= LEAST_RANDOM
     starts, ends = starts[long], ends[long]
-    away, word = departures(data, starts, ends)
+    away, word, wide = departures(data, starts, ends, wide_words)
     bins = np.minimum(away / BIN_WIDTH, BINS - 1).astype(np.int64)
-    return starts, ends, np.searchsorted(BANDS, ends - starts, "right") - 1, bins, word
+    return starts, ends, (np.searchsorted(BANDS, ends - starts, "right") - 1) * 2 + wide, bins, word
 
 
 def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(len(BANDS) * 2 * BINS, np.int64)
+    total = np.zeros(len(BANDS) * 4 * BINS, np.int64)
     for batch in batches:
         for part in text_slices(batch, "text"):
-            _, _, band, bins, word = _tested(*text_bytes(part.column("text")))
-            total += np.bincount((band * 2 + word) * BINS + bins, minlength=len(total))
+            for wide_words in (False, True):
+                _, _, band, bins, word = _tested(*text_bytes(part.column("text")), wide_words)
+                counted = word if wide_words else slice(None)
+                total += np.bincount(((band * 2 + word) * BINS + bins)[counted], minlength=len(total))
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
 
 
 def limits(cells: np.ndarray, false_share: float = FALSE_SHARE) -> np.ndarray:
-    """Per length band, the first bin of departure that is no longer reported.
+    """Per length band and alphabet, the first bin of departure that is no longer reported.
 
-    ``cells`` has counts by band, kind (0 strings, 1 plain words) and bin.
+    ``cells`` has counts by band and alphabet, kind (0 strings, 1 plain words) and bin.
     """
-    out = np.zeros(len(BANDS), np.int64)
-    for band in range(len(BANDS)):
-        words = cells[:band + 1, 1].sum(axis=0)
+    out = np.zeros(len(BANDS) * 2, np.int64)
+    for band in range(len(out)):
+        words = cells[band % 2:band + 1:2, 1].sum(axis=0)
         p = (1 + np.cumsum(words)) / (1 + words.sum())
         found = np.cumsum(cells[band, 0])
         good = np.flatnonzero(p * found[-1] <= false_share * found) if found[-1] else []
@@ -128,10 +135,10 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     counts, of fixed size, and once to report.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    cells = np.zeros(len(BANDS) * 2 * BINS, np.int64)
+    cells = np.zeros(len(BANDS) * 4 * BINS, np.int64)
     for cell, n in docs.select("text").mapInArrow(_histograms, "cell long, n long").groupBy("cell").sum("n").collect():
         cells[cell] = n
-    limit = limits(cells.reshape(len(BANDS), 2, BINS), false_share)
+    limit = limits(cells.reshape(len(BANDS) * 2, 2, BINS), false_share)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
