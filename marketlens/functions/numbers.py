@@ -11,10 +11,12 @@ def parse_number(text: Column | str) -> Column:
     """Text read as a double after trimming surrounding white space.
 
     '5.0' gives 5 and ' 4 ' gives 4; empty text, 'n/a', words and dates give
-    NULL instead of failing the job.
+    NULL instead of failing the job, and so do 'nan', 'inf' and '5d', which a
+    plain cast would take for numbers.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.trim(text).try_cast(T.DoubleType())
+    plain = F.regexp_extract(text, r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$", 1)
+    return plain.try_cast(T.DoubleType())
 
 
 def truncate_to_int(value: Column) -> Column:

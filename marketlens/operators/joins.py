@@ -15,36 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` hinted for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The count is one extra job over ``df``; beyond the limit the join stays a
-    shuffle join, so a dimension that outgrows its expected size cannot
-    exhaust executor memory.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def order_lines(orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,
-                products: DataFrame, broadcast_sellers: bool = False) -> DataFrame:
+                products: DataFrame) -> DataFrame:
     """One row per order line whose order, customer, seller and product exist.
 
     Inner joins: orders to customers on ``customer_id``, to lines on
     ``order_id``, to sellers on ``seller_id``, to products on ``product_id``.
     A customer id that repeats in customers multiplies its lines.  Columns are
     all those of the five tables, each join key once, sorted by name.
-
-    ``broadcast_sellers`` asks for a broadcast of the seller table, granted
-    only if it has at most :data:`BROADCAST_ROW_LIMIT` rows; without it Spark
-    still broadcasts the table whenever its measured size allows.
     """
-    seller_side = broadcast_if_small(sellers) if broadcast_sellers else sellers
     # Line-keyed lookups first, then one join on order_id: the result is
     # partitioned by order_id, which the review and payment joins reuse.
-    lines = items.join(seller_side, "seller_id").join(products, "product_id")
+    lines = items.join(sellers, "seller_id").join(products, "product_id")
     joined = orders.join(customers, "customer_id").join(lines, "order_id")
     return joined.select(*sorted(joined.columns))
 

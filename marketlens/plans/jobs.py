@@ -10,6 +10,7 @@ an argument, by default a folder under the session's shared
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,11 @@ def _tables(spark: SparkSession, folder: str) -> ShopTables:
     return load_tables(spark, folder)
 
 
+def _landing(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Default location of a landed dataset: one for each export folder, so runs on others keep theirs."""
+    return output_path(spark, hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16], *parts)
+
+
 def _raw_by_export_name(t: ShopTables) -> dict[str, DataFrame]:
     return {EXPORT_NAMES[name]: t.raw(name) for name in RAW_ORDER}
 
@@ -49,7 +55,7 @@ def load_typed_tables(spark: SparkSession, folder: str, output: str | None = Non
     ``output``; the report has rows read and values that failed typing.
     """
     t = _tables(spark, folder)
-    output = output or output_path(spark, "typed")
+    output = output or _landing(spark, folder, "typed")
     reports_ = []
     for name in RAW_ORDER:
         sinks.write_parquet(t.typed(name), f"{output}/{EXPORT_NAMES[name]}", codec="snappy")
@@ -62,7 +68,7 @@ def typed_table_validation(spark: SparkSession, folder: str, output: str | None
     t = _tables(spark, folder)
     failures = profiling.union_all([validation_failures(t.raw(name), SCHEMAS[name], EXPORT_NAMES[name])
                                  for name in RAW_ORDER])
-    return sinks.write_and_reload(failures, output or output_path(spark, "quarantine", "typed_table_validation"))
+    return sinks.write_and_reload(failures, output or _landing(spark, folder, "quarantine", "typed_table_validation"))
 
 
 def discover_schemas(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +97,7 @@ def customer_table_roundtrip(spark: SparkSession, folder: str, table_name: str =
 def order_fact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the cleaned wide order table and write it as gzip Parquet."""
     fact = facts.order_fact(_tables(spark, folder))
-    return sinks.write_and_reload(fact, output or output_path(spark, "order_fact"))
+    return sinks.write_and_reload(fact, output or _landing(spark, folder, "order_fact"))
 
 
 def analysis_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,13 +108,13 @@ def analysis_fact(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_fact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The reporting table with spend levels and weekend flags, written as gzip Parquet."""
     fact = facts.enriched_fact(_tables(spark, folder))
-    return sinks.write_and_reload(fact, output or output_path(spark, "enriched_fact"))
+    return sinks.write_and_reload(fact, output or _landing(spark, folder, "enriched_fact"))
 
 
 def clean_order_detail(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The clean order detail without outlier orders, written as gzip Parquet."""
     detail = facts.clean_order_detail(_tables(spark, folder))
-    return sinks.write_and_reload(detail, output or output_path(spark, "clean_order_detail"))
+    return sinks.write_and_reload(detail, output or _landing(spark, folder, "clean_order_detail"))
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +144,7 @@ def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def review_key_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine review rows with a missing or malformed order id, with the reason."""
     rejects = cleaning.review_key_rejects(_tables(spark, folder).raw("reviews"))
-    return sinks.write_and_reload(rejects, output or output_path(spark, "quarantine", "review_key_rejects"))
+    return sinks.write_and_reload(rejects, output or _landing(spark, folder, "quarantine", "review_key_rejects"))
 
 
 def dedupe_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,7 +304,7 @@ def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def order_total_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of per-order totals."""
     totals = checkpointed(_keyed_totals(spark, folder))
-    return quantiles.summary_with_quartiles(totals, "total_order_value", saved=True)
+    return quantiles.summary_with_quartiles(totals, "total_order_value")
 
 
 def _delivery_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +342,7 @@ def histograms(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.equal_width_histograms(
         series(t.typed("payments"), "payment_value", "payment_value", 50)
         .unionByName(series(_delivery_days(spark, folder), "day_to_deliver", "delivery_days", 30))
-        .unionByName(series(outliers, "total_order_value", "order_total", 40))
+        .unionByName(series(totals, "total_order_value", "order_total", 40))
         .unionByName(series(kept, "total_order_value", "order_total_trimmed", 40)))
 
 

@@ -585,7 +585,7 @@ kept AS (SELECT * FROM totals WHERE order_id NOT IN (SELECT order_id FROM outlie
 series AS (
     SELECT 'payment_value' AS series, 50 AS k, CAST(payment_value AS DOUBLE) AS v FROM order_payments
     UNION ALL SELECT 'delivery_days', 30, CAST(day_to_deliver AS DOUBLE) FROM delivered
-    UNION ALL SELECT 'order_total', 40, CAST(total_order_value AS DOUBLE) FROM outliers
+    UNION ALL SELECT 'order_total', 40, CAST(total_order_value AS DOUBLE) FROM totals
     UNION ALL SELECT 'order_total_trimmed', 40, CAST(total_order_value AS DOUBLE) FROM kept),
 b AS (SELECT series, min(v) AS lo, max(v) AS hi FROM series WHERE v IS NOT NULL GROUP BY series),
 binned AS (

@@ -105,16 +105,3 @@ def test_zip_state_centroids_keep_null_state_and_drop_null_zip(spark):
                   for r in geo.zip_state_centroids(pts).collect())
     assert rows == [("", 2.0, "x"), ("A", 2.0, "x")]
     assert geo.zip_centroids(pts).where(F.col("geolocation_zip_code_prefix").isNull()).count() == 1
-
-
-def test_broadcast_only_when_small(spark):
-    import contextlib
-    import io
-
-    from marketlens.operators.joins import broadcast_if_small
-    small = spark.range(5)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        broadcast_if_small(small, max_rows=5).explain(extended=True)
-    assert "broadcast" in out.getvalue().lower()
-    assert broadcast_if_small(small, max_rows=4) is small

@@ -45,6 +45,10 @@ def test_histogram_counts_add_up(spark, sf001):
     payments = spark.read.parquet(f"{sf001}/order_payments.parquet").where("payment_value IS NOT NULL").count()
     days = jobs.delivered_order_days(spark, sf001).where("day_to_deliver IS NOT NULL").count()
     assert counts["payment_value"] == payments and counts["delivery_days"] == days
+    totals = facts.detail_order_totals(facts.keyed_order_detail(load_tables(spark, sf001), clean=False))
+    known = totals.where("total_order_value IS NOT NULL").count()
+    assert counts["order_total"] == known
+    assert counts["order_total_trimmed"] == known - facts.outlier_orders(totals).count()
 
 
 def test_outliers_and_kept_orders_partition_totals(spark, sf001):
