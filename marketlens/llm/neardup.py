@@ -9,6 +9,10 @@ Documents of equal sets are one node.  In each bucket of a band, nodes are first
 one centre only, in a few rounds with different centres, which joins large groups of near copies
 without listing their pairs; then all remaining pairs whose nodes still lie in different
 components are compared too, so no link is lost.  Every link is confirmed on the full sets.
+
+Most pairs of a bucket are told apart before that by a parity map of each set: every shingle flips
+one of 512 bits, so two maps never differ in more bits than the sets do in shingles.  Sets of
+similarity 0.75 differ in at most a seventh of their summed sizes; this test drops no link.
 """
 
 from __future__ import annotations
@@ -32,10 +36,13 @@ PERMUTATIONS, BAND_VALUES = 64, 4
 #: standard deviation of 4.8; pairs with more than 50 differences (four deviations) aren't compared in full.
 MOST_DIFFERENT, PLANES = 50, 4
 BITS = [f"bits_{k}" for k in range(2 * PLANES)]
+PARITY_BITS = 512
+PARITY = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
 #: Rounds with other centres before the pairs that are left in a bucket are listed.
 STAR_ROUNDS = 2
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, " + ", ".join(f"{b} long" for b in BITS)
+SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
+          + ", ".join(f"{b} long" for b in BITS + PARITY))
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +61,13 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, sets)])
 
 
+def parity_maps(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, 512 bits that tell whether an odd number of its shingles falls on them, as 8 integers."""
+    at = np.repeat(np.arange(len(sizes)), sizes) * PARITY_BITS + (scrambled(hashes) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(at, minlength=len(sizes) * PARITY_BITS).reshape(len(sizes), PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -75,13 +89,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = scrambled(bands + np.arange(len(bands), dtype=np.uint64)[:, None])
             mixed = scrambled(values)
             bits = np.concatenate([np.packbits((mixed >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=0).T.copy().view(np.int64)
-                                   for k in range(PLANES)], 1)
+                                   for k in range(PLANES)] + [parity_maps(hashes, np.diff(first))], 1)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array(np.diff(first)), *(pa.array(s.view(np.int64)) for s in sums),
                 pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * len(bands)),
                                          pa.array(bands.T.ravel().view(np.int64))),
                 *(pa.array(column) for column in bits.T.copy())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", *BITS])
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", *BITS, *PARITY])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,21 +160,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = saved(usable.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
-        *[F.first(b).alias(b) for b in BITS]), "sets")
-    entries = sets.select("node", "n", *BITS, F.explode("bands").alias("band"))
+        *[F.first(b).alias(b) for b in BITS + PARITY]), "sets")
+    entries = sets.select("node", "n", *BITS, *PARITY, F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     entries = saved(entries.join(shared, "band"), "buckets").withColumn("component", F.col("node"))
 
     def alike(one: str, other: str):
         a, b = (lambda c: F.col(f"{one}{c}")), (lambda c: F.col(f"{other}{c}"))
         different = sum(F.bit_count(reduce(Column.bitwiseOR, [a(c).bitwiseXOR(b(c)) for c in BITS[half::2]])) for half in (0, 1))
-        return (different <= MOST_DIFFERENT) & (F.least(a("n"), b("n")) * 100 >= F.greatest(a("n"), b("n")) * PERCENT)
+        odd = sum(F.bit_count(a(c).bitwiseXOR(b(c))) for c in PARITY)
+        return ((different <= MOST_DIFFERENT) & (odd * (100 + PERCENT) <= (a("n") + b("n")) * (100 - PERCENT))
+                & (F.least(a("n"), b("n")) * 100 >= F.greatest(a("n"), b("n")) * PERCENT))
 
     links, components = None, None
     for turn in range(STAR_ROUNDS):
         # First the smallest node of each bucket is its centre, then one by chance.
         rank = F.col("node") if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
-        centres = entries.groupBy("band").agg(F.min_by(F.struct("node", "component", "n", *BITS), rank).alias("centre"))
+        centres = entries.groupBy("band").agg(F.min_by(F.struct("node", "component", "n", *BITS, *PARITY), rank).alias("centre"))
         stars = entries.join(centres, "band").where((F.col("component") != F.col("centre.component")) & alike("", "centre."))
         new = saved(_links(stars.select(F.col("node").alias("a"), F.col("centre.node").alias("b")), docs), "links")
         links = new if links is None else links.union(new)

@@ -202,3 +202,14 @@ def test_pipeline_keeps_the_documents_columns(spark, sf0001):
         docs = stage(spark, docs, sf0001)
         assert docs.columns == columns, name
     assert docs.count() > 100
+
+
+def test_parity_maps_never_differ_in_more_bits_than_the_sets():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 2**63, 2000, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (0, 1, 40, 300, 1500, 1500)]
+    maps = neardup.parity_maps(np.concatenate(sets), np.array([len(s) for s in sets]))
+    for a, one in zip(sets, maps):
+        for b, other in zip(sets, maps):
+            differing = sum(int(x).bit_count() for x in (one ^ other).view(np.uint64))
+            assert differing <= len(np.setxor1d(a, b))
