@@ -1,130 +1,52 @@
-"""Keep the wide order table current as order, line, review and payment files arrive.
-
-The four order-keyed tables are read as file streams with their fixed
-schemas from a landing folder that holds one sub-folder per table, named as
-in the export.  Each micro-batch:
-
-1. stores the rows that arrived in a per-table row store under ``state``,
-   partitioned by ``order_bucket`` and by batch id (a replayed batch
-   overwrites its own partitions, so nothing is stored twice);
-2. rebuilds the orders those rows belong to from the row stores, reading
-   only the buckets that hold them, plus the whole customers, sellers,
-   products, locations and category names from the landing folder;
-3. replaces those orders' rows in the stored wide table
-   (:func:`marketlens.streaming.upsert.merge_orders`).
-
-A batch therefore costs in proportion to the orders it changes, not to the
-history.  Because whole orders are rebuilt from everything stored so far,
-the result does not depend on arrival order: a line that lands before its
-order yields no rows until the order lands, and a late review rebuilds its
-order.  Progress lives in the query's checkpoint folder, so a stopped job
-resumes where it left off, and a replayed batch writes the same partitions
-again.  A change to the dimension tables alone does not trigger a rebuild;
-after correcting one, rebuild the table with the batch job.
+"""Keep the wide order table current as files of any shop table arrive.
+
+Each micro-batch stores its rows and finds the orders they change (see
+:mod:`marketlens.streaming.arrivals`), then rebuilds the partitions of the
+wide table that hold those orders (see :mod:`marketlens.streaming.upsert`).
+A line that lands before its order, or an order before its customer, yields
+no rows until the other lands; a late review, product or location rebuilds
+the orders it belongs to.  Progress lives in the query's checkpoint folder,
+so a stopped job resumes where it left off, and a replayed batch writes the
+same partitions again.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.schemas import EXPORT_NAMES, STORED_SCHEMAS
 from marketlens.sources.tables import ShopTables
+from marketlens.streaming.arrivals import start_on_arrivals, stored_tables
 from marketlens.streaming.upsert import (
     BUCKET,
     DEFAULT_BUCKETS,
-    ORDER_KEYED,
-    clustered,
-    merge_orders,
-    order_bucket,
     read_wide_table,
-    rebuild_orders,
+    rewrite_partitions,
+    touched_partitions,
 )
 
-BATCH = "batch_id"
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet dataset can be read at ``path``."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
-def _arrivals(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
-    """One stream of all arriving rows: table name, order id and the row as JSON."""
-    union = None
-    for table in ORDER_KEYED:
-        reader = spark.readStream.schema(STORED_SCHEMAS[table])
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        rows = reader.parquet(os.path.join(landing, EXPORT_NAMES[table]))
-        part = rows.select(F.lit(table).alias("table"), F.col("order_id"),
-                           F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row"))
-        union = part if union is None else union.unionByName(part)
-    return union
-
-
-def _store_rows(batch: DataFrame, batch_id: int, state: str, buckets: int) -> None:
-    for table in ORDER_KEYED:
-        schema = STORED_SCHEMAS[table]
-        rows = (batch.where(F.col("table") == table)
-                .select(F.from_json("row", schema).alias("r")).select("r.*")
-                .withColumn(BUCKET, order_bucket("order_id", buckets))
-                .withColumn(BATCH, F.lit(batch_id)))
-        (clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, BATCH).parquet(os.path.join(state, EXPORT_NAMES[table])))
-
-
-def _stored_rows(spark: SparkSession, state: str, table: str, touched: list[int]) -> DataFrame:
-    path = os.path.join(state, EXPORT_NAMES[table])
-    columns = STORED_SCHEMAS[table].fieldNames()
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], STORED_SCHEMAS[table])
-    # The bucket filter prunes whole partitions: only touched buckets are read.
-    return spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*columns)
-
 
 def start_incremental_order_fact(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                                  state: str | None = None, buckets: int = DEFAULT_BUCKETS,
-                                 available_now: bool = True, max_files_per_trigger: int | None = None,
-                                 processing_time: str = "1 minute") -> StreamingQuery:
+                                 **trigger) -> StreamingQuery:
     """Start the stream that keeps ``table_path`` equal to the wide table of ``landing``.
 
-    ``state`` (default: beside the table) holds the row stores.
-    ``available_now`` processes what has landed and stops (for scheduled
-    runs); otherwise it polls every ``processing_time``.
+    ``state`` (default: beside the table) holds the row stores; ``trigger``
+    takes the scheduling options of ``start_on_arrivals``.
     """
     state = state or table_path.rstrip("/") + "__rows"
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        _store_rows(batch, batch_id, state, buckets)
-        changed = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        # At most ``buckets`` small integers.
-        touched = [r[0] for r in changed.select(order_bucket("order_id", buckets)).distinct().collect()]
-        landed = ShopTables(session, landing, suffix="")
-        tables = landed.with_tables(**{t: _stored_rows(session, state, t, touched) for t in ORDER_KEYED})
-        merge_orders(session, table_path, rebuild_orders(tables, changed), changed, buckets,
-                     table_exists=table_exists(session, table_path))
+    def update(tables: ShopTables, order_ids: DataFrame, batch_id: int) -> None:
+        touched = touched_partitions(tables, table_path, order_ids, buckets)
+        # Of the stored order-keyed rows only the touched buckets are read.
+        rows = stored_tables(tables.spark, state, batch_id, buckets=sorted({part[BUCKET] for part in touched}))
+        rewrite_partitions(rows, table_path, touched, buckets)
 
-    writer = (_arrivals(spark, landing, max_files_per_trigger).writeStream.foreachBatch(merge_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_on_arrivals(spark, landing, checkpoint, state, buckets, update, **trigger)
 
 
 def run_incremental_order_fact(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                                state: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Process everything landed so far, stop, and return the stored table."""
-    query = start_incremental_order_fact(spark, landing, table_path, checkpoint, state, buckets, available_now=True)
-    query.awaitTermination()
+    start_incremental_order_fact(spark, landing, table_path, checkpoint, state, buckets).awaitTermination()
     return read_wide_table(spark, table_path)

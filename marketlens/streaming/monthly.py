@@ -1,62 +1,49 @@
-"""Per year and month sales figures, kept current while order lines stream in.
-
-Order lines are read as a file stream with their fixed schema; orders,
-customers, sellers, products, reviews, payments and locations are read as
-tables.  The reporting rows are built by the same plan as the batch
-reporting table (stream-static joins), and the monthly figures by the same
-aggregate as the batch report, so the result equals the batch report over
-all lines that have arrived, in whatever order they arrived.
-
-There is no watermark: a late line is counted in its purchase month however
-late it comes.  The state is one small row per year and month, so keeping it
-all is cheap.  Each micro-batch overwrites the result table with the
-complete figures, and the checkpoint folder records progress, so a restart
-resumes without counting a line twice.
+"""Sales figures per year and month, kept current while the shop tables' files arrive.
+
+Each micro-batch recomputes the figures of the months whose orders it
+changed, from all rows stored so far, with the plan and aggregate of the
+batch report.  A late line, order, review or payment so corrects its purchase
+month however late it comes, and other months are left as they are.  A
+replayed batch writes the same figures again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.reports import monthly_sales
 from marketlens.plans.facts import analysis_fact
-from marketlens.schemas import STORED_SCHEMAS
-from marketlens.sources.tables import load_tables
+from marketlens.sources.tables import ShopTables
+from marketlens.streaming.arrivals import start_on_arrivals
+from marketlens.streaming.upsert import DEFAULT_BUCKETS, MONTH, only_orders, purchase_month, read_parquet
+
+FIGURES = ("year int, month int, total_orders long, total_revenue double, average_revenue_per_order double, "
+           "variability_price_order double, min_price_order double, max_price_order double")
 
 
-def streaming_monthly_sales(spark: SparkSession, folder: str, lines_landing: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """The monthly-by-year report as a streaming DataFrame over arriving lines.
+def start_stream_monthly_sales(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                               state: str | None = None, buckets: int = DEFAULT_BUCKETS, **trigger) -> StreamingQuery:
+    """Start the stream that keeps the figures in ``output``, one partition per month.
 
-    ``folder`` holds the other tables of the export; ``lines_landing`` is
-    the folder order-line files arrive in.
+    ``state`` (default: beside the output) holds the row stores; ``trigger``
+    takes the scheduling options of ``start_on_arrivals``.
     """
-    reader = spark.readStream.schema(STORED_SCHEMAS["items"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(lines_landing)
-    tables = load_tables(spark, folder).with_tables(items=lines)
-    return monthly_sales(analysis_fact(tables), by_year=True)
-
-
-def start_stream_monthly_sales(spark: SparkSession, folder: str, lines_landing: str, output: str,
-                               checkpoint: str, available_now: bool = True,
-                               processing_time: str = "1 minute") -> StreamingQuery:
-    """Start the stream; every batch overwrites ``output`` with the complete figures."""
-    report = streaming_monthly_sales(spark, folder, lines_landing)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    writer = (report.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def run_stream_monthly_sales(spark: SparkSession, folder: str, lines_landing: str, output: str,
-                             checkpoint: str) -> DataFrame:
-    """Process the lines landed so far, stop, and return the stored figures."""
-    start_stream_monthly_sales(spark, folder, lines_landing, output, checkpoint).awaitTermination()
-    return spark.read.parquet(output)
+    def update(tables: ShopTables, order_ids: DataFrame, batch_id: int) -> None:
+        orders = tables.typed("orders").withColumn(MONTH, purchase_month())
+        months = [row[0] for row in orders.join(order_ids, "order_id", "left_semi").select(MONTH).distinct().collect()]
+        changed = only_orders(tables, orders.where(F.col(MONTH).isin(months)))
+        figures = monthly_sales(analysis_fact(changed), by_year=True)
+        (figures.withColumn(MONTH, F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(output))
+
+    state = state or output.rstrip("/") + "__rows"
+    return start_on_arrivals(spark, landing, checkpoint, state, buckets, update, **trigger)
+
+
+def run_stream_monthly_sales(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                             state: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Process the files landed so far, stop, and return the stored figures."""
+    start_stream_monthly_sales(spark, landing, output, checkpoint, state, buckets).awaitTermination()
+    return read_parquet(spark, output, f"{FIGURES}, {MONTH} int").drop(MONTH).orderBy("year", "month")

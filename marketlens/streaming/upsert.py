@@ -1,33 +1,32 @@
 """Replace the rows of changed orders in a stored wide order table.
 
-The table is Parquet partitioned by ``order_bucket``, a hash of ``order_id``
-into a fixed number of buckets.  Rows are range-partitioned on (bucket,
-order id) before each write, so every task writes a contiguous slice and
-few files, whatever the table size.  A merge touches only the buckets that hold
-a changed order: their kept rows and the rebuilt rows are staged in a fresh
-folder under the shared ``spark.checkpoint.dir``, then written back with
-dynamic partition overwrite, so every other bucket is left as it is and a
-merge that stops half way can be repeated with the same result.
-
-Rebuilt rows come from the full tables: every table keyed by ``order_id``
-is first cut down to the changed orders with a semi join, and the wide
-table is then built exactly as :func:`marketlens.plans.facts.order_fact`
-builds it, over all customers, sellers, products and locations.
+The table is Parquet partitioned by purchase month and by ``order_bucket``, a
+hash of ``order_id``, so a batch of recent orders leaves older months as they
+are.  A merge never copies rows out of the wide table: it rebuilds every
+partition that holds a changed order from the shop tables and overwrites just
+those partitions.  A partition that the shop tables call for but the table
+lacks is built too.  That makes the first merge build the whole table, and it
+makes a merge that stopped half way complete when it is repeated: a partition
+lost between deletion and renaming is missing, and so comes back.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.plans import facts
-from marketlens.session import output_path
+from marketlens.schemas import STORED_SCHEMAS
 from marketlens.sources.tables import ShopTables
 
-BUCKET = "order_bucket"
+MONTH, BUCKET, MERGE = "purchase_month", "order_bucket", "merge_id"
+PARTITION = f"{MONTH} int, {BUCKET} int"
 DEFAULT_BUCKETS = 64
 ORDER_KEYED = ("orders", "items", "reviews", "payments")
 
@@ -38,13 +37,15 @@ def order_bucket(order_id: Column | str, buckets: int = DEFAULT_BUCKETS) -> Colu
     return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
 
 
-def clustered(df: DataFrame) -> DataFrame:
-    """Rows range-partitioned on (bucket, order id) before a bucketed write.
+def purchase_month() -> Column:
+    """Year and month of purchase as one number (201711), 0 without a purchase time."""
+    ts = F.col("order_purchase_timestamp")
+    return F.coalesce(F.year(ts) * 100 + F.month(ts), F.lit(0))
 
-    Tasks get contiguous ranges, so each writes few bucket files, and a big
-    bucket is split over several tasks instead of landing whole in one.
-    """
-    return df.repartitionByRange(BUCKET, "order_id")
+
+def placed(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` with the partition that each belongs to."""
+    return rows.withColumns({MONTH: purchase_month(), BUCKET: order_bucket("order_id", buckets)})
 
 
 def changed_orders(frames: Iterable[DataFrame]) -> DataFrame:
@@ -56,59 +57,81 @@ def changed_orders(frames: Iterable[DataFrame]) -> DataFrame:
     return ids.where(F.col("order_id").isNotNull()).distinct()
 
 
-def rebuild_orders(tables: ShopTables, order_ids: DataFrame) -> DataFrame:
-    """The wide order rows of ``order_ids``, built from the full tables."""
-    # Keep each table's stored column order: the fixed schemas bind by position.
-    restricted = tables.with_tables(**{
-        name: tables.raw(name).join(order_ids, "order_id", "left_semi").select(*tables.raw(name).columns)
-        for name in ORDER_KEYED})
-    return facts.order_fact(restricted)
+def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The dataset at ``path`` with ``schema``; no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The wide table with its partition and merge columns."""
+    nothing = {name: spark.createDataFrame([], schema) for name, schema in STORED_SCHEMAS.items()}
+    schema = facts.order_fact(ShopTables(spark, "", overrides=nothing)).schema
+    return read_parquet(spark, path, schema.add(MERGE, T.StringType()).add(MONTH, T.IntegerType())
+                        .add(BUCKET, T.IntegerType()))
 
 
 def read_wide_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored wide table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The stored wide table without its partition and merge columns."""
+    return _stored(spark, path).drop(MERGE, MONTH, BUCKET)
 
 
-def merge_orders(spark: SparkSession, table_path: str, rebuilt: DataFrame, order_ids: DataFrame,
-                 buckets: int = DEFAULT_BUCKETS, table_exists: bool = True) -> None:
-    """Replace the rows of ``order_ids`` in the table at ``table_path`` by ``rebuilt``.
+def touched_partitions(tables: ShopTables, table_path: str, order_ids: DataFrame, buckets: int) -> list[Row]:
+    """Partitions that hold, or are to hold, one of ``order_ids``, and those missing from the table.
 
-    Only the buckets holding those orders are rewritten.  ``rebuilt`` must
-    hold the complete new rows of exactly those orders.
+    At most one small row per month and bucket.
     """
-    new_rows = rebuilt.withColumn(BUCKET, order_bucket("order_id", buckets))
-    if table_exists:
-        touched = order_ids.select(order_bucket("order_id", buckets).alias(BUCKET)).distinct()
-        kept = (spark.read.parquet(table_path)
-                .join(F.broadcast(touched), BUCKET, "left_semi")
-                .join(order_ids, "order_id", "left_anti"))
-        merged = kept.select(*new_rows.columns).unionByName(new_rows)
-    else:
-        merged = new_rows
-    staging = output_path(spark, "staging", f"merge-{uuid.uuid4().hex}")
-    clustered(merged).write.mode("overwrite").option("compression", "gzip").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    stored = _stored(tables.spark, table_path)
+    orders = placed(tables.typed("orders").where(F.col("order_id").isNotNull()), buckets)
+    there = stored.select(MONTH, BUCKET).distinct()
+    return (orders.join(order_ids, "order_id", "left_semi").select(MONTH, BUCKET)
+            .union(stored.join(order_ids, "order_id", "left_semi").select(MONTH, BUCKET))
+            .union(orders.select(MONTH, BUCKET).distinct().join(there, [MONTH, BUCKET], "left_anti"))
+            .distinct().collect())
+
+
+def only_orders(tables: ShopTables, orders: DataFrame) -> ShopTables:
+    """``tables`` cut down to ``orders`` and to the lines, reviews and payments of these."""
+    ids = orders.select("order_id").distinct()
+    return tables.with_tables(
+        orders=orders.select(*tables.typed("orders").columns),
+        **{name: tables.typed(name).join(ids, "order_id", "left_semi").select(*tables.typed(name).columns)
+           for name in ORDER_KEYED if name != "orders"})
+
+
+def rewrite_partitions(tables: ShopTables, table_path: str, touched: list[Row], buckets: int) -> None:
+    """Build the ``touched`` partitions from ``tables`` and put them in the place of the stored ones."""
+    if not touched:
+        return
+    spark, merge = tables.spark, uuid.uuid4().hex
+    parts = F.broadcast(spark.createDataFrame(touched, PARTITION))
+    orders = placed(tables.typed("orders"), buckets).join(parts, [MONTH, BUCKET], "left_semi")
+    rows = placed(facts.order_fact(only_orders(tables, orders)), buckets).withColumn(MERGE, F.lit(merge))
+    # Few files for each partition, and large partitions split over several tasks.
+    (rows.hint("rebalance", F.col(MONTH), F.col(BUCKET)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
-     .partitionBy(BUCKET).parquet(table_path))
+     .partitionBy(MONTH, BUCKET).parquet(table_path))
+    # A partition that got no rows was not overwritten: its orders have lost all of theirs.
+    stored = _stored(spark, table_path)
+    emptied = (stored.where(F.col(MERGE) != merge).join(parts, [MONTH, BUCKET], "left_semi")
+               .select(MONTH, BUCKET).distinct().collect())
+    for part in emptied:
+        (stored.drop(MONTH, BUCKET).limit(0).write.mode("overwrite")
+         .parquet(os.path.join(table_path, f"{MONTH}={part[MONTH]}", f"{BUCKET}={part[BUCKET]}")))
 
 
 def upsert_order_fact(tables: ShopTables, table_path: str, new_frames: Iterable[DataFrame],
-                      buckets: int = DEFAULT_BUCKETS, table_exists: bool = True) -> DataFrame:
-    """Merge newly arrived order, line, review or payment rows into the wide table.
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge new, changed or removed order, line, review or payment rows into the wide table.
 
-    ``tables`` already contains the new rows (the full tables after
-    arrival); ``new_frames`` are just the arrived rows, used to find the
-    changed orders.  Returns the stored table as read back.
+    ``tables`` are the full tables after the change; ``new_frames`` hold the
+    rows that differ and only tell which orders changed.  A table that does
+    not exist yet is built whole.  Returns the stored table as read back.
     """
-    spark = tables.spark
-    ids = changed_orders(new_frames)
-    merge_orders(spark, table_path, rebuild_orders(tables, ids), ids, buckets, table_exists)
-    return read_wide_table(spark, table_path)
-
-
-def write_wide_table(df: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Store a whole wide table in the bucketed layout (overwriting) and read it back."""
-    (clustered(df.withColumn(BUCKET, order_bucket("order_id", buckets))).write.mode("overwrite")
-     .option("compression", "gzip").partitionBy(BUCKET).parquet(table_path))
-    return read_wide_table(df.sparkSession, table_path)
+    touched = touched_partitions(tables, table_path, changed_orders(new_frames), buckets)
+    rewrite_partitions(tables, table_path, touched, buckets)
+    return read_wide_table(tables.spark, table_path)
