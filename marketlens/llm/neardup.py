@@ -161,9 +161,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = saved(usable.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
         *[F.first(b).alias(b) for b in BITS + PARITY]), "sets")
-    entries = sets.select("node", "n", *BITS, *PARITY, F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
-    entries = saved(entries.join(shared, "band"), "buckets").withColumn("component", F.col("node"))
+    # Most buckets hold one set only: sets meet in them by key, and only members of shared ones fetch their sketch.
+    places = sets.select("set_a", F.explode("bands").alias("band"))
+    shared = places.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    entries = places.join(shared, "band").join(sets.select("set_a", "node", "n", *BITS, *PARITY), "set_a").drop("set_a")
+    entries = saved(entries, "buckets").withColumn("component", F.col("node"))
 
     def alike(one: str, other: str):
         a, b = (lambda c: F.col(f"{one}{c}")), (lambda c: F.col(f"{other}{c}"))
