@@ -6,6 +6,10 @@ revenue is inflated by those repeats; that is the report as the business
 defined it.  For true figures pass order lines instead (see
 :func:`seller_revenue_by_line`).
 
+Where a report needs no review or payment columns, lines with a column
+``n_rows`` (how many rows of the wide table each stands for) give the same
+figures without multiplying rows first.
+
 Every report is one grouped aggregate, combined map-side before its shuffle,
 so a seller or product holding a large share of the rows costs one partial
 row per task.  Money is summed as exact decimals and rounded half up once at
@@ -14,7 +18,7 @@ the end; rounded means divide the exact sum by the count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +30,24 @@ from marketlens.session import checkpointed
 MONEY_SUM = T.DecimalType(28, 2)
 
 
+def row_count(fact: DataFrame, column: str | None = None) -> Column:
+    """Rows that ``fact`` stands for, only those with a value in ``column`` if given."""
+    if "n_rows" not in fact.columns:
+        return F.count(column or F.lit(1))
+    known = F.col("n_rows") if column is None else F.when(F.col(column).isNotNull(), F.col("n_rows"))
+    return F.coalesce(F.sum(known), F.lit(0))
+
+
+def price_total(fact: DataFrame) -> Column:
+    """Exact sum of ``price`` over the rows that ``fact`` stands for."""
+    if "n_rows" not in fact.columns:
+        return F.sum("price").cast(MONEY_SUM)
+    return F.sum(F.col("price") * F.col("n_rows").cast(T.DecimalType(18, 0))).cast(MONEY_SUM)
+
+
 def seller_revenue(fact: DataFrame) -> DataFrame:
     """Summed price per seller, largest first."""
-    return (fact.groupBy("seller_id").agg(F.sum("price").cast(MONEY_SUM).alias("total_revenue"))
+    return (fact.groupBy("seller_id").agg(price_total(fact).alias("total_revenue"))
             .orderBy(F.desc("total_revenue"), "seller_id"))
 
 
@@ -59,40 +78,44 @@ def seller_performance(fact: DataFrame) -> DataFrame:
 
 def customer_order_counts(fact: DataFrame) -> DataFrame:
     """Rows per customer id, most first."""
-    return (fact.groupBy("customer_id").agg(F.count(F.lit(1)).alias("count"))
+    return (fact.groupBy("customer_id").agg(row_count(fact).alias("count"))
             .orderBy(F.desc("count"), "customer_id"))
 
 
-def customer_spending(fact: DataFrame) -> DataFrame:
-    """Per customer: rows, total spend in whole units, mean row price (2 decimals).
+def customer_totals(fact: DataFrame) -> DataFrame:
+    """Per customer: rows, total spend in whole units, mean row price (2 decimals), in no order.
 
-    ``AOV`` is a mean row price, not a mean order value.  By spend, descending.
+    ``AOV`` is a mean row price, not a mean order value.
     """
     return (fact.groupBy("customer_id").agg(
-        F.count("order_id").alias("total_orders"),
-        F.round(F.sum("price"), 0).cast(T.DecimalType(28, 0)).alias("total_spent"),
-        rounded_mean(F.sum("price"), F.count("price"), 2).alias("AOV"))
-        .orderBy(F.desc_nulls_last("total_spent"), "customer_id"))
+        row_count(fact, "order_id").alias("total_orders"),
+        F.round(price_total(fact), 0).cast(T.DecimalType(28, 0)).alias("total_spent"),
+        rounded_mean(price_total(fact), row_count(fact, "price"), 2).alias("AOV")))
+
+
+def customer_spending(fact: DataFrame) -> DataFrame:
+    """:func:`customer_totals` by spend, descending."""
+    return customer_totals(fact).orderBy(F.desc_nulls_last("total_spent"), "customer_id")
 
 
 def top_products(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the most rows; ties at the cut go to the smaller id."""
-    return (fact.groupBy("product_id").agg(F.count("order_id").alias("total_units_sold"))
+    return (fact.groupBy("product_id").agg(row_count(fact, "order_id").alias("total_units_sold"))
             .orderBy(F.desc("total_units_sold"), "product_id").limit(k))
 
 
 def top_customers(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest summed price; ties go to the smaller id."""
-    return (fact.groupBy("customer_id").agg(F.sum("price").cast(MONEY_SUM).alias("total_spend"))
+    return (fact.groupBy("customer_id").agg(price_total(fact).alias("total_spend"))
             .orderBy(F.desc_nulls_last("total_spend"), "customer_id").limit(k))
 
 
 def product_metrics(fact: DataFrame) -> DataFrame:
     """Per product: rows, revenue (2 decimals), mean price (0 decimals), sorted seller list."""
     return (fact.groupBy("product_id").agg(
-        F.count("order_id").alias("total_sales"),
-        F.round(F.sum("price"), 2).cast(MONEY_SUM).alias("total_revenue"),
-        rounded_mean(F.sum("price"), F.count("price"), 0).alias("avg_price"),
+        row_count(fact, "order_id").alias("total_sales"),
+        F.round(price_total(fact), 2).cast(MONEY_SUM).alias("total_revenue"),
+        rounded_mean(price_total(fact), row_count(fact, "price"), 0).alias("avg_price"),
         F.sort_array(F.collect_set("seller_id")).alias("sellers_list"))
         .orderBy(F.desc("total_sales"), "product_id"))
 
@@ -106,8 +129,8 @@ def customer_retention(fact: DataFrame, keys: tuple[str, ...] = ("customer_id",
     ts = F.col("order_purchase_timestamp")
     return (fact.groupBy(*keys).agg(
         F.min(ts).alias("first_purchase_date"), F.max(ts).alias("last_purchase_date"),
-        F.count(F.lit(1)).alias("total_orders"),
-        rounded_mean(F.sum("price"), F.count("price"), 0).alias("aov"))
+        row_count(fact).alias("total_orders"),
+        rounded_mean(price_total(fact), row_count(fact, "price"), 0).alias("aov"))
         .withColumn("days_diff", calendar_days("first_purchase_date", "last_purchase_date"))
         .orderBy("total_orders", *keys))
 
@@ -118,7 +141,7 @@ def repeat_customers(fact: DataFrame, person: str = "customer_unique_id") -> Dat
     return (fact.groupBy(person).agg(
         F.min(ts).alias("first_purchase_date"), F.max(ts).alias("last_purchase_date"),
         F.count_distinct("order_id").alias("total_orders"),
-        rounded_mean(F.sum("price"), F.count("price"), 0).alias("aov"))
+        rounded_mean(price_total(fact), row_count(fact, "price"), 0).alias("aov"))
         .where(F.col("total_orders") > 1)
         .select(person, "first_purchase_date", "last_purchase_date", "total_orders", "aov",
                 calendar_days("first_purchase_date", "last_purchase_date").alias("days_diff"))
@@ -167,7 +190,7 @@ def spend_levels(spending: DataFrame, cuts: tuple[float, float] = (0.3, 0.9)) ->
 
 def spend_level_counts(enriched: DataFrame) -> DataFrame:
     """Rows (not customers) per spend level."""
-    return (enriched.groupBy("customer_spend_level").agg(F.count(F.lit(1)).alias("n_rows"))
+    return (enriched.groupBy("customer_spend_level").agg(row_count(enriched).alias("n_rows"))
             .orderBy("customer_spend_level"))
 
 
@@ -215,10 +238,10 @@ def monthly_running_totals(fact: DataFrame) -> DataFrame:
 
 
 def seller_zip_revenue(fact: DataFrame) -> DataFrame:
-    """Per seller zip: mean seller coordinates over the rows and summed price."""
+    """Per seller zip: mean seller coordinates (one centroid, so the same in all its rows) and summed price."""
     return fact.groupBy("seller_zip_code_prefix").agg(
         F.avg("seller_geo_lat_mean").alias("lat"), F.avg("seller_geo_lng_mean").alias("lon"),
-        F.sum("price").cast(MONEY_SUM).alias("total_spent"))
+        price_total(fact).alias("total_spent"))
 
 
 def revenue_intensity(zip_revenue: DataFrame, p: float = 0.95,

@@ -25,7 +25,9 @@ result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import weekend_label
@@ -37,10 +39,10 @@ from marketlens.operators.cleaning import (
     pad_customer_zips,
     project_columns,
 )
-from marketlens.operators.geo import attach_locations, zip_centroids, zip_state_centroids
+from marketlens.operators.geo import ZIP, attach_locations, zip_centroids, zip_state_centroids
 from marketlens.operators.joins import attach_reviews_payments, order_detail, order_lines
 from marketlens.operators.quantiles import discrete_percentiles
-from marketlens.operators.reports import MONEY_SUM, customer_spending, spend_levels
+from marketlens.operators.reports import MONEY_SUM, customer_totals, spend_levels
 from marketlens.schemas import PRODUCT_MEASURES
 from marketlens.session import checkpointed
 from marketlens.sources.tables import ShopTables
@@ -90,27 +92,34 @@ def analysis_fact(tables: ShopTables, customers: DataFrame | None = None) -> Dat
     return project_columns(fact, sort_names=True)
 
 
-def enrich_fact(fact: DataFrame) -> DataFrame:
-    """``fact`` with ``customer_spend_level`` and ``weekday`` appended.
+def reporting_lines(tables: ShopTables) -> DataFrame:
+    """Order lines with ``n_rows``, the number of rows that each has in :func:`analysis_fact`.
 
-    Spend levels come from each customer's total over ``fact`` itself, cut at
-    the 30th and 90th linear percentiles over customers.
+    That is its reviews x payments x states of the customer's zip x states of the seller's zip,
+    each at least one.  Reports that need no review or payment columns read this table instead.
     """
-    levels = spend_levels(customer_spending(fact)).select("customer_id", "customer_spend_level")
-    return (fact.join(levels, "customer_id")
-            .withColumn("weekday", weekend_label("order_purchase_timestamp"))
-            .select(*fact.columns, "customer_spend_level", "weekday"))
+    def per_order(name: str) -> DataFrame:
+        return tables.typed(name).groupBy("order_id").agg(F.count(F.lit(1)).alias(f"_{name}"))
+
+    zips = zip_state_centroids(tables.typed("geolocation")).groupBy(ZIP).agg(
+        F.first("geo_lat_mean").alias("geo_lat_mean"), F.first("geo_lng_mean").alias("geo_lng_mean"),
+        F.count(F.lit(1)).alias("_states"))
+    lines = attach_reviews_payments(lines_of(tables), per_order("reviews"), per_order("payments"))
+    lines = attach_locations(lines, zips, keep=("geo_lat_mean", "geo_lng_mean", "_states"))
+    repeats = ("_reviews", "_payments", "customer__states", "seller__states")
+    n_rows = reduce(Column.__mul__, [F.coalesce(c, F.lit(1).cast("long")) for c in repeats])
+    return lines.withColumn("n_rows", n_rows).drop(*repeats)
 
 
 def enriched_fact(tables: ShopTables) -> DataFrame:
-    """:func:`analysis_fact` with spend levels and weekend flags, as :func:`enrich_fact` gives.
+    """:func:`analysis_fact` with each customer's spend level and a weekend flag.
 
-    The levels come from a first, narrow pass over the reporting rows (one
-    total per customer).  They are then attached to the customers, where the
+    The levels come from a first, narrow pass over the reporting lines (one
+    total per customer, cut at the 30th and 90th linear percentiles).  They are then attached to the customers, where the
     join with orders already partitions rows by ``customer_id``, so the wide
     rows are never shuffled by customer to receive their label.
     """
-    levels = spend_levels(customer_spending(analysis_fact(tables))).select("customer_id", "customer_spend_level")
+    levels = spend_levels(customer_totals(reporting_lines(tables))).select("customer_id", "customer_spend_level")
     labelled = tables.typed("customers").join(levels, "customer_id", "left")
     fact = analysis_fact(tables, customers=labelled)
     columns = [c for c in fact.columns if c != "customer_spend_level"]

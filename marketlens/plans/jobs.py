@@ -321,9 +321,9 @@ def approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def interpolated_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Linear 30th, 90th and 95th percentiles of customer spend and seller-zip revenue."""
-    fact = analysis_fact(spark, folder)
+    fact = _reporting_lines(spark, folder)
     probs = [0.3, 0.9, 0.95]
-    spend = quantiles.linear_percentiles(reports.customer_spending(fact), "total_spent", probs)
+    spend = quantiles.linear_percentiles(reports.customer_totals(fact), "total_spent", probs)
     zips = quantiles.linear_percentiles(reports.seller_zip_revenue(fact), "total_spent", probs)
     return (spend.select(F.lit("customer_total_spent").alias("measure"), "probability", "value")
             .unionByName(zips.select(F.lit("seller_zip_revenue").alias("measure"), "probability", "value")))
@@ -413,9 +413,13 @@ def category_revenue_english(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reports over the reporting wide table ---------------------------------------------
 
+def _reporting_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.reporting_lines(_tables(spark, folder))
+
+
 def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Summed price per seller over the reporting table."""
-    return reports.seller_revenue(analysis_fact(spark, folder))
+    return reports.seller_revenue(_reporting_lines(spark, folder))
 
 
 def seller_revenue_by_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,47 +439,49 @@ def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting rows per customer."""
-    return reports.customer_order_counts(analysis_fact(spark, folder))
+    return reports.customer_order_counts(_reporting_lines(spark, folder))
 
 
 def customer_spending(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, total spend and mean row price per customer."""
-    return reports.customer_spending(analysis_fact(spark, folder))
+    return reports.customer_spending(_reporting_lines(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most reporting rows."""
-    return reports.top_products(analysis_fact(spark, folder))
+    return reports.top_products(_reporting_lines(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the highest summed price."""
-    return reports.top_customers(analysis_fact(spark, folder))
+    return reports.top_customers(_reporting_lines(spark, folder))
 
 
 def product_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, revenue, mean price and sellers per product."""
-    return reports.product_metrics(analysis_fact(spark, folder))
+    return reports.product_metrics(_reporting_lines(spark, folder))
 
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """First and last purchase per customer and order."""
-    return reports.customer_retention(analysis_fact(spark, folder))
+    return reports.customer_retention(_reporting_lines(spark, folder))
 
 
 def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Persons with more than one order, with first and last purchase."""
-    return reports.repeat_customers(analysis_fact(spark, folder))
+    return reports.repeat_customers(_reporting_lines(spark, folder))
 
 
 def spend_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's spend level."""
-    return reports.spend_levels(reports.customer_spending(analysis_fact(spark, folder)))
+    return reports.spend_levels(reports.customer_totals(_reporting_lines(spark, folder)))
 
 
 def spend_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched reporting rows per spend level."""
-    return reports.spend_level_counts(facts.enriched_fact(_tables(spark, folder)))
+    lines = _reporting_lines(spark, folder)
+    levels = reports.spend_levels(reports.customer_totals(lines)).select("customer_id", "customer_spend_level")
+    return reports.spend_level_counts(lines.join(levels, "customer_id"))
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,24 +501,24 @@ def monthly_running_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_zip_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Mean seller coordinates and summed price per seller zip."""
-    return reports.seller_zip_revenue(analysis_fact(spark, folder))
+    return reports.seller_zip_revenue(_reporting_lines(spark, folder))
 
 
 def revenue_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """Clipped and scaled revenue per seller zip."""
-    return reports.revenue_intensity(reports.seller_zip_revenue(analysis_fact(spark, folder)))
+    return reports.revenue_intensity(reports.seller_zip_revenue(_reporting_lines(spark, folder)))
 
 
 def line_price_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every reporting row ranked by price within its seller."""
-    return ranking.line_price_rank(analysis_fact(spark, folder))
+    return ranking.line_price_rank(_reporting_lines(spark, folder))
 
 
 def seller_price_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct seller, product, price and price rank."""
-    return ranking.seller_price_ranking(analysis_fact(spark, folder))
+    return ranking.seller_price_ranking(_reporting_lines(spark, folder))
 
 
 def seller_product_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per seller and product with a dense rank within the seller."""
-    return ranking.seller_product_ranking(analysis_fact(spark, folder))
+    return ranking.seller_product_ranking(_reporting_lines(spark, folder))

@@ -98,6 +98,9 @@ def test_row_counts_of_wide_tables(spark, folder):
     assert facts.lines_of(t).count() == 4
     assert facts.order_fact(t).count() == 10
     assert facts.analysis_fact(t).count() == 26
+    # 3 reviews x 2 payments x 2 states of the customer's zip for both lines of the first order.
+    weights = _rows(facts.reporting_lines(t), "order_id", "order_item_id", "n_rows")
+    assert weights == sorted([(O1, "1", 12), (O1, "2", 12), (O2, "1", 1), (O3, "1", 1)])
     assert facts.order_fact(t).where(F.col("order_id") == O4).count() == 0
 
 
