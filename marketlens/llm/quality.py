@@ -1,12 +1,12 @@
 """Document quality from weak labels.
 
 Simple heuristics vote on every document: some on its form (symbols, capitals, repetition),
-some on its tone (abusive English words).  Reviewers' labels, where there are any, are one more
-vote.  Votes overlap and err.  Expectation-maximisation estimates how far each voter can be
-trusted from their agreement over the whole corpus, which gives every pattern of votes the
-probability of its class.  These posterior labels train a linear scorer over hashed features
-on a bounded sample; the scorer then judges all documents, also where all voters are silent,
-as the heuristics on tone are in other languages.
+some on its tone (abusive English words; they are silent on texts in other languages).  Reviewers'
+labels, where there are any, are one more vote.  Votes overlap and err.  Expectation-maximisation
+estimates how far each heuristic can be trusted from the agreement over the whole corpus, which
+gives every pattern of votes the probability of its class.  These posterior labels train a linear
+scorer over hashed features on a bounded sample of all documents, reviewed or not; the scorer then
+judges all documents, also where all voters are silent.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ INSULTING_NOUNS = """clown coward creep cretin dimwit dunce fool freak garbage h
 maggot moron nitwit parasite scum scumbag simpleton swine trash vermin weirdo""".split()
 INSULTING_ADJECTIVES = """brainless contemptible despicable disgusting dumb filthy hideous idiotic moronic pathetic
 repulsive revolting stupid useless vile worthless wretched""".split()
+#: Texts with fewer of these words are not taken for English.
+ENGLISH_WORDS = "and for from is it not of that the this to with you".split()
+LEAST_ENGLISH = 0.01
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -49,7 +52,7 @@ def _hashes_of(words: list[str]) -> np.ndarray:
     return word_hashes(data, offsets[:-1], offsets[1:])
 
 
-NOUNS, ADJECTIVES = _hashes_of(INSULTING_NOUNS), _hashes_of(INSULTING_ADJECTIVES)
+NOUNS, ADJECTIVES, ENGLISH = map(_hashes_of, (INSULTING_NOUNS, INSULTING_ADJECTIVES, ENGLISH_WORDS))
 
 
 class Measured:
@@ -84,6 +87,7 @@ class Measured:
         self.echoes = np.bincount(owner, again, self.count) / total
         self.nouns = np.bincount(owner, np.isin(words, NOUNS), self.count)
         self.adjectives = np.bincount(owner, np.isin(words, ADJECTIVES), self.count)
+        self.english = np.bincount(owner, np.isin(words, ENGLISH), self.count) >= LEAST_ENGLISH * total
         self.empty = np.diff(first) == 0
 
         self._parts = data, offsets, starts, ends, owner, words, total
@@ -117,58 +121,63 @@ class Measured:
 
     def tone_votes(self) -> np.ndarray:
         """One column per heuristic on tone."""
-        return np.stack([np.where(self.nouns > 0, BAD, GOOD), np.where(self.adjectives > 0, BAD, GOOD)], 1)
+        return np.stack([np.where(self.english, np.where(n > 0, BAD, GOOD), ABSTAIN) for n in (self.nouns, self.adjectives)], 1)
 
-    def patterns(self, reviews: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The votes on form and on tone as one number of base 3 each; the reviewers' vote is the last digit."""
-        return tuple(np.column_stack([votes, reviews.column(name).to_numpy(zero_copy_only=False)]) @ 3 ** np.arange(votes.shape[1] + 1)
-                     for name, votes in (("_form", self.form_votes()), ("_tone", self.tone_votes())))
+    def patterns(self) -> tuple[np.ndarray, np.ndarray]:
+        """The heuristics' votes on form and on tone as one number of base 3 each."""
+        return tuple(votes @ 3 ** np.arange(votes.shape[1]) for votes in (self.form_votes(), self.tone_votes()))
 
 
-FORM, TONE = 7, 3  # voters, reviewers included
-#: Reviewers' rates of no vote, good and bad, for good and for bad documents.  Heuristics are silent on the same
-#: documents, so estimated rates would let them outvote the reviewers.
-REVIEWERS = np.array([[1, 0.999, 0.001], [1, 0.001, 0.999]])
+FORM, TONE = 7, 3  # voters; the reviewers are the last
+#: How sure a reviewer's label is.
+REVIEWED = 0.999
+#: What the heuristics say about a pattern of votes counts as much as so many reviewed documents with it.
+HEURISTICS = 2
 
 
 def posterior(counts: np.ndarray, voters: int, rounds: int = 50) -> np.ndarray:
     """The probability that a document with each pattern of votes is bad, by expectation-maximisation.
 
     ``counts`` has the documents by pattern.  Each heuristic has a rate of each vote given either
-    class; classes start from the last voter's vote (the reviewers', who are trusted as they are) or else
-    the share of bad votes.
+    class; classes start from the share of bad votes.  Reviewed documents have the class that the last
+    voter, the reviewers, gave them.  Heuristics err together, so what reviewers say about documents with
+    a pattern also counts for the others with it.
     """
     votes = np.arange(3 ** voters)[:, None] // 3 ** np.arange(voters) % 3
     cast = (votes != ABSTAIN).sum(1)
-    bad = np.where(votes[:, -1] == ABSTAIN, (votes == BAD).sum(1) / np.maximum(cast, 1), votes[:, -1] == BAD)
-    bad = np.clip(bad, 0.02, 0.98)
+
+    def with_reviews(bad: np.ndarray) -> np.ndarray:
+        return np.choose(votes[:, -1], [bad, 1 - REVIEWED, REVIEWED])
+
+    bad = with_reviews(np.clip((votes == BAD).sum(1) / np.maximum(cast, 1), 0.02, 0.98))
     for _ in range(rounds):
         weights = np.stack([counts * (1 - bad), counts * bad])
         prior = (weights.sum(1) + 1) / (counts.sum() + 2)
         log = np.tile(np.log(prior)[:, None], (1, len(counts)))
-        log += np.log(REVIEWERS)[:, votes[:, -1]]
         for voter in range(voters - 1):
             rates = np.stack([weights[:, votes[:, voter] == v].sum(1) for v in (ABSTAIN, GOOD, BAD)], 1)
             rates += [[1, 4, 1], [1, 1, 4]]
             log += np.log(rates / rates.sum(1, keepdims=True))[:, votes[:, voter]]
-        bad = 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50)))
+        bad = with_reviews(1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50))))
+    _, good, rejected = counts.reshape(3, -1)
+    bad[:len(good)] = (HEURISTICS * bad[:len(good)] + rejected) / (HEURISTICS + good + rejected)
     return bad
 
 
-def fit(first: np.ndarray, features: np.ndarray, target: np.ndarray, epochs: int = 6, rate: float = 0.3,
+def fit(first: np.ndarray, features: np.ndarray, target: np.ndarray, rows: np.ndarray, epochs: int = 6, rate: float = 0.3,
         sparse: float = 2e-4) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic scorer over sets of features, kept sparse by soft thresholds."""
+    """Weights and intercept of a logistic scorer over the given rows' sets of features, kept sparse by soft thresholds."""
     weights, squares, intercept = np.zeros(BUCKETS), np.full(BUCKETS, 1e-2), 0.0
     order = np.random.default_rng(3)
     for _ in range(epochs):
-        for batch in np.array_split(order.permutation(len(target)), max(1, len(target) // 64)):
+        for batch in np.array_split(order.permutation(rows), max(1, len(rows) // 64)):
             sizes = first[batch + 1] - first[batch]
             at = features[np.repeat(first[batch] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
-            rows = np.repeat(np.arange(len(batch)), sizes)
-            score = np.bincount(rows, weights[at], len(batch)) + intercept
+            owner = np.repeat(np.arange(len(batch)), sizes)
+            score = np.bincount(owner, weights[at], len(batch)) + intercept
             error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - target[batch]) / len(batch)
             used, inverse = np.unique(at, return_inverse=True)
-            gradient = np.bincount(inverse, error[rows], len(used))
+            gradient = np.bincount(inverse, error[owner], len(used))
             squares[used] += gradient ** 2
             step = rate / np.sqrt(squares[used])
             moved = weights[used] - step * gradient
@@ -177,70 +186,64 @@ def fit(first: np.ndarray, features: np.ndarray, target: np.ndarray, epochs: int
     return weights, intercept
 
 
-def _reviewed(docs: DataFrame, labels: DataFrame | None, sample: int) -> DataFrame:
-    """Texts with the reviewers' votes on form and tone, and whether a text is in the sample to fit on."""
+def _reviewed(votes: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``votes`` (patterns ``form`` and ``tone`` by ``doc_id``) with the reviewers' votes as the last digit of each pattern."""
     if labels is None:
-        return docs.select("text", F.lit(ABSTAIN).cast("long").alias("_form"), F.lit(ABSTAIN).cast("long").alias("_tone"),
-                           F.lit(True).alias("_sample"))
-    vote = lambda c: F.when(c, BAD).when(~c, GOOD).otherwise(ABSTAIN).cast("long")
+        return votes
+    vote = lambda bad, voters: F.when(bad, BAD).when(~bad, GOOD).otherwise(ABSTAIN).cast("long") * 3 ** (voters - 1)
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(
-        vote(F.min("quality") == 0).alias("_form"), vote(F.max("toxic") == 1).alias("_tone"))
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left").select(
-        "text", F.coalesce("_form", F.lit(ABSTAIN)).alias("_form"), F.coalesce("_tone", F.lit(ABSTAIN)).alias("_tone"),
-        F.col("_form").isNotNull().alias("_sample"))
+        vote(F.min("quality") == 0, FORM).alias("_form"), vote(F.max("toxic") == 1, TONE).alias("_tone"))
+    return votes.join(known, "doc_id", "left").withColumns(
+        {c: F.col(c) + F.coalesce(f"_{c}", F.lit(0)) for c in ("form", "tone")}).drop("_form", "_tone")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame | None = None, into: str = "quality", sample: int = SAMPLE) -> DataFrame:
     """``docs`` with a column ``into``: probabilities of bad form and of abuse, and whether to keep the document.
 
     ``labels`` may hold reviewers' labels of some documents: ``doc_id``, ``quality`` (0 is bad)
-    and ``toxic`` (1 is bad); at most ``sample`` of them are used, chosen by hash.  Votes are
-    counted over all documents; only the scorers are fitted on a sample, the reviewed documents
-    or else about ``sample`` by hash.
+    and ``toxic`` (1 is bad).  Votes are counted over all documents; only the scorers are fitted on
+    a random sample of about ``sample`` documents, without those on which all voters are silent.
 
-    A document is kept if both probabilities are under one half.  NULL and empty texts count as
+    A document is kept unless one of the probabilities is over one half; both are one half where
+    there was nothing to learn from.  NULL and empty texts count as
     bad form by every heuristic.  Repeated rows are judged alike, repeated labels count once, the
     worst of them.  An existing column ``into`` is replaced, others stay as they are; an empty
     table stays empty.
     """
     docs = docs.drop(into)
     spark = docs.sparkSession
-    reviewed = _reviewed(docs, labels, sample)
+    texts = docs.select(F.col("doc_id") if "doc_id" in docs.columns else F.lit(None).cast("long").alias("doc_id"), "text")
+    patterns = T.StructType([texts.schema["doc_id"]]).add("form", "long").add("tone", "long")
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(3 ** (FORM + TONE), np.int64)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                form, tone = Measured(part.column("text")).patterns(part)
-                total += np.bincount(form + tone * 3 ** FORM, minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pattern", "n"])
+                form, tone = Measured(part.column("text")).patterns()
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(form), pa.array(tone)], ["doc_id", "form", "tone"])
 
-    counts = np.zeros(3 ** (FORM + TONE), np.int64)
-    for pattern, n in reviewed.mapInArrow(votes, "pattern long, n long").groupBy("pattern").sum("n").collect():
-        counts[pattern] = n
-    counts = counts.reshape(3 ** TONE, 3 ** FORM)
-    labels = posterior(counts.sum(0), FORM), posterior(counts.sum(1), TONE)
+    counts = np.zeros((3 ** TONE, 3 ** FORM), np.int64)
+    for form, tone, n in _reviewed(texts.mapInArrow(votes, patterns), labels).groupBy("form", "tone").count().collect():
+        counts[tone, form] = n
+    targets = posterior(counts.sum(0), FORM), posterior(counts.sum(1), TONE)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 m = Measured(part.column("text"))
-                form, tone = m.patterns(part)
+                form, tone = m.patterns()
                 owners, features = m.features()
                 ends = np.searchsorted(owners, np.arange(m.count + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(form), pa.array(tone), pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(features.astype(np.int32)))], ["form", "tone", "features"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(form), pa.array(tone), pa.ListArray.from_arrays(
+                    pa.array(ends), pa.array(features.astype(np.int32)))], ["doc_id", "form", "tone", "features"])
 
-    part = 1.0 if labels is not None else min(1.0, sample / max(1, int(counts.sum())))
-    chosen = reviewed.where("_sample").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part * 1_000_000).limit(2 * sample)
-    table = chosen.mapInArrow(describe, "form long, tone long, features array<int>").toArrow().combine_chunks()
+    chosen = texts.sample(min(1.0, sample / max(1, int(counts.sum()))), seed=3)
+    table = _reviewed(chosen.mapInArrow(describe, T.StructType([*patterns, T.StructField("features", T.ArrayType(T.IntegerType()))])),
+                      labels).toArrow().sort_by([(c, "ascending") for c in ("doc_id", "form", "tone")]).combine_chunks()
     features = table.column("features").combine_chunks()
     features = features if isinstance(features, pa.ListArray) else pa.concat_arrays(features.chunks or [pa.array([], pa.list_(pa.int32()))])
     first, flat = features.offsets.to_numpy().astype(np.int64), features.values.to_numpy()
-    models = spark.sparkContext.broadcast([fit(first, flat, label[table.column(name).to_numpy()])
-                                           for name, label in zip(("form", "tone"), labels)])
+    models = spark.sparkContext.broadcast([fit(first, flat, target[pattern], np.flatnonzero(pattern)) for pattern, target in zip(
+        (table.column(name).to_numpy() for name in ("form", "tone")), targets)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,7 +252,7 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, into: str =
                 owners, features = m.features()
                 form, tone = (1 / (1 + np.exp(-np.clip(np.bincount(owners, w[features], m.count) + b, -50, 50)))
                               for w, b in models.value)
-                result = pa.StructArray.from_arrays([pa.array(form), pa.array(tone), pa.array((form < 0.5) & (tone < 0.5))],
+                result = pa.StructArray.from_arrays([pa.array(form), pa.array(tone), pa.array((form <= 0.5) & (tone <= 0.5))],
                                                     ["bad_form", "abuse", "kept"])
                 yield pa.RecordBatch.from_arrays([*part.columns, result], [*part.schema.names, into])
 

@@ -195,6 +195,26 @@ def test_quality_learns_from_weak_labels(spark):
     assert np.mean([found[k].kept for k in range(300, 420)]) < 0.05 and not found[999].kept
 
 
+def test_quality_learns_from_all_documents_whatever_the_labels_cover(spark):
+    # Made-up insults and junk.
+    rng = random.Random(9)
+    rows = [(k, prose(k, 80)) for k in range(300)]
+    rows += [(k, prose(k, 40) + " " + " ".join(rng.sample(["idiot", "stupid", "scum", "pathetic"], 3))) for k in range(300, 360)]
+    rows += [(k, " ### ".join(prose(k, 60).upper().split())) for k in range(360, 420)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good_only = [(k, 1, 0) for k in range(20)]
+    for labels in ([], [(k + 9000, q, t) for k, q, t in good_only], good_only):
+        labels = spark.createDataFrame(labels, "doc_id long, quality long, toxic long")
+        found = {r.doc_id: r.quality.kept for r in quality.score_quality(docs, labels).collect()}
+        assert np.mean([found[k] for k in range(300)]) > 0.97
+        assert np.mean([found[k] for k in range(300, 420)]) < 0.05
+
+
+def test_documents_are_kept_where_no_voter_knows_the_tone(spark):
+    docs = spark.createDataFrame([(k, " ".join(["Fluss Stein Licht Papier Morgen Garten"] * 3)) for k in range(50)], "doc_id long, text string")
+    assert quality.score_quality(docs).where("quality.kept").count() == 50
+
+
 def test_pipeline_keeps_the_documents_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns = docs.columns
