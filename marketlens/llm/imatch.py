@@ -1,8 +1,9 @@
 """I-Match document fingerprints in native Spark expressions.
 
 Terms that too many documents use say nothing about a document, so only terms within a band of
-inverse document frequency count.  Document frequencies are kept by term hash in a table of
-fixed size: rare terms share an entry, which stays far below the band's limit whatever the
+inverse document frequency count; copies of a text are one document there.  A text with few
+such terms is filled up with common ones, so that short and much copied texts have a fingerprint
+too.  Document frequencies are kept by term hash in a table of fixed size: rare terms share an entry, which stays far below the band's limit whatever the
 vocabulary.  A document's distinct terms are sorted and split by randomised lexicons into 32
 subsets, each hashed on its own, so a change of some terms leaves other hashes as they were.
 
@@ -24,6 +25,8 @@ SUBSETS = 32
 DIGITS = 4
 #: Terms in a larger share of documents than this are outside the band.
 MOST_DOCUMENTS = 0.02
+#: Texts with fewer terms within the band than this also count common terms, those with the lowest hashes.
+LEAST_TERMS = 8
 
 
 def distinct_terms(text: Column) -> Column:
@@ -38,9 +41,9 @@ def _entry(term: Column) -> Column:
 
 def idf_band(docs: DataFrame, most: float = MOST_DOCUMENTS) -> DataFrame:
     """One row with one array of bits: which entries of the frequency table lie within the band."""
-    counts = docs.select(F.explode(distinct_terms(F.col("text"))).alias("term")).groupBy(
+    counts = docs.select("text").distinct().select(F.explode(distinct_terms(F.col("text"))).alias("term")).groupBy(
         _entry(F.col("term")).alias("entry")).agg(F.count("*").alias("documents"))
-    total = docs.select(F.count("*").alias("total"))
+    total = docs.select(F.count_distinct(F.xxhash64("text")).alias("total"))
     # A small corpus keeps terms of up to three documents.
     frequent = counts.join(total, F.col("documents") > F.greatest(F.col("total") * most, F.lit(3)))
     slots = frequent.groupBy(F.shiftright("entry", 6).alias("slot")).agg(
@@ -76,7 +79,11 @@ def fingerprint(text: Column, band: Column) -> Column:
         return let(level, lambda n: let(at_level(terms, n), lambda own: F.concat(
             F.lpad(n.cast("string"), 2, "0"), hashes(own), hashes(at_level(own, n + 1)))))
 
-    return let(F.array_sort(F.filter(distinct_terms(text), within)), whole)
+    def chosen(terms: Column) -> Column:
+        return let(F.filter(terms, within), lambda own: F.when(F.size(own) >= LEAST_TERMS, own).otherwise(F.concat(
+            own, F.slice(F.array_sort(F.filter(terms, lambda t: ~within(t))), F.lit(1), LEAST_TERMS - F.size(own)))))
+
+    return let(F.array_sort(let(distinct_terms(text), chosen)), whole)
 
 
 def likeness(one: Column, other: Column) -> Column:

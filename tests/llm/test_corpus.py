@@ -112,6 +112,21 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert same == 1 and edited > 0.3 and other < 0.1
 
 
+def test_copied_and_common_texts_have_fingerprints_of_their_own(spark):
+    common = [f"common{k}" for k in range(40)]
+    copied = " ".join(f"copied{k}" for k in range(60))
+    texts = [" ".join(common[:20]), " ".join(common[:20]) + " rarer", " ".join(common[20:]), copied, copied + " rarest"]
+    texts += [copied] * 100 + [" ".join(common) + f" own{k}" for k in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    band = imatch.idf_band(docs)
+    prints = [r.f for r in docs.where("doc_id < 5").crossJoin(band).select(
+        "doc_id", imatch.fingerprint(docs.text, F.col("band")).alias("f")).orderBy("doc_id").collect()]
+    row = spark.createDataFrame([tuple(prints)], "a string, b string, c string, d string, e string")
+    edited, other, copy = row.select(imatch.likeness(row.a, row.b), imatch.likeness(row.a, row.c), imatch.likeness(row.d, row.e)).head()
+    assert edited > 0.5 and other < 0.2 and copy > 0.8
+    assert sum(prints[3][k:k + 4] != "...." for k in range(2, 130, 4)) > 10
+
+
 def test_next_document_in_descending_order(docs):
     rows = imatch.following_documents(docs.where("sequence_id = 1 and doc_id <> 7").select("doc_id", "text"), ["doc_id"]).collect()
     order = [10, 9, 8, 6, 5, 4, 3, 2, 1, 0]
