@@ -7,6 +7,9 @@ number of runs above and below the alphabet's middle, and serial correlation.  H
 words of the same length or shorter come out as even as that is counted over the whole corpus,
 which gives each string a p-value; Benjamini and Hochberg's rule then sets the limit of each
 length band so that a given share of the reported strings is false.
+
+Strings of letters only may be words or keys.  They are measured among letters and compared with
+those words that recur in different documents and after different text, which a key seldom does.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.textarrays import text_bytes, text_slices, word_spans
+from marketlens.llm.textarrays import prefix_sums, span_hashes, text_bytes, text_slices, word_spans
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -29,6 +32,7 @@ LEAST_VALUE, LEAST_ACCESS, LEAST_HEX, LEAST_RANDOM = 6, 20, 24, 16
 FALSE_SHARE = 0.05
 BANDS = np.array([16, 20, 28, 40])
 BINS, BIN_WIDTH = 160, 0.5
+CONTEXT_BYTES = 16
 
 HEX_BYTES, KEY_BYTES = np.zeros(256, bool), np.zeros(256, bool)
 HEX_BYTES[list(b"0123456789abcdef")] = True
@@ -47,6 +51,28 @@ for _k in range(10):
 _PLACES[1, list(b"+-")], _PLACES[1, list(b"/_=")] = 62, 63
 
 
+def _characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All spans' characters one after another, the span of each, and which kinds of characters each span has."""
+    lengths = ends - starts
+    stops = np.cumsum(lengths)
+    flat = data[np.repeat(starts - (stops - lengths), lengths) + np.arange(stops[-1])]
+    return flat, np.repeat(np.arange(len(starts)), lengths), np.bitwise_or.reduceat(_KIND[flat], stops - lengths)
+
+
+def _distances(place: np.ndarray, owner: np.ndarray, size: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The three tests' joint departure, from the characters' places in alphabets of the given sizes."""
+    counts = np.bincount(owner * 64 + place, minlength=len(lengths) * 64).reshape(-1, 64)
+    uneven = ((counts ** 2).sum(1) * size / lengths - lengths - (size - 1)) / np.sqrt(2 * (size - 1))
+    centred = place - (size[owner] - 1) / 2
+    inner = owner[1:] == owner[:-1]
+    changes = np.bincount(owner[1:], ((centred[1:] > 0) != (centred[:-1] > 0)) & inner, len(lengths))
+    serial = np.bincount(owner[1:], centred[1:] * centred[:-1] * inner, len(lengths))
+    steps = np.maximum(lengths - 1, 1)
+    runs = (changes - steps / 2) / np.sqrt(steps / 4)
+    correlation = serial / (size ** 2 - 1) * 12 / np.sqrt(steps)
+    return np.maximum(uneven, 0) ** 2 + runs ** 2 + correlation ** 2
+
+
 def departures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, wide_words: bool = False
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Departure from randomness of each span, whether it is a plain word (letters only), and whether all 64 signs count.
@@ -55,27 +81,14 @@ def departures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, wide_word
     """
     if not len(starts):
         return np.zeros(0), np.zeros(0, bool), np.zeros(0, bool)
-    lengths = ends - starts
-    stops = np.cumsum(lengths)
-    owner = np.repeat(np.arange(len(starts)), lengths)
-    flat = data[np.repeat(starts - (stops - lengths), lengths) + np.arange(stops[-1])]
-    used = np.bitwise_or.reduceat(_KIND[flat], stops - lengths)
+    flat, owner, used = _characters(data, starts, ends)
     word = used & (DIGITS | SIGNS) == 0
     hexadecimal = (used & ~np.uint8(DIGITS | LOW_HEX) == 0) | (used & ~np.uint8(DIGITS | HIGH_HEX) == 0)
     one_case = (used & SIGNS == 0) & ((used & (LOW_HEX | LOW) == 0) | (used & (HIGH_HEX | HIGH) == 0))
     wide = np.where(word, wide_words, ~one_case & ~hexadecimal)
     size = np.select([wide, hexadecimal & ~word], [64, 16], 36)
     place = _PLACES[wide[owner].astype(np.int64), flat]
-    counts = np.bincount(owner * 64 + place, minlength=len(starts) * 64).reshape(-1, 64)
-    uneven = ((counts ** 2).sum(1) * size / lengths - lengths - (size - 1)) / np.sqrt(2 * (size - 1))
-    centred = place - (size[owner] - 1) / 2
-    inner = owner[1:] == owner[:-1]
-    changes = np.bincount(owner[1:], ((centred[1:] > 0) != (centred[:-1] > 0)) & inner, len(starts))
-    serial = np.bincount(owner[1:], centred[1:] * centred[:-1] * inner, len(starts))
-    steps = np.maximum(lengths - 1, 1)
-    runs = (changes - steps / 2) / np.sqrt(steps / 4)
-    correlation = serial / (size ** 2 - 1) * 12 / np.sqrt(steps)
-    return np.where(used == DIGITS, np.inf, np.maximum(uneven, 0) ** 2 + runs ** 2 + correlation ** 2), word, wide
+    return np.where(used == DIGITS, np.inf, _distances(place, owner, size, ends - starts)), word, wide
 
 
 def _tested(data: np.ndarray, offsets: np.ndarray, wide_words: bool = False):
@@ -87,6 +100,47 @@ def _tested(data: np.ndarray, offsets: np.ndarray, wide_words: bool = False):
     return starts, ends, (np.searchsorted(BANDS, ends - starts, "right") - 1) * 2 + wide, bins, word
 
 
+def _letters_tested(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Length band (twice, plus one if both cases are used) and bin of departure of strings of letters."""
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    flat, owner, used = _characters(data, starts, ends)
+    both = (used & (LOW_HEX | LOW) > 0) & (used & (HIGH_HEX | HIGH) > 0)
+    place = np.where(both[owner], _PLACES[1, flat], _PLACES[0, flat] - 10)
+    away = _distances(place, owner, np.where(both, 52, 26), ends - starts)
+    return (np.searchsorted(BANDS, ends - starts, "right") - 1) * 2 + both, np.minimum(away / BIN_WIDTH, BINS - 1).astype(np.int64)
+
+
+def _letter_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Long strings of letters: hashes of the string, its document and the text before it, and its band and bin."""
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            data, offsets = text_bytes(part.column("text"))
+            starts, ends, _, _, word = _tested(data, offsets)
+            starts, ends = starts[word], ends[word]
+            band, bins = _letters_tested(data, starts, ends)
+            sums, own = prefix_sums(data), np.searchsorted(offsets, starts, "right") - 1
+            hashes = (span_hashes(sums, starts, ends), span_hashes(sums, offsets[own], offsets[own + 1]),
+                      span_hashes(sums, np.maximum(starts - CONTEXT_BYTES, offsets[own]), starts))
+            yield pa.RecordBatch.from_arrays([*(pa.array(h.view(np.int64)) for h in hashes), pa.array(band * BINS + bins)],
+                                             ["string", "document", "context", "cell"])
+
+
+def letter_limits(cells: np.ndarray, false_share: float = FALSE_SHARE) -> np.ndarray:
+    """As ``limits`` for strings of letters; ``cells`` has distinct strings by band and cases, whether they recur, and bin.
+
+    Recurring words under a limit would be reported too, so they count as false reports.
+    """
+    out = np.zeros(len(BANDS) * 2, np.int64)
+    for band in range(len(out)):
+        words = cells[band % 2:band + 1:2, 1].sum(axis=0)
+        p = (1 + np.cumsum(words)) / (1 + words.sum())
+        once, recurring = np.cumsum(cells[band], axis=1)
+        good = np.flatnonzero((p * once[-1] + recurring <= false_share * (once + recurring)) & (once > 0))
+        out[band] = good[-1] + 1 if len(good) else 0
+    return out
+
+
 def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(len(BANDS) * 4 * BINS, np.int64)
     for batch in batches:
@@ -131,7 +185,7 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     Kinds: ``assign`` (a password, token or key given a value), ``access`` (cloud access keys),
     ``hex`` (24 and more hexadecimal digits) and ``random`` (strings that the tests report and
     no other kind touches).  NULL and empty texts have no spans; repeated rows are each
-    searched; other columns are ignored.  Texts are read twice: once for the corpus-wide
+    searched; other columns are ignored.  Texts are read three times: twice for corpus-wide
     counts, of fixed size, and once to report.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -139,6 +193,12 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     for cell, n in docs.select("text").mapInArrow(_histograms, "cell long, n long").groupBy("cell").sum("n").collect():
         cells[cell] = n
     limit = limits(cells.reshape(len(BANDS) * 2, 2, BINS), false_share)
+    strings = docs.select("text").mapInArrow(_letter_strings, "string long, document long, context long, cell long").groupBy("string").agg(
+        F.min("cell").alias("cell"), ((F.min("document") < F.max("document")) & (F.min("context") < F.max("context"))).alias("recurs"))
+    letters = np.zeros((len(BANDS) * 2, 2, BINS), np.int64)
+    for cell, recurs, n in strings.groupBy("cell", "recurs").count().collect():
+        letters[cell // BINS, int(recurs), cell % BINS] = n
+    letter_limit = letter_limits(letters, false_share)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,6 +210,8 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
                 hex_starts, hex_ends = hex_starts[long], hex_ends[long]
                 starts, ends, band, bins, word = _tested(data, offsets)
                 reported = ~word & (bins < limit[band])
+                letter_band, letter_bins = _letters_tested(data, starts[word], ends[word])
+                reported[word] = letter_bins < letter_limit[letter_band]
                 starts, ends = starts[reported], ends[reported]
                 first, hex_first = np.searchsorted(starts, offsets), np.searchsorted(hex_starts, offsets)
                 rows = []

@@ -156,6 +156,19 @@ def test_random_strings_are_reported_and_words_are_not(spark):
     assert all([s.kind for s in found[k].spans].count("assign") == 1 for k in range(30)) and found[99].spans == []
 
 
+def test_keys_without_digits_are_reported_with_few_words(spark):
+    # Keys drawn for the test; long words recur in other documents around them.
+    rng = random.Random(6)
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=24)) for _ in range(40)]
+    words = ["".join(rng.choice(WORDS) for _ in range(5)).capitalize() for _ in range(400)]
+    rows = [(k, " ".join([*rng.sample(words, 60), key, *rng.sample(words, 20)])) for k, key in enumerate(keys)]
+    rows += [(k + 100, rows[k][1]) for k in range(20)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    reported = {texts[r.doc_id][s.start:s.end] for r in found for s in r.spans}
+    assert len(reported & set(keys)) >= 35 and len(reported & set(words)) <= secrets.FALSE_SHARE * len(reported)
+
+
 def test_repeats_equal_brute_force(docs):
     order = sorted({(k, t or "") for k, t in enumerate(TEXTS)})
     seen, expected = set(), {}
