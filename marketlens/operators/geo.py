@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import haversine
@@ -93,3 +93,37 @@ def shipping_distance(lines: DataFrame, centroids: DataFrame) -> DataFrame:
     return located.select("order_id", "order_item_id", "seller_id", "customer_id",
                           haversine(*args, unit="km").alias("distance_km"),
                           haversine(*args, unit="mi").alias("distance_mi"))
+
+
+def zip_number(c: Column | str) -> Column:
+    """The number that a zip prefix writes: one to five digits, white space around them ignored; NULL for other texts."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_extract(c, r"(?U)^\s*([0-9]{1,5})\s*$", 1).try_cast("int")
+
+
+def nearest_zip_locations(zips: DataFrame, geo: DataFrame) -> DataFrame:
+    """Each distinct ``zip_code_prefix`` of ``zips`` with the mean location of the nearest number that has points.
+
+    '1037' and '01037' are one number.  A number with points of its own keeps their mean; of two
+    equally near numbers the smaller one lends its location.  Texts that are no number get NULLs.
+
+    Points and zips are first reduced to one row per number.  There are at most 100,000 numbers of
+    five digits, so the two running lookups, which order them in one task, stay that small for any input.
+    """
+    zips = zips.select("zip_code_prefix").where(F.col("zip_code_prefix").isNotNull()).distinct()
+    zips = zips.withColumn("_number", zip_number("zip_code_prefix"))
+    located = (geo.groupBy(zip_number(ZIP).alias("_number"))
+               .agg(F.struct(F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng")).alias("_place"))
+               .where(F.col("_number").isNotNull()))
+    numbers = zips.select("_number").where(F.col("_number").isNotNull()).distinct().join(located, "_number", "full")
+    own = F.when(F.col("_place").isNotNull(), F.struct("_number", "_place"))
+    upwards = Window.orderBy("_number").rowsBetween(Window.unboundedPreceding, 0)
+    downwards = Window.orderBy("_number").rowsBetween(0, Window.unboundedFollowing)
+    numbers = numbers.select("_number", F.last(own, ignorenulls=True).over(upwards).alias("_below"),
+                             F.first(own, ignorenulls=True).over(downwards).alias("_above"))
+    below_is_nearer = F.col("_number") - F.col("_below._number") <= F.col("_above._number") - F.col("_number")
+    source = F.when(F.col("_above").isNull() | below_is_nearer, F.col("_below")).otherwise(F.col("_above"))
+    return (zips.join(numbers.select("_number", source.alias("_source")), "_number", "left")
+            .select("zip_code_prefix", F.col("_source._place.lat").alias("geo_lat_mean"),
+                    F.col("_source._place.lng").alias("geo_lng_mean"),
+                    F.lpad(F.col("_source._number").cast("string"), 5, "0").alias("source_zip")))

@@ -340,3 +340,47 @@ def order_totals_from_payments(payments: DataFrame) -> DataFrame:
     """True per-order totals: each payment row once, and the number of rows."""
     return payments.groupBy("order_id").agg(F.sum("payment_value").cast(MONEY_SUM).alias("total_paid"),
                                             F.count(F.lit(1)).alias("n_payments"))
+
+
+def cohort_retention(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Buyers of each first-purchase month, followed over the months: buyers, orders, revenue and retention.
+
+    A buyer is a ``customer_unique_id``; of several for one customer id the smallest counts.  Orders
+    count whatever their status, if they have a known customer and a line.  Orders are reduced to one
+    row per buyer and month before months are compared, so a buyer's window holds at most one row per month.
+    """
+    buyers = (customers.where(F.col("customer_id").isNotNull() & F.col("customer_unique_id").isNotNull())
+              .groupBy("customer_id").agg(F.min("customer_unique_id").alias("_buyer")))
+    sales = items.groupBy("order_id").agg(F.sum("price").cast(MONEY_SUM).alias("_revenue"))
+    months = (orders.join(buyers, "customer_id").join(sales, "order_id")
+              .groupBy("_buyer", F.trunc("order_purchase_timestamp", "month").alias("_month"))
+              .agg(F.count(F.lit(1)).alias("_orders"), F.sum("_revenue").alias("_revenue")))
+    months = months.withColumn("cohort_month", F.min("_month").over(Window.partitionBy("_buyer")))
+    since = F.months_between("_month", "cohort_month").cast("int")
+    cohorts = (months.groupBy("cohort_month", since.alias("months_since"))
+               .agg(F.count(F.lit(1)).alias("buyers"), F.sum("_orders").alias("orders"),
+                    F.sum("_revenue").cast(MONEY_SUM).alias("revenue")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return (cohorts.withColumn("cohort_size", size)
+            .select("cohort_month", "months_since", "cohort_size", "buyers", "orders", "revenue",
+                    (F.col("buyers") / F.col("cohort_size")).alias("retention")))
+
+
+def shipping_lanes(lines: DataFrame) -> DataFrame:
+    """Freight, weight, distance and delivery time from each seller state to each customer state.
+
+    ``lines`` are order lines with ``distance_km``.  States are compared in upper case without
+    surrounding white space.  Lines of orders that were not delivered count in all but ``mean_days``.
+    """
+    def state(column: str) -> Column:
+        return F.upper(F.regexp_replace(column, r"(?U)^\s+|\s+$", "")).alias(column)
+
+    days = F.when(F.col("order_status") == "delivered",
+                  calendar_days("order_purchase_timestamp", "order_delivered_customer_date"))
+    lanes = (lines.groupBy(state("seller_state"), state("customer_state"))
+             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("freight_value").cast(MONEY_SUM).alias("total_freight"),
+                  (F.coalesce(F.sum("product_weight_g"), F.lit(0)) / 1000).alias("total_kg"),
+                  F.avg("distance_km").alias("mean_km"), F.avg(days).alias("mean_days")))
+    return lanes.select("seller_state", "customer_state", "n_lines", "total_freight", "total_kg",
+                        F.try_divide(F.col("total_freight").cast("double"), "total_kg").alias("freight_per_kg"),
+                        "mean_km", "mean_days")

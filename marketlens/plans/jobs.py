@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import weekend_label
+from marketlens.functions.geo import haversine
 from marketlens.functions.numbers import parse_number
-from marketlens.operators import cleaning, distributions, geo, joins, profiling, quantiles, ranking, reports
+from marketlens.operators import (baskets, cleaning, distributions, forecast, geo, joins, profiling, quantiles, ranking,
+                                  reconciliation, reports, reviews)
 from marketlens.plans import facts
 from marketlens.plans.validation import typing_report, validation_failures
 from marketlens.schemas import EXPORT_NAMES, PRODUCT_MEASURES, SCHEMAS
@@ -31,6 +33,7 @@ RAW_ORDER = ("orders", "customers", "items", "sellers", "products", "geolocation
 
 DELIVERY_PROBABILITIES = (0.25, 0.5, 0.75)
 SAMPLE_SEED = 42
+FORECAST_CUTOFF = "2018-07-01 00:00:00"
 
 
 def _tables(spark: SparkSession, folder: str) -> ShopTables:
@@ -210,6 +213,14 @@ def shipping_distance(spark: SparkSession, folder: str) -> DataFrame:
     return geo.shipping_distance(facts.lines_of(t), geo.zip_centroids(t.typed("geolocation")))
 
 
+def complete_zip_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """A location for every customer and seller zip, borrowed from the nearest number where none is known."""
+    t = _tables(spark, folder)
+    zips = (t.typed("customers").select(F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
+            .unionByName(t.typed("sellers").select(F.col("seller_zip_code_prefix").alias("zip_code_prefix"))))
+    return geo.nearest_zip_locations(zips, t.typed("geolocation"))
+
+
 def unmatched_zips(spark: SparkSession, folder: str) -> DataFrame:
     """Customer and seller zips of the reporting table that found no location.
 
@@ -393,6 +404,26 @@ def weekend_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.select("order_id", weekend_label("order_purchase_timestamp").alias("weekday"))
 
 
+def _lines_with_distance(t: ShopTables, products: DataFrame | None = None) -> DataFrame:
+    """Order lines with ``distance_km`` from seller to customer."""
+    located = geo.attach_locations(facts.lines_of(t, products), geo.zip_centroids(t.typed("geolocation")))
+    return located.withColumn("distance_km", haversine("seller_geo_lat_mean", "seller_geo_lng_mean",
+                                                       "customer_geo_lat_mean", "customer_geo_lng_mean"))
+
+
+def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight, weight, distance and delivery time from seller state to customer state."""
+    t = _tables(spark, folder)
+    products = cleaning.impute_mode(t.typed("products"), PRODUCT_MEASURES)
+    return reports.shipping_lanes(_lines_with_distance(t, products))
+
+
+def delivery_days_forecast(spark: SparkSession, folder: str, cutoff: str = FORECAST_CUTOFF) -> DataFrame:
+    """Days to deliver of orders from ``cutoff`` on, predicted at purchase from earlier deliveries."""
+    t = _tables(spark, folder)
+    return forecast.forecast_delivery_days(t.typed("orders"), _lines_with_distance(t), cutoff)
+
+
 # -- category reports --------------------------------------------------------------
 
 def category_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,6 +442,39 @@ def category_revenue_english(spark: SparkSession, folder: str) -> DataFrame:
                                             _tables(spark, folder).typed("translations"))
 
 
+def category_review_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that buyers use about each product category, with the mean score of their reviews."""
+    t = _tables(spark, folder)
+    return reviews.category_review_words(cleaning.clean_reviews(t.typed("reviews")), t.typed("items"), t.typed("products"))
+
+
+# -- buyers, baskets and payments --------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers of each first-purchase month buy again in later months, and for how much."""
+    t = _tables(spark, folder)
+    return reports.cohort_retention(t.typed("orders"), t.typed("customers"), t.typed("items"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of products that sold in one order, and how far above chance."""
+    # Read by the pairs, the counts per product and the number of baskets: computed once.
+    return baskets.products_bought_together(checkpointed(baskets.baskets(_tables(spark, folder).typed("items"))))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What each order was charged and what was paid for it; orders that don't balance also go to a dataset of their own.
+
+    The reconciliation is written once to ``output``/all, and its unbalanced orders to ``output``/unbalanced.
+    """
+    t = _tables(spark, folder)
+    output = output or _landing(spark, folder, "payment_reconciliation")
+    matched = reconciliation.reconcile_payments(t.typed("orders"), t.typed("items"), t.typed("payments"))
+    matched = sinks.write_and_reload(matched, f"{output}/all")
+    sinks.write_parquet(matched.where(F.col("outcome") != "balanced"), f"{output}/unbalanced")
+    return matched
+
+
 # -- reports over the reporting wide table ---------------------------------------------
 
 def _reporting_lines(spark: SparkSession, folder: str) -> DataFrame:

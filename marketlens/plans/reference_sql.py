@@ -597,6 +597,72 @@ SELECT series, bin, lo + (bin - 1) * ((hi - lo) / k) AS lower,
        CASE WHEN hi = lo THEN hi ELSE lo + bin * ((hi - lo) / k) END AS upper, count(*) AS count
 FROM binned GROUP BY series, bin, lo, hi, k"""
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items),
+p AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together,
+       any_value(pa.n) AS orders_a, any_value(pb.n) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (any_value(pa.n)::DOUBLE * any_value(pb.n)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN p pa ON pa.product_id = x.product_id JOIN p pb ON pb.product_id = y.product_id GROUP BY 1, 2"""
+
+ZIP_NUMBER = r"TRY_CAST(nullif(regexp_extract({}, '^[\s\p{{Z}}]*([0-9]{{1,5}})[\s\p{{Z}}]*$', 1), '') AS INTEGER)"
+
+COMPLETE_ZIP_LOCATIONS_SQL = f"""WITH z AS (
+    SELECT customer_zip_code_prefix AS zip FROM shop_customers UNION SELECT seller_zip_code_prefix FROM shop_sellers),
+n AS (SELECT zip, {ZIP_NUMBER.format("zip")} AS number FROM z WHERE zip IS NOT NULL),
+g AS (SELECT {ZIP_NUMBER.format("geolocation_zip_code_prefix")} AS number, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+      FROM geo_points GROUP BY 1 HAVING number IS NOT NULL),
+nearest AS (SELECT n.number, arg_min(g, abs(g.number - n.number) * 200000::BIGINT + g.number) AS g
+            FROM (SELECT DISTINCT number FROM n) n CROSS JOIN g WHERE n.number IS NOT NULL GROUP BY 1)
+SELECT zip AS zip_code_prefix, g.lat AS geo_lat_mean, g.lng AS geo_lng_mean, lpad(g.number::VARCHAR, 5, '0') AS source_zip
+FROM n LEFT JOIN nearest USING (number)"""
+
+CATEGORY_REVIEW_WORDS_SQL = rf"""WITH {TYPED_REVIEWS},
+r AS (SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * FROM typed_reviews
+      WHERE length(order_id) = 32 AND NOT contains(order_id, ' ')) WHERE review_score IS NOT NULL),
+w AS (SELECT DISTINCT id, order_id, review_score, unnest(
+          regexp_extract_all(lower(coalesce(review_comment_title, '')), '\p{{L}}[\p{{L}}\p{{M}}]*') ||
+          regexp_extract_all(lower(coalesce(review_comment_message, '')), '\p{{L}}[\p{{L}}\p{{M}}]*')) AS word FROM r),
+c AS (SELECT DISTINCT order_id, product_category_name FROM order_items JOIN shop_products USING (product_id))
+SELECT product_category_name, word, count(*) AS n_reviews, avg(review_score) AS mean_score
+FROM w JOIN c USING (order_id) GROUP BY 1, 2"""
+
+COHORT_RETENTION_SQL = """WITH b AS (SELECT customer_id, min(customer_unique_id) AS buyer FROM shop_customers GROUP BY 1),
+s AS (SELECT order_id, sum(price) AS revenue FROM order_items GROUP BY 1),
+o AS (SELECT buyer, revenue, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+      FROM shop_orders JOIN b USING (customer_id) JOIN s USING (order_id)),
+f AS (SELECT buyer, min(month) AS cohort_month FROM o GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT buyer) AS buyers, count(*) AS orders, CAST(sum(revenue) AS DECIMAL(28, 2)) AS revenue,
+       count(DISTINCT buyer) / any_value(cohort_size) AS retention
+FROM o JOIN f USING (buyer) JOIN n USING (cohort_month) GROUP BY 1, 2"""
+
+PAYMENT_RECONCILIATION_SQL = """WITH c AS (SELECT order_id, sum(price + freight_value) AS charged FROM order_items GROUP BY 1),
+p AS (SELECT order_id, sum(payment_value) AS paid FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1),
+ids AS (SELECT order_id FROM shop_orders UNION SELECT order_id FROM c UNION SELECT order_id FROM p),
+m AS (SELECT i.order_id, o.order_id IS NOT NULL AS known, order_status, charged, paid, coalesce(paid, 0) - coalesce(charged, 0) AS d
+      FROM ids i LEFT JOIN shop_orders o USING (order_id) LEFT JOIN c USING (order_id) LEFT JOIN p USING (order_id))
+SELECT order_id, order_status, CAST(coalesce(charged, 0) AS DECIMAL(28, 2)) AS charged, CAST(coalesce(paid, 0) AS DECIMAL(28, 2)) AS paid,
+       CAST(d AS DECIMAL(28, 2)) AS difference,
+       CASE WHEN NOT known THEN 'unknown_order' WHEN charged IS NULL THEN 'no_lines' WHEN paid IS NULL THEN 'unpaid'
+            WHEN d = 0 THEN 'balanced' WHEN d > 0 THEN 'overpaid' ELSE 'underpaid' END AS outcome
+FROM m"""
+
+SHIPPING_LANES_SQL = f"""WITH {ZIP_CENTROIDS}, {IMPUTED_PRODUCTS}, {_lines("imputed_products")},
+d AS (
+    SELECT upper(trim(seller_state)) AS seller_state, upper(trim(customer_state)) AS customer_state, freight_value, product_weight_g,
+           CASE WHEN order_status = 'delivered' THEN date_diff('day', CAST(order_purchase_timestamp AS DATE),
+                CAST(order_delivered_customer_date AS DATE)) END AS day_to_deliver,
+           12742.0 * asin(sqrt(pow(sin(radians(c.lat - s.lat) / 2), 2)
+               + cos(radians(c.lat)) * cos(radians(s.lat)) * pow(sin(radians(c.lng - s.lng) / 2), 2))) AS km
+    FROM lines LEFT JOIN zip_centroids c ON c.zip = customer_zip_code_prefix LEFT JOIN zip_centroids s ON s.zip = seller_zip_code_prefix)
+SELECT seller_state, customer_state, count(*) AS n_lines, CAST(sum(freight_value) AS DECIMAL(28, 2)) AS total_freight,
+       coalesce(sum(product_weight_g), 0) / 1000 AS total_kg,
+       CAST(sum(freight_value) AS DOUBLE) / nullif(coalesce(sum(product_weight_g), 0) / 1000, 0) AS freight_per_kg,
+       avg(km) AS mean_km, avg(day_to_deliver) AS mean_days
+FROM d GROUP BY 1, 2"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "analysis_fact": ANALYSIS_FACT_SQL,
@@ -661,4 +727,10 @@ REFERENCE_SQL: dict[str, str] = {
     "line_price_rank": LINE_PRICE_RANK_SQL,
     "seller_price_ranking": SELLER_PRICE_RANKING_SQL,
     "seller_product_ranking": SELLER_PRODUCT_RANKING_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "complete_zip_locations": COMPLETE_ZIP_LOCATIONS_SQL,
+    "category_review_words": CATEGORY_REVIEW_WORDS_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
+    "shipping_lanes": SHIPPING_LANES_SQL,
 }
