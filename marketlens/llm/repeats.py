@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.losertree import decoded, front_coded, merged
 from marketlens.llm.storage import saved
-from marketlens.llm.textarrays import (BYTE_CODES, packed, planes, powers, prefix_sums, scrambled, span_hashes, text_bytes,
+from marketlens.llm.textarrays import (BYTE_CODES, distinct, packed, planes, powers, prefix_sums, scrambled, span_hashes, text_bytes,
                                        text_slices, unpacked, unplanes)
 
 WINDOW, ANCHOR = 100, 40
@@ -59,28 +59,45 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _exchange(buckets: int):
-    """The function that turns documents into segment hashes per bucket of anchors, repeats within a block left out."""
+    """The function that turns documents into segment hashes per bucket of anchors.
+
+    Only the earliest occurrence of a segment within a block is compared with other blocks.  Later
+    ones are repeats whatever comes from there; they are sent in a row of their own, whose negative
+    bucket keeps them away from all comparisons.
+    """
 
     def block(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         ids, checks = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
         order = np.lexsort((checks, ids))
+        ids, checks = ids[order], checks[order]
+        new = np.ones(len(ids), bool)
+        new[1:] = (ids[1:] != ids[:-1]) | (checks[1:] != checks[:-1])
         rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
+        rank[order] = np.cumsum(new) - 1
+        ids, checks = ids[new].astype(np.int64).view(np.uint64) ^ np.uint64(2**63), checks[new]
         shift = np.cumsum([0, *(len(p[0]) for p in parts)])
         doc = np.concatenate([rank[p[2] + s] for p, s in zip(parts, shift)])
         anchors, whole, start, left, count = (np.concatenate([p[k] for p in parts]) for k in range(3, 8))
         bucket = (scrambled(anchors) % np.uint64(buckets)).astype(np.int64)
         by = np.lexsort((start, doc, whole, anchors, bucket))
-        bucket = bucket[by]
-        docs, sums = packed((ids[order].astype(np.int64).view(np.uint64) ^ np.uint64(2**63))), planes(checks[order])
-        cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            own = by[cuts[k]:cuts[k + 1]]
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (
-                int(k), docs, sums, packed(anchors[own]), planes(whole[own] & np.uint64(2**32 - 1)) + planes(whole[own] >> np.uint64(48)),
-                planes(doc[own]), planes(start[own]), left[own].astype(np.uint8).tobytes(), count[own].astype(np.uint8).tobytes())],
-                schema=pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in (
-                    "docs", "checks", "anchors", "segments", "doc", "start", "left", "count"))]))
+        bucket, anchors, whole, doc, start, left, count = (c[by] for c in (bucket, anchors, whole, doc, start, left, count))
+        fresh = np.ones(len(by), bool)
+        fresh[1:] = (anchors[1:] != anchors[:-1]) | (whole[1:] != whole[:-1])
+        head = np.maximum.accumulate(np.where(fresh, np.arange(len(by)), 0))
+        again = np.flatnonzero((doc != doc[head]) | (start != start[head]))
+        first = np.flatnonzero(fresh)
+        cuts = np.searchsorted(bucket[first], np.arange(buckets + 1))
+        sent = [(int(k), first[cuts[k]:cuts[k + 1]]) for k in np.flatnonzero(np.diff(cuts))]
+        if len(again):
+            sent.append((-1 - int(scrambled(ids[:1])[0] % np.uint64(buckets)), again))
+        for number, own in sent:
+            docs = distinct(doc[own])
+            hashes = (packed(anchors[own]), planes(whole[own] & np.uint64(2**32 - 1)) + planes(whole[own] >> np.uint64(48))
+                      ) if number >= 0 else (None, None)
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((
+                number, packed(ids[docs]), planes(checks[docs]), *hashes, planes(np.searchsorted(docs, doc[own])),
+                planes(start[own]), left[own].astype(np.uint8).tobytes(), count[own].astype(np.uint8).tobytes()),
+                [pa.int32(), *[pa.binary()] * 8])], ["bucket", "docs", "checks", "anchors", "segments", "doc", "start", "left", "count"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -105,13 +122,16 @@ def _judge(table: pa.Table) -> pa.Table:
     """Repeated segments of a bucket, and the first ones of those that share an anchor but differ (partial)."""
     columns = [[] for _ in range(7)]
     for row in table.to_pylist():
-        docs = (unpacked(row["docs"]) ^ np.uint64(2**63)).view(np.int64)
         doc = unplanes(row["doc"])
-        half = len(row["segments"]) // 2
+        none = np.zeros(len(doc), np.uint64)
+        half = len(row["segments"] or b"") // 2
         for column, values in zip(columns, (
-                unpacked(row["anchors"]), unplanes(row["segments"][:half]).astype(np.uint64) | unplanes(row["segments"][half:]).astype(np.uint64) << np.uint64(32),
-                docs[doc], unplanes(row["checks"])[doc].astype(np.int64), unplanes(row["start"]).astype(np.int64),
-                np.frombuffer(row["left"], np.uint8).astype(np.int64), np.frombuffer(row["count"], np.uint8).astype(np.int64))):
+                none if row["anchors"] is None else unpacked(row["anchors"]),
+                none if row["segments"] is None else (unplanes(row["segments"][:half]).astype(np.uint64)
+                                                      | unplanes(row["segments"][half:]).astype(np.uint64) << np.uint64(32)),
+                (unpacked(row["docs"]) ^ np.uint64(2**63)).view(np.int64)[doc], unplanes(row["checks"])[doc].astype(np.int64),
+                unplanes(row["start"]).astype(np.int64), np.frombuffer(row["left"], np.uint8).astype(np.int64),
+                np.frombuffer(row["count"], np.uint8).astype(np.int64))):
             column.append(values)
     anchors, whole, doc, check, start, left, count = map(np.concatenate, columns)
     order = np.lexsort((start, check, doc, whole, anchors))
@@ -123,6 +143,8 @@ def _judge(table: pa.Table) -> pa.Table:
     same_place = (doc == doc[head]) & (check == check[head]) & (start == start[head])
     group = np.cumsum(new_anchor) - 1
     differ = np.bincount(group, fresh)[group] > 1
+    if table.column("bucket")[0].as_py() < 0:  # repeats within their blocks
+        fresh[:], same_place[:] = False, False
     keep = ~same_place | (fresh & differ)
     return pa.table([pa.array(x) for x in (doc[keep], check[keep], start[keep], left[keep], count[keep],
                                            anchors[keep].view(np.int64), fresh[keep])],
