@@ -8,7 +8,7 @@ minima and 16 of four maxima.  Two sets of similarity 0.75 share no band with pr
 Documents of equal sets are one node.  In each bucket of a band, nodes are first compared with
 one centre only, in a few rounds with different centres, which joins large groups of near copies
 without listing their pairs; then all remaining pairs whose nodes still lie in different
-components are compared too, so no link is lost.  Every link is confirmed on the full sets.
+components are compared too.  Every link is confirmed on the full sets.
 
 Most pairs of a bucket are told apart before that by a parity map of each set: every shingle flips
 one of 512 bits, so two maps never differ in more bits than the sets do in shingles.  Sets of
@@ -32,9 +32,10 @@ from marketlens.llm.textarrays import (WHITE_SPACE, distinct, powers, scrambled,
 SHINGLE_WORDS = 5
 PERCENT = 75
 PERMUTATIONS, BAND_VALUES = 64, 4
-#: Four bits are kept of each value.  Of 128 values 30 differ there on average at similarity 0.75, with a
-#: standard deviation of 4.8; pairs with more than 50 differences (four deviations) aren't compared in full.
-MOST_DIFFERENT, PLANES = 50, 4
+#: Four bits are kept of each value.  Of 128 values 30 differ there on average at similarity 0.75, with a standard
+#: deviation of 4.8.  Pairs with more than 64 differences (seven deviations) aren't compared in full: fewer than one
+#: link in a billion is lost by that, against five in a million that share no band.
+MOST_DIFFERENT, PLANES = 64, 4
 BITS = [f"bits_{k}" for k in range(2 * PLANES)]
 PARITY_BITS = 512
 PARITY = [f"parity_{k}" for k in range(PARITY_BITS // 64)]

@@ -25,7 +25,7 @@ def brute_force(texts, files):
     """Groups and links from plain sets of ends; the byte-level ids are decoded by their own library."""
     one, two = lexicon.load_tokenizer(files[0]), SentencePieceProcessor(model_proto=files[1])
     one.encode_special_tokens = True
-    bytes_a, bytes_b = tokenalign.byte_level_tokens(one), tokenalign.piece_tokens(two)
+    bytes_a, bytes_b = tokenalign.byte_level_encoding(files[0])[1], tokenalign.piece_tokens(two)
     docs, counts = [], Counter()
     for text in texts:
         whole = (" " + text).encode() if text else b""
