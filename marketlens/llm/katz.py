@@ -2,14 +2,13 @@
 
 Bigrams seen in training keep their Good-Turing discounted frequency; what the discounts free
 goes to the unseen followers of a word in proportion to their unigram probability, by a weight
-that makes each word's distribution sum to exactly one.
-
-Words that make up at least a 2**20-th of the training tokens are classes of their own, at most
-2**20 by construction; all others share one class, within which a word has its smoothed share.
-Only data of that bounded size are broadcast.  Counts travel in blocks: a block of documents
-asks once for each of its distinct bigrams and rare words, buckets of keys add up what all
-blocks have and answer each of them.  A very frequent bigram thus costs a few bytes per block,
-and not a row per document.
+that makes each word's distribution sum to one.  Every word has statistics of its own.
+
+No table of words or bigrams has to fit one machine.  Documents are coded in blocks; a block asks
+once for each of its distinct words and bigrams.  Counts are added up in tables that are partitioned
+by word, or by the first word of a bigram, and each block gets the counts of its own back.  A very
+frequent bigram thus costs a few bytes per block, and not a row per document; the followers of
+very frequent words are dealt to many partitions.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import saved
@@ -28,18 +27,28 @@ from marketlens.llm.textarrays import (WHITE_SPACE, distinct, packed, planes, sc
                                        unplanes, word_hashes, word_spans)
 
 END = np.uint64(1)  # ends each document; also what its first word follows
-BITS = 20
 SMOOTHING = 0.1
 DISCOUNTED = 5  # bigrams seen more often keep their frequency
+RESERVED = 0.01  # part of an occurrence that each word keeps for unseen followers, whatever the discounts free
 BLOCK_BYTES = 8_000_000
 BUCKET_TOKENS = 2_000_000
-FREQUENT_CONTEXTS = 1024  # their followers are dealt to all buckets
+DEALT = 250_000  # occurrences of a word for which its followers take one more partition
+LOW = np.uint64(2**32 - 1)
 
-BLOCKS = "kind string, block long, bucket int, a binary, b binary, c binary, d binary"
-ANSWERS = "kind string, block long, bucket int, answer binary, context long, seen array<double>"
+BLOCKS = "block long, ids binary, sizes binary, tokens binary, word array<long>, n array<int>"
+CODED = "block long, ids binary, sizes binary, tokens binary, words binary, counts binary"
+ASKED = "bucket int, block long, contexts binary, followers binary, low binary, high binary, n binary, counts binary"
+ANSWERS = "block long, bucket int, counts binary, context long, seen array<double>"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
+def _row(schema: str, *values) -> pa.RecordBatch:
+    """One row of a table with the given columns."""
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([v], types[t]) for v, (_, t) in zip(values, fields)], [name for name, _ in fields])
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each followed by END, and where each text's start (one entry more)."""
     data, offsets = text_bytes(texts)
@@ -47,100 +56,21 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(word_hashes(data, starts, ends), first[1:], END), first + np.arange(len(first))
 
 
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Training tokens of a task, counted before they are exchanged."""
-    parts, held = [], 0
-
-    def counted() -> pa.RecordBatch:
-        words, times = distinct(np.concatenate(parts), counts=True)
-        parts.clear()
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "n"])
-
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            parts.append(tokens(part.column("text"))[0])
-            held += len(parts[-1])
-            if held >= 2 * BUCKET_TOKENS:
-                yield counted()
-                held = 0
-    if parts:
-        yield counted()
-
-
-class Vocabulary:
-    """Classes of words: 0 for all rare ones, then the frequent ones, most frequent first."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, types: int):
-        order = np.lexsort((words, -counts))
-        words, counts = words[order], counts[order]
-        by = np.argsort(words)
-        self.words, self.classes = words[by], by + 1
-        self.tokens, self.types = tokens, types
-        self.total = tokens + SMOOTHING * (types + 1)
-        self.rare_total = tokens - counts.sum() + SMOOTHING * (types - len(words) + 1)
-        self.counts = np.concatenate([[0], counts])
-        self.unigram = np.concatenate([[self.rare_total], counts + SMOOTHING]) / self.total
-
-    def classify(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.classes[at], 0)
-
-    def pairs(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Each token's bigram: the class before it, or END's, and its own."""
-        before = np.concatenate([[0], classes[:-1]])
-        before[first[:-1]] = self.classify(np.array([END]))[0]
-        return before << BITS | classes
-
-
-def _bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
-    before = pairs >> BITS
-    keys = np.where(before < FREQUENT_CONTEXTS, pairs, before << BITS)
-    return (scrambled(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-
-
-def _rare_bucket(words: np.ndarray, buckets: int) -> np.ndarray:
-    return ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
-def _asked(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and how often each occurs in training documents."""
-    all_keys = distinct(keys)
-    return all_keys, np.bincount(np.searchsorted(all_keys, keys[trained]), minlength=len(all_keys))
-
-
-def _blocks(vocabulary, buckets: int):
-    """The function that codes documents in blocks and asks for the counts of each block's keys."""
+def _blocks(block_bytes: int):
+    """The function that codes documents by the distinct words of their block, with each word's training occurrences there."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Vocabulary = vocabulary.value
         number = TaskContext.get().partitionId() << 32
         parts: list[tuple] = []
         held = 0
 
-        def block() -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
             ids, held_out, sizes, hashes = (np.concatenate([p[k] for p in parts]) for k in range(4))
-            first = np.concatenate([[0], np.cumsum(sizes)])
-            classes = words.classify(hashes)
-            trained = np.repeat(~held_out, sizes)
-            rows = []
-            rare = classes == 0
-            rare_words, rare_counts = _asked(hashes[rare], trained[rare])
-            rows.append(("corpus", number, -1, ids.tobytes(), np.packbits(held_out).tobytes() + planes(sizes), planes(classes),
-                         planes(np.searchsorted(rare_words, hashes[rare]))))
-            pairs, counts = _asked(words.pairs(classes, first), trained)
-            for kind, keys, times, bucket in (("pairs", pairs, counts, _bucket(pairs, buckets)),
-                                              ("rare", rare_words, rare_counts, _rare_bucket(rare_words, buckets))):
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for k in np.flatnonzero(np.diff(cuts)):
-                    own = order[cuts[k]:cuts[k + 1]]
-                    rows.append((kind, number, int(k), packed(keys[own]), planes(times[own]), None, None))
-            for row in rows:
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(
-                    row, (pa.string(), pa.int64(), pa.int32(), *[pa.binary()] * 4))], ["kind", "block", "bucket", *"abcd"])
             parts.clear()
+            words = distinct(hashes)
+            coded = np.searchsorted(words, hashes)
+            n = np.bincount(coded, np.repeat(~held_out, sizes), len(words)).astype(np.int64)
+            return _row(BLOCKS, number, ids.tobytes(), planes(sizes << 1 | held_out), planes(coded), words.view(np.int64), n)
 
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -148,37 +78,110 @@ def _blocks(vocabulary, buckets: int):
                 parts.append((pc.fill_null(part.column("doc_id"), -2**63).to_numpy(),
                               part.column("held_out").to_numpy(zero_copy_only=False), np.diff(first), hashes))
                 held += part.column("text").nbytes
-                if held >= BLOCK_BYTES:
-                    yield from block()
+                if held >= block_bytes:
+                    yield block()
                     number, held = number + 1, 0
         if parts:
-            yield from block()
+            yield block()
 
     return code
 
 
-def _answer(vocabulary):
-    """The function that adds up a bucket's keys over all blocks, answers each, and sums up what follows each word."""
+def _with_counts(blocks: pa.Table, words: pa.Table) -> pa.Table:
+    """A block with its words' hashes and their counts in all training documents."""
+    row = blocks.to_pylist()[0]
+    order = np.argsort(words.column("at").to_numpy())
+    hashes, counts = (words.column(c).to_numpy()[order].view(np.uint64) for c in ("word", "count"))
+    return pa.Table.from_batches([_row(CODED, row["block"], row["ids"], row["sizes"], row["tokens"], packed(hashes),
+                                       planes(counts & LOW) + planes(counts >> np.uint64(32)))])
+
+
+class Block:
+    """Documents by word numbers, with each word's hash and its count in training."""
+
+    def __init__(self, row: dict):
+        self.ids = np.frombuffer(row["ids"], np.int64)
+        sizes = unplanes(row["sizes"])
+        self.held_out, self.sizes = (sizes & 1).astype(bool), (sizes >> 1).astype(np.int64)
+        self.tokens, self.words = unplanes(row["tokens"]).astype(np.int64), unpacked(row["words"])
+        half = len(row["counts"]) // 2
+        self.counts = unplanes(row["counts"][:half]).astype(np.int64) | unplanes(row["counts"][half:]).astype(np.int64) << 32
+        self.first = np.cumsum(self.sizes) - self.sizes
+
+    def pairs(self) -> np.ndarray:
+        """Each token's bigram: the number of the word before it (END's for the first), and its own."""
+        before = np.concatenate([[0], self.tokens[:-1]])
+        before[self.first] = np.searchsorted(self.words, END)
+        return before << 32 | self.tokens
+
+    def buckets(self, pairs: np.ndarray, buckets: int, dealt: int) -> np.ndarray:
+        """Where each bigram is counted: by its first word, and by part of the followers if that is very frequent."""
+        before, word = pairs >> 32, pairs & (2**32 - 1)
+        part = scrambled(self.words[word]) % (self.counts[before] // dealt + 1).astype(np.uint64)
+        return (scrambled(self.words[before] + part) % np.uint64(buckets)).astype(np.int64)
+
+
+def _ask(buckets: int, dealt: int):
+    """The function that asks for the counts of each block's bigrams, in one message per bucket."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            block = Block(row)
+            every = block.pairs()
+            pairs = distinct(every)
+            n = np.bincount(np.searchsorted(pairs, every[np.repeat(~block.held_out, block.sizes)]), minlength=len(pairs))
+            bucket = block.buckets(pairs, buckets, dealt)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            for k in np.flatnonzero(np.diff(cuts)):
+                own = pairs[order[cuts[k]:cuts[k + 1]]]
+                contexts, followers = distinct(own >> 32, counts=True)
+                words = own & (2**32 - 1)
+                hashes = block.words[words]
+                # 48 bits tell the followers of one word apart.
+                yield _row(ASKED, int(k), row["block"], packed(block.words[contexts]), planes(followers), planes(hashes & LOW),
+                           (hashes >> np.uint64(48)).astype(np.uint16).tobytes(), planes(n[order[cuts[k]:cuts[k + 1]]]),
+                           planes(block.counts[words] & 0xFFFFFFFF) + planes(block.counts[words] >> 32))
+
+    return ask
+
+
+def _answer(mass: float):
+    """The function that adds up a bucket's bigrams, answers each block, and sums up what follows each word."""
 
     def add(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        asked = [unpacked(r["a"]) for r in rows]
-        keys = distinct(np.concatenate(asked))
-        total = np.zeros(len(keys), np.int64)
-        places = [np.searchsorted(keys, k) for k in asked]
-        for place, row in zip(places, rows):
-            total[place] += unplanes(row["b"])
-        out = [{"kind": r["kind"], "block": r["block"], "bucket": r["bucket"], "answer": planes(total[p])} for p, r in zip(places, rows)]
-        if rows[0]["kind"] == "pairs":
-            keys, total = keys[total > 0].astype(np.int64), total[total > 0]
-            unigram = vocabulary.value.unigram[keys & (1 << BITS) - 1]
-            contexts, group = np.unique(keys >> BITS, return_inverse=True)
-            seen = np.stack([*(np.bincount(group, total == r, len(contexts)) for r in range(1, DISCOUNTED + 2)),
-                             np.bincount(group, total * (total > DISCOUNTED), len(contexts)),
-                             np.bincount(group, unigram, len(contexts))], 1) if len(keys) else np.zeros((0, DISCOUNTED + 3))
-            out += [{"context": c, "seen": s} for c, s in zip(contexts.tolist(), seen.tolist())]
-        return pa.Table.from_pylist(out, pa.schema([("kind", pa.string()), ("block", pa.int64()), ("bucket", pa.int32()), ("answer", pa.binary()),
-                                                    ("context", pa.int64()), ("seen", pa.list_(pa.float64()))]))
+        rows = table.select(["contexts", "followers", "low", "high", "n", "counts"]).to_pylist()
+        context = np.concatenate([np.repeat(unpacked(r["contexts"]), unplanes(r["followers"])) for r in rows])
+        word = np.concatenate([unplanes(r["low"]).astype(np.uint64) | np.frombuffer(r["high"], np.uint16).astype(np.uint64) << np.uint64(32) for r in rows])
+        n = np.concatenate([unplanes(r["n"]) for r in rows]).astype(np.int64)
+        halves = [(r["counts"][:len(r["counts"]) // 2], r["counts"][len(r["counts"]) // 2:]) for r in rows]
+        unigram = np.concatenate([unplanes(a).astype(np.int64) | unplanes(b).astype(np.int64) << 32 for a, b in halves])
+        sizes = [len(r["high"]) // 2 for r in rows]
+        order = np.lexsort((word, context))
+        new = np.ones(len(order), bool)
+        new[1:] = (context[order][1:] != context[order][:-1]) | (word[order][1:] != word[order][:-1])
+        first, key = order[new], np.empty(len(order), np.int64)
+        key[order] = np.cumsum(new) - 1
+        total = np.bincount(key, n).astype(np.int64)
+        answers = np.split(total[key], np.cumsum(sizes)[:-1])
+        # Contexts of which a block has an unseen follower, so that it needs their weight.
+        unseen = [np.unique(c) for c in np.split(np.where(total[key] == 0, context, 0), np.cumsum(sizes)[:-1])]
+        unseen = [u[u > 0] for u in unseen]
+        seen = total > 0
+        contexts, group = np.unique(context[first][seen], return_inverse=True)
+        times = total[seen]
+        sums = np.stack([*(np.bincount(group, times == r, len(contexts)) for r in range(1, DISCOUNTED + 2)),
+                         np.bincount(group, times * (times > DISCOUNTED), len(contexts)),
+                         np.bincount(group, (unigram[first][seen] + SMOOTHING) / mass, len(contexts))], 1)
+        blocks, bucket = table.column("block").to_numpy(), table.column("bucket")[0].as_py()
+        ask = len(rows), sum(map(len, unseen)), len(contexts)
+        number = lambda count, values, kind: pa.array(values, kind) if values is not None else pa.nulls(count, kind)
+        parts = [(blocks, np.full(ask[0], bucket), [planes(a) for a in answers], None, None),
+                 (np.repeat(blocks, [len(u) for u in unseen]), None, None, np.concatenate(unseen).view(np.int64), None),
+                 (None, None, None, contexts.view(np.int64), list(sums))]
+        types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.float64())]
+        return pa.concat_tables([pa.table([number(count, v, t) for v, t in zip(part, types)],
+                                          names=["block", "bucket", "counts", "context", "seen"]) for count, part in zip(ask, parts)])
 
     return add
 
@@ -197,54 +200,39 @@ def good_turing(found: np.ndarray) -> np.ndarray:
     return discounts
 
 
-class Backoff:
-    """Per class of the word before: what divides counts of seen bigrams, and the weight of unseen ones."""
+def backoff_weight(seen: list[Column], discounts: np.ndarray) -> Column:
+    """What multiplies the unigram probability of a word's unseen followers, so that all followers sum to one.
 
-    def __init__(self, classes: int, contexts: np.ndarray, seen: np.ndarray):
-        self.discounts = good_turing(seen[:, :DISCOUNTED + 1].sum(0))
-        times = np.arange(1, DISCOUNTED + 1)
-        total = seen[:, :DISCOUNTED] @ times + seen[:, -2]
-        kept = seen[:, :DISCOUNTED] @ (times * self.discounts[1:DISCOUNTED + 1]) + seen[:, -2]
-        unseen = 1 - seen[:, -1]
-        total = np.where(kept > total - 1e-9, total + 1, total)  # nothing discounted: one more count is left for unseen words
-        total = np.where(unseen > 1e-12, total, kept)  # nothing unseen: seen bigrams share all
-        self.total, self.weight = np.ones(classes), np.ones(classes)
-        self.total[contexts] = total
-        self.weight[contexts] = np.where(unseen > 1e-12, (1 - kept / total) / np.maximum(unseen, 1e-12), 0)
-
-    def probability(self, before: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> np.ndarray:
-        """Discounted frequency of seen bigrams, else the word before's weight times the unigram probability."""
-        seen = counts * self.discounts[np.minimum(counts, DISCOUNTED + 1)] / self.total[before]
-        return np.where(counts > 0, seen, self.weight[before] * unigram)
+    ``seen`` are the numbers of followers seen 1, 2, ... DISCOUNTED and once more often, the occurrences
+    of those seen more than DISCOUNTED times, and the unigram probability of all seen ones.
+    """
+    times = range(1, DISCOUNTED + 1)
+    total = sum((s * r for r, s in zip(times, seen)), seen[-2]) + RESERVED
+    kept = sum((s * float(r * discounts[r]) for r, s in zip(times, seen)), seen[-2])
+    return (1 - kept / total) / (1 - seen[-1])
 
 
-def _score(vocabulary, backoff, buckets: int):
+def _score(discounts: np.ndarray, buckets: int, dealt: int, mass: float):
     """The function that puts the answers to a block's questions back to its tokens."""
 
-    def score(corpus: pa.Table, answers: pa.Table) -> pa.Table:
-        words: Vocabulary = vocabulary.value
-        got = {(r["kind"], r["bucket"]): unplanes(r["answer"]) for r in answers.to_pylist()}
-        row = corpus.to_pylist()[0]
-        ids = np.frombuffer(row["a"], np.int64)
-        flags = -(-len(ids) // 8)
-        held_out = np.unpackbits(np.frombuffer(row["b"][:flags], np.uint8), count=len(ids)).astype(bool)
-        sizes, classes = unplanes(row["b"][flags:]).astype(np.int64), unplanes(row["c"]).astype(np.int64)
-        first = np.concatenate([[0], np.cumsum(sizes)])
-        asked = words.pairs(classes, first)
+    def score(coded: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(coded.to_pylist()[0])
+        asked = block.pairs()
         pairs = distinct(asked)
-        bucket = _bucket(pairs, buckets)
-        order = np.argsort(bucket, kind="stable")
+        order = np.argsort(block.buckets(pairs, buckets, dealt), kind="stable")
+        got = answers.filter(answers.column("counts").is_valid()).sort_by("bucket").column("counts").to_pylist()
         counts = np.zeros(len(pairs), np.int64)
-        counts[order] = np.concatenate([got["pairs", int(k)] for k in distinct(bucket)])
-        counts = counts[np.searchsorted(pairs, asked)]
-        rare = np.concatenate([np.zeros(0, np.uint32), *(v for k, v in sorted(got.items()) if k[0] == "rare")])
-        known = words.counts[classes].astype(np.float64)
-        known[classes == 0] = rare[unplanes(row["d"])]
-        log = np.log10(backoff.value.probability(asked >> BITS, counts, words.unigram[classes]))
-        log += np.where(classes == 0, np.log10((known + SMOOTHING) / words.rare_total), 0)
-        base = np.log10((known + SMOOTHING) / words.total)
-        return pa.table([pa.array(ids), pa.array(held_out), pa.array(sizes),
-                         *(pa.array(np.add.reduceat(v, first[:-1])) for v in ((known > 0).astype(np.int64), base, log))],
+        counts[order] = np.concatenate([unplanes(c) for c in got])
+        needed = answers.filter(answers.column("context").is_valid())
+        weights = np.ones(len(block.words))  # a word that training lacks leaves all to the unigrams
+        weights[np.searchsorted(block.words, needed.column("context").to_numpy().view(np.uint64))] = needed.column("weight").to_numpy()
+        before, word = pairs >> 32, pairs & (2**32 - 1)
+        unigram = (block.counts + SMOOTHING) / mass
+        seen = counts * discounts[np.minimum(counts, DISCOUNTED + 1)] / (block.counts[before] + RESERVED)
+        log = np.log10(np.where(counts > 0, seen, weights[before] * unigram[word]))[np.searchsorted(pairs, asked)]
+        sums = [np.add.reduceat(v, block.first) for v in ((block.counts > 0).astype(np.int64)[block.tokens],
+                                                          np.log10(unigram)[block.tokens], log)]
+        return pa.table([pa.array(x) for x in (block.ids, block.held_out, block.sizes, *sums)],
                         names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     return score
@@ -259,26 +247,28 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counted and scored each.  Without training rows every text has the same unknown words.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    spark = docs.sparkSession
-    counts = docs.where("not held_out").select("text").mapInArrow(_vocabulary, "word long, n long")
-    unigrams = saved(counts.groupBy("word").agg(F.sum("n").alias("n")), "unigrams")
-    total, types = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
-    frequent = unigrams.where(F.col("n") > total / 2**BITS).where("n > 1").toArrow()
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(
-        frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy(), total, types))
-
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_TOKENS + 1)
-    blocks = saved(docs.mapInArrow(_blocks(vocabulary, buckets), BLOCKS), "blocks")
-    asked = blocks.where("kind <> 'corpus'").select("kind", "block", "bucket", "a", "b")
-    answers = saved(asked.groupBy("kind", "bucket").applyInArrow(
-        _answer(vocabulary), ANSWERS), "bigrams")
-    seen = answers.where("context is not null").groupBy("context").agg(
-        *[F.sum(F.col("seen")[k]).alias(f"s{k}") for k in range(DISCOUNTED + 3)]).toArrow()
-    backoff = spark.sparkContext.broadcast(Backoff(
-        frequent.num_rows + 1, seen.column(0).to_numpy(),
-        np.stack([seen.column(k + 1).to_numpy() for k in range(DISCOUNTED + 3)], 1)))
-    scores = blocks.where("kind = 'corpus'").groupBy("block").cogroup(
-        answers.where("context is null").groupBy("block")).applyInArrow(_score(vocabulary, backoff, buckets), SCORES)
+    blocks = saved(docs.mapInArrow(_blocks(BLOCK_BYTES), BLOCKS), "blocks")
+    words = blocks.select("block", F.posexplode(F.arrays_zip("word", "n")).alias("at", "w")).select("block", "at", "w.word", "w.n")
+    unigrams = saved(words.groupBy("word").agg(F.sum("n").alias("count")), "unigrams")
+    total, types = unigrams.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).head()
+    mass = total + SMOOTHING * (types + 1)
+    known = words.drop("n").join(unigrams, "word").withColumnRenamed("block", "of_block")
+    coded = saved(blocks.drop("word", "n").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_with_counts, CODED), "coded")
+
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_TOKENS + 1)
+    answers = saved(coded.mapInArrow(_ask(buckets, DEALT), ASKED).groupBy("bucket").applyInArrow(_answer(mass), ANSWERS), "bigrams")
+    sums = [F.sum(F.col("seen")[k]).alias(f"s{k}") for k in range(DISCOUNTED + 3)]
+    contexts = answers.where("seen is not null").groupBy("context").agg(*sums)
+    found = contexts.agg(*[F.coalesce(F.sum(f"s{k}"), F.lit(0.0)) for k in range(DISCOUNTED + 1)]).head()
+    discounts = good_turing(np.array(found))
+    needed = (answers.where("counts is null and seen is null").select("block", "context").distinct()
+              .join(contexts.select("context", backoff_weight([F.col(f"s{k}") for k in range(DISCOUNTED + 3)], discounts).alias("weight")), "context"))
+    none = F.lit(None)
+    answered = (answers.where("counts is not null").select(F.col("block").alias("of_block"), "bucket", "counts", none.cast("long").alias("context"),
+                                                           none.cast("double").alias("weight"))
+                .unionByName(needed.select(F.col("block").alias("of_block"), none.cast("int").alias("bucket"),
+                                           none.cast("binary").alias("counts"), "context", "weight")))
+    scores = coded.groupBy("block").cogroup(answered.groupBy("of_block")).applyInArrow(_score(discounts, buckets, DEALT, mass), SCORES)
     return scores.withColumns({"doc_id": F.nullif("doc_id", F.lit(-2**63)), "train_tokens": F.lit(total).cast("long")})
 
 

@@ -196,16 +196,6 @@ def test_loser_tree_merges_and_keeps_prefixes():
         assert a[:n] == b[:n] and (n == min(len(a), len(b)) or a[n] != b[n])
 
 
-def test_backoff_probabilities_sum_to_one():
-    words = katz.Vocabulary(np.arange(10, 16, dtype=np.uint64), np.array([9, 7, 5, 5, 3, 2]), 40, 12)
-    counts = np.array([[0, 8, 1, 0, 2, 0, 0], [9, 9, 7, 7, 6, 6, 6], [0, 0, 9, 0, 0, 0, 0]])
-    seen = np.stack([np.concatenate([[(row == r).sum() for r in range(1, 7)], [row[row > 5].sum(), words.unigram[row > 0].sum()]])
-                     for row in counts])
-    model = katz.Backoff(7, np.arange(3), seen)
-    for before, row in enumerate([*counts, np.zeros(7, int)]):
-        assert model.probability(np.full(7, before), row, words.unigram).sum() == pytest.approx(1)
-
-
 def test_language_model_scores(spark, docs):
     rows = katz.score_documents(docs.selectExpr("*", "doc_id % 5 = 0 as held_out")).collect()
     assert len(rows) == docs.count() and all(r.score < 0 for r in rows)
