@@ -13,18 +13,21 @@ every text holds is one row per block; each block then gets the counts of its ow
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from marketlens.llm.lexicon import load_tokenizer, tokenizer_file
+from marketlens.llm.lexicon import tokenizer_file
 from marketlens.llm.storage import saved
 from marketlens.llm.textarrays import distinct, planes, scrambled, text_slices, unplanes
 
@@ -37,17 +40,30 @@ NAMES = ["block", "doc_id", "n_a", "n_b", "n_links", "groups_sha256", "pair", "n
 RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
-def byte_level_tokens(tokenizer) -> list[bytes]:
-    """The bytes of each id of a byte-level vocabulary, which writes every byte as one printable character.
+#: How byte-level vocabularies of this kind cut a text before they merge bytes.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Printable Latin-1 characters stand for themselves; the other bytes follow from U+0100 on.
+
+def byte_level_encoding(contents: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The encoding of a byte-level BPE tokenizer's file, without its special tokens, and the bytes of each id.
+
+    The file writes every byte as one printable character: printable Latin-1 characters stand for
+    themselves, the other bytes follow from U+0100 on.  Ids must rise with the order of merges.
     """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(plain)]
     byte_of = {**{chr(b): b for b in plain}, **{chr(0x100 + k): b for k, b in enumerate(others)}}
-    special = tokenizer.get_added_tokens_decoder()
-    return [(special[k].content.encode() if k in special else bytes(byte_of[c] for c in tokenizer.id_to_token(k)))
-            for k in range(tokenizer.get_vocab_size())]
+    file = json.loads(contents)
+    special = {token["content"] for token in file["added_tokens"]}
+    vocabulary = file["model"]["vocab"]
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in file["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's ids don't follow the order of its merges")
+    ranks = {bytes(byte_of[c] for c in text): k for text, k in vocabulary.items() if text not in special}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, k in ranks.items():
+        tokens[k] = token
+    return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}), tokens
 
 
 def piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
@@ -131,9 +147,8 @@ def _align(first: str, second: str):
     """The function that aligns documents and counts the pairs of each block."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = load_tokenizer(first), SentencePieceProcessor(model_proto=second)
-        one.encode_special_tokens = True
-        bytes_a, bytes_b = byte_level_tokens(one), piece_tokens(two)
+        (one, bytes_a), two = byte_level_encoding(first), SentencePieceProcessor(model_proto=second)
+        bytes_b = piece_tokens(two)
         length_a, length_b = (np.array([len(t) for t in x]) for x in (bytes_a, bytes_b))
         spelling = Spelling(len(bytes_a), len(bytes_b))
         number = TaskContext.get().partitionId() << 32
@@ -153,14 +168,14 @@ def _align(first: str, second: str):
             for part in text_slices(batch, "text"):
                 texts = part.column("text").to_pylist()
                 spaced = [" " + t if t else "" for t in texts]
-                ids_a = [e.ids for e in one.encode_batch_fast(spaced, add_special_tokens=False)]
+                ids_a = [one.encode_ordinary(t) for t in spaced]
                 ids_b = two.encode([t or "" for t in texts], num_threads=1)
                 for k, text in enumerate(spaced):
                     whole = text.encode()
                     if b"".join([bytes_a[t] for t in ids_a[k]]) != whole or b"".join([bytes_b[t] for t in ids_b[k]]) != whole:
                         ids_a[k] = ids_b[k] = []
                 sizes_a, sizes_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (ids_a, ids_b))
-                a, b = (np.fromiter((t for ids in x for t in ids), np.int64, int(n.sum())) for x, n in ((ids_a, sizes_a), (ids_b, sizes_b)))
+                a, b = (np.fromiter(chain.from_iterable(x), np.int64, int(n.sum())) for x, n in ((ids_a, sizes_a), (ids_b, sizes_b)))
                 last_a, last_b = shared_ends(np.cumsum(length_a[a]), np.cumsum(length_b[b]))
                 links.append(a[last_a] << 32 | b[last_b])
                 own = np.searchsorted(last_a, np.concatenate([[0], np.cumsum(sizes_a)]))
