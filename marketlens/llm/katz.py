@@ -8,7 +8,8 @@ No table of words or bigrams has to fit one machine.  Documents are coded in blo
 once for each of its distinct words and bigrams.  Counts are added up in tables that are partitioned
 by word, or by the first word of a bigram, and each block gets the counts of its own back.  A very
 frequent bigram thus costs a few bytes per block, and not a row per document; the followers of
-very frequent words are dealt to many partitions.
+very frequent words are dealt to many partitions.  Words are numbered so that frequent ones have
+small numbers, which keeps what is exchanged short.
 """
 
 from __future__ import annotations
@@ -30,23 +31,41 @@ END = np.uint64(1)  # ends each document; also what its first word follows
 SMOOTHING = 0.1
 DISCOUNTED = 5  # bigrams seen more often keep their frequency
 RESERVED = 0.01  # part of an occurrence that each word keeps for unseen followers, whatever the discounts free
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 16_000_000
 BUCKET_TOKENS = 2_000_000
 DEALT = 250_000  # occurrences of a word for which its followers take one more partition
-LOW = np.uint64(2**32 - 1)
 
-BLOCKS = "block long, ids binary, sizes binary, tokens binary, word array<long>, n array<int>"
-CODED = "block long, ids binary, sizes binary, tokens binary, words binary, counts binary"
-ASKED = "bucket int, block long, contexts binary, followers binary, low binary, high binary, n binary, counts binary"
-ANSWERS = "block long, bucket int, counts binary, context long, seen array<double>"
+BLOCKS = "block long, total long, ids binary, sizes binary, tokens binary, words binary, n binary"
+WORDS = "bucket int, block long, words binary, at binary, n binary"
+NUMBERED = "of_block long, at binary, number binary, counts binary, total long, types long"
+PAIRS = "bucket int, of_block long, contexts binary, followers binary, word binary, n binary, words binary, counts binary"
+ANSWERS = "of_block long, bucket int, seen binary, context long, sums array<double>"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
+CODEC = pa.Codec("zstd")
 
 
-def _row(schema: str, *values) -> pa.RecordBatch:
-    """One row of a table with the given columns."""
-    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
+def _table(schema: str, rows: list[tuple]) -> pa.Table:
+    """Rows with the columns of ``schema``."""
     fields = [f.split() for f in schema.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([v], types[t]) for v, (_, t) in zip(values, fields)], [name for name, _ in fields])
+    return pa.table([pa.array(v, TYPES[t]) for v, (_, t) in zip(zip(*rows), fields)] if rows else [pa.array([], TYPES[t]) for _, t in fields],
+                    names=[name for name, _ in fields])
+
+
+def _pressed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, compressed."""
+    values = values.astype(np.uint64)
+    low, high = planes(values & np.uint64(2**32 - 1)), values >> np.uint64(32)
+    plain = low + planes(high) if high.any() else low
+    return len(values).to_bytes(8, "little") + len(plain).to_bytes(8, "little") + CODEC.compress(plain, asbytes=True)
+
+
+def _unpressed(blob: bytes) -> np.ndarray:
+    """The numbers that ``_pressed`` stored."""
+    count, size = int.from_bytes(blob[:8], "little"), int.from_bytes(blob[8:16], "little")
+    plain = CODEC.decompress(blob[16:], size, asbytes=True)
+    low = unplanes(plain[:4 * count]).astype(np.int64)
+    return low | unplanes(plain[4 * count:]).astype(np.int64) << 32 if size > 4 * count else low
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,20 +76,24 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(block_bytes: int):
-    """The function that codes documents by the distinct words of their block, with each word's training occurrences there."""
+    """The function that codes documents by the words of their block, frequent ones first, with their training occurrences there."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         parts: list[tuple] = []
         held = 0
 
-        def block() -> pa.RecordBatch:
+        def block() -> list[pa.RecordBatch]:
             ids, held_out, sizes, hashes = (np.concatenate([p[k] for p in parts]) for k in range(4))
             parts.clear()
-            words = distinct(hashes)
-            coded = np.searchsorted(words, hashes)
+            words, times = distinct(hashes, counts=True)
+            order = np.argsort(-times, kind="stable")
+            place = np.empty(len(words), np.int64)
+            place[order] = np.arange(len(words))
+            coded = place[np.searchsorted(words, hashes)]
             n = np.bincount(coded, np.repeat(~held_out, sizes), len(words)).astype(np.int64)
-            return _row(BLOCKS, number, ids.tobytes(), planes(sizes << 1 | held_out), planes(coded), words.view(np.int64), n)
+            return _table(BLOCKS, [(number, int(n.sum()), ids.tobytes(), _pressed(sizes << 1 | held_out), _pressed(coded),
+                                    words[order].tobytes(), _pressed(n))]).to_batches()
 
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -79,109 +102,131 @@ def _blocks(block_bytes: int):
                               part.column("held_out").to_numpy(zero_copy_only=False), np.diff(first), hashes))
                 held += part.column("text").nbytes
                 if held >= block_bytes:
-                    yield block()
+                    yield from block()
                     number, held = number + 1, 0
         if parts:
-            yield block()
+            yield from block()
 
     return code
 
 
-def _with_counts(blocks: pa.Table, words: pa.Table) -> pa.Table:
-    """A block with its words' hashes and their counts in all training documents."""
-    row = blocks.to_pylist()[0]
-    order = np.argsort(words.column("at").to_numpy())
-    hashes, counts = (words.column(c).to_numpy()[order].view(np.uint64) for c in ("word", "count"))
-    return pa.Table.from_batches([_row(CODED, row["block"], row["ids"], row["sizes"], row["tokens"], packed(hashes),
-                                       planes(counts & LOW) + planes(counts >> np.uint64(32)))])
+def _ask_words(buckets: int):
+    """The function that asks for the number and count of each block's words."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            words, n = np.frombuffer(row["words"], np.uint64), _unpressed(row["n"])
+            bucket = (scrambled(words) % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((words, bucket))
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            for k in np.flatnonzero(np.diff(cuts)):
+                own = order[cuts[k]:cuts[k + 1]]
+                yield from _table(WORDS, [(int(k), row["block"], packed(words[own]), _pressed(own), _pressed(n[own]))]).to_batches()
+
+    return ask
+
+
+def _number_words(buckets: int):
+    """The function that adds up a bucket's words and numbers them, the most frequent first."""
+
+    def number(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        asked = [unpacked(r["words"]) for r in rows]
+        words = distinct(np.concatenate([*asked, np.array([END])]))  # END is the same number everywhere
+        places = [np.searchsorted(words, a) for a in asked]
+        count = np.zeros(len(words), np.int64)
+        for place, row in zip(places, rows):
+            count[place] += _unpressed(row["n"])
+        rank = np.empty(len(words), np.int64)
+        rank[np.lexsort((words, -count, words != END))] = np.arange(len(words))
+        numbers = np.where(words == END, 0, rank * buckets + rows[0]["bucket"])
+        sums = [(int(count.sum()), int((count > 0).sum()))] + [(0, 0)] * (len(rows) - 1)
+        return _table(NUMBERED, [(r["block"], r["at"], _pressed(numbers[p]), _pressed(count[p]), *s) for r, p, s in zip(rows, places, sums)])
+
+    return number
 
 
 class Block:
-    """Documents by word numbers, with each word's hash and its count in training."""
+    """Documents by word numbers of their block, with each word's number and count in the corpus."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, numbered: list[dict]):
         self.ids = np.frombuffer(row["ids"], np.int64)
-        sizes = unplanes(row["sizes"])
-        self.held_out, self.sizes = (sizes & 1).astype(bool), (sizes >> 1).astype(np.int64)
-        self.tokens, self.words = unplanes(row["tokens"]).astype(np.int64), unpacked(row["words"])
-        half = len(row["counts"]) // 2
-        self.counts = unplanes(row["counts"][:half]).astype(np.int64) | unplanes(row["counts"][half:]).astype(np.int64) << 32
+        sizes = _unpressed(row["sizes"])
+        self.held_out, self.sizes = (sizes & 1).astype(bool), sizes >> 1
+        self.tokens = _unpressed(row["tokens"])
         self.first = np.cumsum(self.sizes) - self.sizes
+        at, number, counts = (np.concatenate([_unpressed(r[c]) for r in numbered]) for c in ("at", "number", "counts"))
+        self.number, self.counts = np.empty_like(number), np.empty_like(counts)
+        self.number[at], self.counts[at] = number, counts
 
     def pairs(self) -> np.ndarray:
-        """Each token's bigram: the number of the word before it (END's for the first), and its own."""
+        """Each token's bigram: the word before it (END for the first), and its own."""
         before = np.concatenate([[0], self.tokens[:-1]])
-        before[self.first] = np.searchsorted(self.words, END)
+        before[self.first] = np.flatnonzero(self.number == 0)
         return before << 32 | self.tokens
 
     def buckets(self, pairs: np.ndarray, buckets: int, dealt: int) -> np.ndarray:
         """Where each bigram is counted: by its first word, and by part of the followers if that is very frequent."""
         before, word = pairs >> 32, pairs & (2**32 - 1)
-        part = scrambled(self.words[word]) % (self.counts[before] // dealt + 1).astype(np.uint64)
-        return (scrambled(self.words[before] + part) % np.uint64(buckets)).astype(np.int64)
+        part = scrambled(self.number[word].astype(np.uint64)) % (self.counts[before] // dealt + 1).astype(np.uint64)
+        return (scrambled(scrambled(self.number[before].astype(np.uint64)) + part) % np.uint64(buckets)).astype(np.int64)
 
 
-def _ask(buckets: int, dealt: int):
-    """The function that asks for the counts of each block's bigrams, in one message per bucket."""
+def _ask_pairs(buckets: int, dealt: int):
+    """The function that asks for the counts of a block's bigrams, in one message per bucket."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            block = Block(row)
-            every = block.pairs()
-            pairs = distinct(every)
-            n = np.bincount(np.searchsorted(pairs, every[np.repeat(~block.held_out, block.sizes)]), minlength=len(pairs))
-            bucket = block.buckets(pairs, buckets, dealt)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for k in np.flatnonzero(np.diff(cuts)):
-                own = pairs[order[cuts[k]:cuts[k + 1]]]
-                contexts, followers = distinct(own >> 32, counts=True)
-                words = own & (2**32 - 1)
-                hashes = block.words[words]
-                # 48 bits tell the followers of one word apart.
-                yield _row(ASKED, int(k), row["block"], packed(block.words[contexts]), planes(followers), planes(hashes & LOW),
-                           (hashes >> np.uint64(48)).astype(np.uint16).tobytes(), planes(n[order[cuts[k]:cuts[k + 1]]]),
-                           planes(block.counts[words] & 0xFFFFFFFF) + planes(block.counts[words] >> 32))
+    def ask(blocks: pa.Table, numbered: pa.Table) -> pa.Table:
+        row = blocks.to_pylist()[0]
+        block = Block(row, numbered.to_pylist())
+        every = block.pairs()
+        pairs = distinct(every)
+        n = np.bincount(np.searchsorted(pairs, every[np.repeat(~block.held_out, block.sizes)]), minlength=len(pairs))
+        bucket = block.buckets(pairs, buckets, dealt)
+        before, word = pairs >> 32, pairs & (2**32 - 1)
+        order = np.lexsort((block.number[word], block.number[before], bucket))
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows = []
+        for k in np.flatnonzero(np.diff(cuts)):
+            own = order[cuts[k]:cuts[k + 1]]
+            contexts, followers = distinct(block.number[before[own]], counts=True)
+            words, first = np.unique(block.number[word[own]], return_index=True)
+            counts = block.counts[word[own]][first]
+            rows.append((int(k), row["block"], packed(contexts), _pressed(followers), _pressed(np.searchsorted(words, block.number[word[own]])),
+                         _pressed(n[own]), packed(words), _pressed(counts)))
+        return _table(PAIRS, rows)
 
     return ask
 
 
-def _answer(mass: float):
+def _count_pairs(mass: float):
     """The function that adds up a bucket's bigrams, answers each block, and sums up what follows each word."""
 
     def add(table: pa.Table) -> pa.Table:
-        rows = table.select(["contexts", "followers", "low", "high", "n", "counts"]).to_pylist()
-        context = np.concatenate([np.repeat(unpacked(r["contexts"]), unplanes(r["followers"])) for r in rows])
-        word = np.concatenate([unplanes(r["low"]).astype(np.uint64) | np.frombuffer(r["high"], np.uint16).astype(np.uint64) << np.uint64(32) for r in rows])
-        n = np.concatenate([unplanes(r["n"]) for r in rows]).astype(np.int64)
-        halves = [(r["counts"][:len(r["counts"]) // 2], r["counts"][len(r["counts"]) // 2:]) for r in rows]
-        unigram = np.concatenate([unplanes(a).astype(np.int64) | unplanes(b).astype(np.int64) << 32 for a, b in halves])
-        sizes = [len(r["high"]) // 2 for r in rows]
+        rows = table.to_pylist()
+        context = np.concatenate([np.repeat(unpacked(r["contexts"]).astype(np.int64), _unpressed(r["followers"])) for r in rows])
+        at = [_unpressed(r["word"]) for r in rows]
+        word = np.concatenate([unpacked(r["words"]).astype(np.int64)[a] for r, a in zip(rows, at)])
+        unigram = np.concatenate([_unpressed(r["counts"])[a] for r, a in zip(rows, at)])
+        n = np.concatenate([_unpressed(r["n"]) for r in rows])
         order = np.lexsort((word, context))
         new = np.ones(len(order), bool)
         new[1:] = (context[order][1:] != context[order][:-1]) | (word[order][1:] != word[order][:-1])
         first, key = order[new], np.empty(len(order), np.int64)
         key[order] = np.cumsum(new) - 1
         total = np.bincount(key, n).astype(np.int64)
-        answers = np.split(total[key], np.cumsum(sizes)[:-1])
+        cuts = np.cumsum([len(a) for a in at])[:-1]
+        bucket = rows[0]["bucket"]
+        answers = [(r["of_block"], bucket, _pressed(t), None, None) for r, t in zip(rows, np.split(total[key], cuts))]
         # Contexts of which a block has an unseen follower, so that it needs their weight.
-        unseen = [np.unique(c) for c in np.split(np.where(total[key] == 0, context, 0), np.cumsum(sizes)[:-1])]
-        unseen = [u[u > 0] for u in unseen]
+        for row, unseen, own in zip(rows, np.split(total[key] == 0, cuts), np.split(context, cuts)):
+            answers += [(row["of_block"], None, None, c, None) for c in np.unique(own[unseen]).tolist()]
         seen = total > 0
         contexts, group = np.unique(context[first][seen], return_inverse=True)
         times = total[seen]
         sums = np.stack([*(np.bincount(group, times == r, len(contexts)) for r in range(1, DISCOUNTED + 2)),
                          np.bincount(group, times * (times > DISCOUNTED), len(contexts)),
                          np.bincount(group, (unigram[first][seen] + SMOOTHING) / mass, len(contexts))], 1)
-        blocks, bucket = table.column("block").to_numpy(), table.column("bucket")[0].as_py()
-        ask = len(rows), sum(map(len, unseen)), len(contexts)
-        number = lambda count, values, kind: pa.array(values, kind) if values is not None else pa.nulls(count, kind)
-        parts = [(blocks, np.full(ask[0], bucket), [planes(a) for a in answers], None, None),
-                 (np.repeat(blocks, [len(u) for u in unseen]), None, None, np.concatenate(unseen).view(np.int64), None),
-                 (None, None, None, contexts.view(np.int64), list(sums))]
-        types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.float64())]
-        return pa.concat_tables([pa.table([number(count, v, t) for v, t in zip(part, types)],
-                                          names=["block", "bucket", "counts", "context", "seen"]) for count, part in zip(ask, parts)])
+        return _table(ANSWERS, answers + [(None, None, None, c, s) for c, s in zip(contexts.tolist(), sums.tolist())])
 
     return add
 
@@ -215,21 +260,24 @@ def backoff_weight(seen: list[Column], discounts: np.ndarray) -> Column:
 def _score(discounts: np.ndarray, buckets: int, dealt: int, mass: float):
     """The function that puts the answers to a block's questions back to its tokens."""
 
-    def score(coded: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(coded.to_pylist()[0])
+    def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = answers.to_pylist()
+        block = Block(blocks.to_pylist()[0], [r for r in rows if r["number"] is not None])
         asked = block.pairs()
         pairs = distinct(asked)
-        order = np.argsort(block.buckets(pairs, buckets, dealt), kind="stable")
-        got = answers.filter(answers.column("counts").is_valid()).sort_by("bucket").column("counts").to_pylist()
-        counts = np.zeros(len(pairs), np.int64)
-        counts[order] = np.concatenate([unplanes(c) for c in got])
-        needed = answers.filter(answers.column("context").is_valid())
-        weights = np.ones(len(block.words))  # a word that training lacks leaves all to the unigrams
-        weights[np.searchsorted(block.words, needed.column("context").to_numpy().view(np.uint64))] = needed.column("weight").to_numpy()
         before, word = pairs >> 32, pairs & (2**32 - 1)
+        order = np.lexsort((block.number[word], block.number[before], block.buckets(pairs, buckets, dealt)))
+        seen = np.zeros(len(pairs), np.int64)
+        seen[order] = np.concatenate([_unpressed(r["seen"]) for r in sorted((r for r in rows if r["seen"] is not None), key=lambda r: r["bucket"])])
+        needed = [(r["context"], r["weight"]) for r in rows if r["context"] is not None]
+        weights = np.ones(len(block.number))  # a word that training lacks leaves all to the unigrams
+        if needed:
+            context, weight = map(np.array, zip(*needed))
+            by_number = np.argsort(block.number)
+            weights[by_number[np.searchsorted(block.number, context, sorter=by_number)]] = weight
         unigram = (block.counts + SMOOTHING) / mass
-        seen = counts * discounts[np.minimum(counts, DISCOUNTED + 1)] / (block.counts[before] + RESERVED)
-        log = np.log10(np.where(counts > 0, seen, weights[before] * unigram[word]))[np.searchsorted(pairs, asked)]
+        kept = seen * discounts[np.minimum(seen, DISCOUNTED + 1)] / (block.counts[before] + RESERVED)
+        log = np.log10(np.where(seen > 0, kept, weights[before] * unigram[word]))[np.searchsorted(pairs, asked)]
         sums = [np.add.reduceat(v, block.first) for v in ((block.counts > 0).astype(np.int64)[block.tokens],
                                                           np.log10(unigram)[block.tokens], log)]
         return pa.table([pa.array(x) for x in (block.ids, block.held_out, block.sizes, *sums)],
@@ -248,27 +296,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     blocks = saved(docs.mapInArrow(_blocks(BLOCK_BYTES), BLOCKS), "blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("word", "n")).alias("at", "w")).select("block", "at", "w.word", "w.n")
-    unigrams = saved(words.groupBy("word").agg(F.sum("n").alias("count")), "unigrams")
-    total, types = unigrams.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).head()
+    tokens_ = blocks.agg(F.sum("total")).head()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens_ // BUCKET_TOKENS + 1)
+    numbered = saved(blocks.select("block", "words", "n").mapInArrow(_ask_words(buckets), WORDS)
+                     .groupBy("bucket").applyInArrow(_number_words(buckets), NUMBERED), "words")
+    total, types = numbered.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "types")]).head()
     mass = total + SMOOTHING * (types + 1)
-    known = words.drop("n").join(unigrams, "word").withColumnRenamed("block", "of_block")
-    coded = saved(blocks.drop("word", "n").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_with_counts, CODED), "coded")
+    coded = blocks.select("block", "ids", "sizes", "tokens").groupBy("block")
+    asked = coded.cogroup(numbered.drop("total", "types").groupBy("of_block")).applyInArrow(_ask_pairs(buckets, DEALT), PAIRS)
+    answers = saved(asked.groupBy("bucket").applyInArrow(_count_pairs(mass), ANSWERS), "bigrams")
 
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_TOKENS + 1)
-    answers = saved(coded.mapInArrow(_ask(buckets, DEALT), ASKED).groupBy("bucket").applyInArrow(_answer(mass), ANSWERS), "bigrams")
-    sums = [F.sum(F.col("seen")[k]).alias(f"s{k}") for k in range(DISCOUNTED + 3)]
-    contexts = answers.where("seen is not null").groupBy("context").agg(*sums)
+    sums = [F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(DISCOUNTED + 3)]
+    contexts = answers.where("sums is not null").groupBy("context").agg(*sums)
     found = contexts.agg(*[F.coalesce(F.sum(f"s{k}"), F.lit(0.0)) for k in range(DISCOUNTED + 1)]).head()
     discounts = good_turing(np.array(found))
-    needed = (answers.where("counts is null and seen is null").select("block", "context").distinct()
-              .join(contexts.select("context", backoff_weight([F.col(f"s{k}") for k in range(DISCOUNTED + 3)], discounts).alias("weight")), "context"))
-    none = F.lit(None)
-    answered = (answers.where("counts is not null").select(F.col("block").alias("of_block"), "bucket", "counts", none.cast("long").alias("context"),
-                                                           none.cast("double").alias("weight"))
-                .unionByName(needed.select(F.col("block").alias("of_block"), none.cast("int").alias("bucket"),
-                                           none.cast("binary").alias("counts"), "context", "weight")))
-    scores = coded.groupBy("block").cogroup(answered.groupBy("of_block")).applyInArrow(_score(discounts, buckets, DEALT, mass), SCORES)
+    weight = backoff_weight([F.col(f"s{k}") for k in range(DISCOUNTED + 3)], discounts)
+    needed = (answers.where("seen is null and sums is null").select("of_block", "context").distinct()
+              .join(contexts.select("context", weight.alias("weight")), "context"))
+    answered = (numbered.select("of_block", "at", "number", "counts")
+                .unionByName(answers.where("seen is not null").select("of_block", "bucket", "seen"), allowMissingColumns=True)
+                .unionByName(needed, allowMissingColumns=True))
+    scores = coded.cogroup(answered.groupBy("of_block")).applyInArrow(_score(discounts, buckets, DEALT, mass), SCORES)
     return scores.withColumns({"doc_id": F.nullif("doc_id", F.lit(-2**63)), "train_tokens": F.lit(total).cast("long")})
 
 
