@@ -2,9 +2,14 @@
 
 Four formats are certain: e-mail addresses, IPv4 addresses, payment cards (checked by their
 check digit) and international phone numbers.  Two generators also propose everything that
-looks like a number or an address of that kind.  Gradient-boosted trees learn from the certain
-spans which shapes and contexts personal data has; a proposal is added when its score passes
-the threshold at which held-out proposals were right often enough.
+looks like a number or an address in any notation.  Gradient-boosted trees learn which shapes and
+contexts personal data has.  They don't see what defines the certain formats (a plus sign, ``@``),
+and also learn from the certain numbers written in other ways, so that they know personal data by
+its looks in any notation.
+
+Proposals that no certain format matches are unlabelled, not wrong: some are personal data too.
+The score of a proposal is therefore divided by the mean score of held-out certain ones, which gives
+the probability that it is personal data, and the threshold keeps that high enough among those accepted.
 
 Shape and context are coded in 12 bits, so training data are at most 4096 codes with counts
 and the trained model is a list of accepted codes, however large the corpus is.
@@ -34,7 +39,7 @@ ADDRESS = r"[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}+(?:
 CONTEXT = r"(?i)(?:mail|phone|tel|call|contact|card|fax|mobile|address|reach|ip)"
 #: Splits texts at matches; a noncharacter, exchanged for its neighbour where a text has it.
 MARK, OTHER_MARK = "﷐", "﷑"
-PRECISION = 0.95
+PRECISION = 0.9  # expected share of personal data among accepted proposals
 FOUND = "array<struct<kind:string,start:bigint,end:bigint,match:string,before:string>>"
 
 
@@ -79,47 +84,55 @@ def certain(text: Column) -> Column:
                ).otherwise(none))
 
 
-def code(span: Column) -> Column:
-    """Shape and context in 12 bits: digits (3), separators (3), brackets, letters, edge, context word, sign, groups."""
-    match, before = span["match"], span["before"]
+def notations(span: Column) -> Column:
+    """The match without the signs that mark certain formats, and for phone numbers also without the country code."""
+    plain = F.regexp_replace(F.regexp_replace(span["match"], r"^(?:\+|00)", ""), r" ?(?:@|\(at\)|\[at\]) ?", "")
+    return F.array(F.regexp_replace(plain, r" ?(?:\(dot\)|\[dot\]) ?", "."),
+                   F.when(F.startswith(span["match"], F.lit("+")), F.regexp_replace(plain, r"^[0-9]{1,3}[ .-]?(?=[(0-9])", "")))
+
+
+def code(match: Column, before: Column) -> Column:
+    """Shape and context in 12 bits: digits (3), separators (3), brackets, letters, edge, context word, groups, long words."""
     count = F.length(digits_of(match))
-    bits = [(F.when(count < 8, 0).when(count < 11, 1).when(count < 13, 2).when(count < 16, 3)
-             .when(count == 16, 4).when(count < 20, 5).otherwise(6), 0)]
+    digits = (F.when(count < 7, 0).when(count < 9, 1).when(count < 12, 2).when(count < 14, 3)
+              .when(count < 16, 4).when(count < 20, 5).otherwise(6))
     flags = [F.contains(match, F.lit("-")), F.contains(match, F.lit(" ")), F.contains(match, F.lit(".")),
-             match.rlike(r"[()\[]"), match.rlike("[A-Za-z]"), before.rlike("[A-Za-z0-9]$"), before.rlike(CONTEXT),
-             F.contains(match, F.lit("@")), match.rlike(r"[0-9]{5}")]
-    bits += [(flag.cast("int"), k + 3) for k, flag in enumerate(flags)]
-    return sum((F.shiftleft(value, k) for value, k in bits[1:]), bits[0][0])
+             match.rlike(r"[()]"), match.rlike("[A-Za-z]"), before.rlike("[A-Za-z0-9]$"), before.rlike(CONTEXT),
+             match.rlike(r"[0-9]{5}"), match.rlike(r"\.[A-Za-z]{2,6}$")]
+    return sum((F.shiftleft(flag.cast("int"), k + 3) for k, flag in enumerate(flags)), digits)
 
 
 def proposals(text: Column, known: Column) -> Column:
-    """What the generators propose: kind, start, end, code, and whether a certain span touches it."""
+    """What the generators propose: kind, start, end, codes of its notations, and whether a certain span touches it."""
     none = F.array().cast(FOUND)
     found = F.concat(matches(text, NUMBER, "number"), F.when(
         text.rlike(r"@|\(at\)|\[at\]"), matches(text, ADDRESS, "address")).otherwise(none))
     return F.transform(found, lambda p: F.struct(
-        p["kind"].alias("kind"), p["start"].alias("start"), p["end"].alias("end"), code(p).cast("int").alias("code"),
+        p["kind"].alias("kind"), p["start"].alias("start"), p["end"].alias("end"),
+        F.transform(F.array_compact(notations(p)), lambda m: code(m, p["before"]).cast("int")).alias("codes"),
         F.exists(known, lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"])).alias("known")))
 
 
-def candidates(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_found``: certain spans and proposals."""
-    text = F.replace(F.coalesce("text", F.lit("")), F.lit(MARK), F.lit(OTHER_MARK))
-    return docs.withColumn("_found", let(text, lambda t: let(certain(t), lambda known: F.struct(
-        known.alias("certain"),
-        proposals(t, known).alias("proposed")))))
+def candidates(text: Column) -> Column:
+    """The certain spans of a text, and the proposals."""
+    text = F.replace(F.coalesce(text, F.lit("")), F.lit(MARK), F.lit(OTHER_MARK))
+    return let(text, lambda t: let(certain(t), lambda known: F.struct(
+        known.alias("certain"), proposals(t, known).alias("proposed"))))
 
 
 def accepted_codes(docs: DataFrame, precision: float = PRECISION) -> list[int]:
     """Codes of shape and context whose boosted score passes the calibrated threshold.
 
-    A tenth of the documents (by hash) is held out to choose the threshold: the lowest score at
-    which at least ``precision`` of the held-out proposals from there up are certain spans.
+    A tenth of the documents (by hash) is held out to learn which score certain spans get.  The
+    threshold is the lowest score at which proposals from there up are expected to be personal data
+    in at least ``precision`` of all cases.
     """
-    rows = candidates(docs.select("text")).select((F.xxhash64("text") % 10 == 0).alias("held_out"),
-                                                  F.explode("_found.proposed").alias("p"))
-    counts = saved(rows.groupBy("held_out", F.col("p.code").alias("code"), F.col("p.known").cast("double").alias("label"))
-                   .agg(F.count("*").cast("double").alias("weight")), "pii-counts")
+    rows = (docs.select((F.xxhash64("text") % 10 == 0).alias("held_out"), F.explode(candidates(F.col("text"))["proposed"]).alias("p"))
+            .select("held_out", F.col("p.known").alias("known"), "p.codes"))
+    # Other notations are examples only where the span is certain.
+    codes = F.when(F.col("known"), F.col("codes")).otherwise(F.slice("codes", 1, 1))
+    counts = saved(rows.select("held_out", F.explode(codes).alias("code"), F.col("known").cast("double").alias("label"))
+                   .groupBy("held_out", "code", "label").agg(F.count("*").cast("double").alias("weight")), "pii-counts")
     features = [f"f{k}" for k in range(10)]
 
     def with_features(df: DataFrame) -> DataFrame:
@@ -128,21 +141,25 @@ def accepted_codes(docs: DataFrame, precision: float = PRECISION) -> list[int]:
         return VectorAssembler(inputCols=features, outputCol="features").transform(df)
 
     train = counts.where("not held_out").coalesce(1)
-    if train.select("label").distinct().count() < 2:
+    labels = {r.label for r in train.select("label").distinct().collect()}
+    if labels != {0.0, 1.0}:
+        # Nothing to learn from, or nothing but certain spans to tell apart.
         return []
-    model = GBTClassifier(maxIter=10, maxDepth=4, weightCol="weight", seed=1).fit(with_features(train))
+    model = GBTClassifier(maxIter=10, maxDepth=5, weightCol="weight", seed=1).fit(with_features(train))
     scored = model.transform(with_features(counts.groupBy("code").agg(
-        F.sum(F.expr("if(held_out, weight, 0)")).alias("total"),
-        F.sum(F.expr("if(held_out, weight * label, 0)")).alias("right"))))
-    table = scored.select("code", "total", "right", vector_to_array("probability")[1].alias("score")).collect()
+        F.sum(F.expr("weight * (1 - label)")).alias("unlabelled"), F.sum(F.expr("weight * label")).alias("certain"),
+        F.sum(F.expr("if(held_out, weight * label, 0)")).alias("held_out"))))
+    table = scored.select("code", "unlabelled", "certain", "held_out", vector_to_array("probability")[1].alias("score")).collect()
+    weigh = "held_out" if any(r.held_out for r in table) else "certain"
+    usual = sum(r.score * r[weigh] for r in table) / sum(r[weigh] for r in table)
     table.sort(key=lambda r: -r.score)
-    total = right = 0.0
+    total = personal = 0.0
     best = None
     for k, row in enumerate(table):
-        total, right = total + row.total, right + row.right
-        if total and right >= precision * total and (k + 1 == len(table) or table[k + 1].score < row.score):
+        total, personal = total + row.unlabelled, personal + row.unlabelled * min(1.0, row.score / usual)
+        if personal >= precision * total and (k + 1 == len(table) or table[k + 1].score < row.score):
             best = row.score
-    return sorted(r.code for r in table if best is not None and r.score >= best)
+    return sorted(r.code for r in table if best is not None and r.score >= best and r.certain)
 
 
 def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
@@ -152,11 +169,11 @@ def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFra
     ``spans`` is replaced; other columns stay as they are.  Without any certain span in the
     corpus there is nothing to learn from, and no proposal is accepted.
     """
-    codes = accepted_codes(docs, precision)
+    codes = accepted_codes(docs.select("text"), precision)
     listed = F.split(F.lit(",".join(map(str, codes)) or "-1"), ",").cast("array<int>")
-    new = F.filter("_found.proposed", lambda p: ~p["known"] & F.array_contains(listed, p["code"]))
-    return candidates(docs).withColumn("spans", F.concat(
-        F.transform("_found.certain", _span), F.transform(new, _span))).drop("_found")
+    new = lambda found: F.filter(found["proposed"], lambda p: ~p["known"] & F.array_contains(listed, p["codes"][0]))
+    return docs.withColumn("spans", let(candidates(F.col("text")), lambda found: F.concat(
+        F.transform(found["certain"], _span), F.transform(new(found), _span))))
 
 
 def _span(s: Column) -> Column:
