@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marketlens.llm.lexicon import tokenizer_file
+from marketlens.llm.merges import byte_characters
 from marketlens.llm.storage import saved
 from marketlens.llm.textarrays import distinct, planes, scrambled, text_slices, unplanes
 
@@ -47,13 +48,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 def byte_level_encoding(contents: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     """The encoding of a byte-level BPE tokenizer's file, without its special tokens, and the bytes of each id.
 
-    The file writes every byte as one printable character: printable Latin-1 characters stand for
-    themselves, the other bytes follow from U+0100 on.  Ids must rise with the order of merges.
+    Ids must rise with the order of merges.
     """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(plain)]
-    byte_of = {**{chr(b): b for b in plain}, **{chr(0x100 + k): b for k, b in enumerate(others)}}
-    file = json.loads(contents)
+    byte_of, file = byte_characters(), json.loads(contents)
     special = {token["content"] for token in file["added_tokens"]}
     vocabulary = file["model"]["vocab"]
     merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in file["model"]["merges"]]

@@ -4,12 +4,14 @@ Two deterministic machines are composed.  The first reads character classes and
 pre-tokens start (letters, digits, other signs, white space, English contractions).  Texts are
 cut into chunks; for each chunk all entry states are followed at once, which gives the chunk's
 map from entry to exit state, and a parallel prefix scan composes these maps, so that every
-chunk knows the state it starts in.  The second machine has one arc per distinct pre-token,
-annotated with the number of tokens it emits; arcs are compiled when a pre-token is first seen.
+chunk knows the state it starts in.  The second machine is the vocabulary's merge table (see
+``merges``); it has one arc per distinct pre-token, annotated with the number of tokens it emits,
+which is compiled when the pre-token is first seen.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -19,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.lexicon import Lexicon, load_tokenizer, tokenizer_file
+from marketlens.llm.lexicon import tokenizer_file
+from marketlens.llm.merges import MergeTable, WordCounts
 from marketlens.llm.textarrays import powers, scrambled, text_slices
 
 CHUNK = 64
@@ -114,10 +117,9 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     kinds = docs.sparkSession.sparkContext.broadcast(character_classes())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_tokenizer(tokenizer)
-        special = "|".join(re.escape(t.content) for t in model.get_added_tokens_decoder().values())
+        special = "|".join(re.escape(t["content"]) for t in json.loads(tokenizer)["added_tokens"])
         special = re.compile(special or "(?!)")
-        lexicon, (to, marks) = Lexicon(model), transducer()
+        words, (to, marks) = WordCounts(MergeTable(tokenizer)), transducer()
         codes = np.random.default_rng(7).integers(1, 2**63, 0x110000, dtype=np.uint64)
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -141,7 +143,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
                 sums = np.zeros(len(points) + 1, np.uint64)
                 np.cumsum(codes[points] * powers(len(points)), out=sums[1:])
                 hashes = scrambled((sums[ends] - sums[starts]) * powers(len(sums), "down")[starts])
-                _, size = lexicon.find(hashes, lambda at: [joined[starts[i]:ends[i]] for i in at])
+                size = words.find(hashes, lambda at: [joined[starts[i]:ends[i]] for i in at])
                 owner = np.array(owners)[np.searchsorted(stops, starts)]
                 tokens = np.bincount(owner, size, len(texts)).astype(np.int64) + extra
                 yield pa.RecordBatch.from_arrays(
