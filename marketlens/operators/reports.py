@@ -6,9 +6,8 @@ revenue is inflated by those repeats; that is the report as the business
 defined it.  For true figures pass order lines instead (see
 :func:`seller_revenue_by_line`).
 
-Where a report needs no review or payment columns, lines with a column
-``n_rows`` (how many rows of the wide table each stands for) give the same
-figures without multiplying rows first.
+Lines with a column ``n_rows`` (how many rows of the wide table each stands
+for) give the same figures without multiplying rows first.
 
 Every report is one grouped aggregate, combined map-side before its shuffle,
 so a seller or product holding a large share of the rows costs one partial
@@ -45,6 +44,26 @@ def price_total(fact: DataFrame) -> Column:
     return F.sum(F.col("price") * F.col("n_rows").cast(T.DecimalType(18, 0))).cast(MONEY_SUM)
 
 
+def mean_score(fact: DataFrame) -> Column:
+    """Mean review score over the rows that ``fact`` stands for."""
+    if "n_rows" not in fact.columns:
+        return F.avg("review_score")
+    return F.try_divide(F.sum("score_total"), F.sum("score_rows"))
+
+
+def price_deviation(fact: DataFrame) -> Column:
+    """Sample deviation of ``price`` over the rows that ``fact`` stands for.
+
+    Weighted rows are summed as exact decimals, so no digits are lost before the difference.
+    """
+    if "n_rows" not in fact.columns:
+        return F.stddev_samp(F.col("price").cast("double"))
+    weight, n = F.col("n_rows").cast(T.DecimalType(18, 0)), row_count(fact, "price").cast("double")
+    squares = F.sum(F.col("price") * F.col("price") * weight).cast("double")
+    total = price_total(fact).cast("double")
+    return F.when(n > 1, F.sqrt(F.greatest(F.lit(0.0), squares - total * total / n) / (n - 1)))
+
+
 def seller_revenue(fact: DataFrame) -> DataFrame:
     """Summed price per seller, largest first."""
     return (fact.groupBy("seller_id").agg(price_total(fact).alias("total_revenue"))
@@ -60,7 +79,7 @@ def seller_revenue_by_line(lines: DataFrame) -> DataFrame:
 
 def seller_review_scores(fact: DataFrame) -> DataFrame:
     """Mean review score per seller over the rows (repeats weight it), best first."""
-    return (fact.groupBy("seller_id").agg(F.avg("review_score").alias("score"))
+    return (fact.groupBy("seller_id").agg(mean_score(fact).alias("score"))
             .orderBy(F.desc_nulls_last("score"), "seller_id"))
 
 
@@ -70,9 +89,9 @@ def seller_performance(fact: DataFrame) -> DataFrame:
     Ordered by revenue, then score, both descending.
     """
     return (fact.groupBy("seller_id").agg(
-        F.round(F.sum("price"), 4).cast(MONEY_SUM).alias("total_revenue"),
-        F.round(F.avg("review_score"), 1).alias("avg_review_score"),
-        F.count("order_id").alias("orders_count"))
+        F.round(price_total(fact), 4).cast(MONEY_SUM).alias("total_revenue"),
+        F.round(mean_score(fact), 1).alias("avg_review_score"),
+        row_count(fact, "order_id").alias("orders_count"))
         .orderBy(F.desc("total_revenue"), F.desc_nulls_last("avg_review_score"), "seller_id"))
 
 
@@ -198,10 +217,10 @@ def _monthly(fact: DataFrame, by_year: bool) -> DataFrame:
     ts = F.col("order_purchase_timestamp")
     keys = ([F.year(ts).alias("year")] if by_year else []) + [F.month(ts).alias("month")]
     return fact.groupBy(*keys).agg(
-        F.count("order_id").alias("total_orders"),
-        F.round(F.sum("price"), 4).alias("total_revenue"),
-        rounded_mean(F.sum("price"), F.count("price"), 2).alias("average_revenue_per_order"),
-        F.round(F.stddev_samp(F.col("price").cast("double")), 4).alias("variability_price_order"),
+        row_count(fact, "order_id").alias("total_orders"),
+        F.round(price_total(fact), 4).alias("total_revenue"),
+        rounded_mean(price_total(fact), row_count(fact, "price"), 2).alias("average_revenue_per_order"),
+        F.round(price_deviation(fact), 4).alias("variability_price_order"),
         F.round(F.min("price"), 2).alias("min_price_order"),
         F.round(F.max("price"), 2).alias("max_price_order"))
 

@@ -96,19 +96,23 @@ def reporting_lines(tables: ShopTables) -> DataFrame:
     """Order lines with ``n_rows``, the number of rows that each has in :func:`analysis_fact`.
 
     That is its reviews x payments x states of the customer's zip x states of the seller's zip,
-    each at least one.  Reports that need no review or payment columns read this table instead.
+    each at least one.  ``score_total`` and ``score_rows`` are the sum and number of review scores
+    in those rows.  Reports read this table instead of the multiplied rows.
     """
-    def per_order(name: str) -> DataFrame:
-        return tables.typed(name).groupBy("order_id").agg(F.count(F.lit(1)).alias(f"_{name}"))
+    reviews = tables.typed("reviews").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_reviews"), F.sum("review_score").alias("_scores"), F.count("review_score").alias("_scored"))
+    payments = tables.typed("payments").groupBy("order_id").agg(F.count(F.lit(1)).alias("_payments"))
 
     zips = zip_state_centroids(tables.typed("geolocation")).groupBy(ZIP).agg(
         F.first("geo_lat_mean").alias("geo_lat_mean"), F.first("geo_lng_mean").alias("geo_lng_mean"),
         F.count(F.lit(1)).alias("_states"))
-    lines = attach_reviews_payments(lines_of(tables), per_order("reviews"), per_order("payments"))
+    lines = attach_reviews_payments(lines_of(tables), reviews, payments)
     lines = attach_locations(lines, zips, keep=("geo_lat_mean", "geo_lng_mean", "_states"))
-    repeats = ("_reviews", "_payments", "customer__states", "seller__states")
-    n_rows = reduce(Column.__mul__, [F.coalesce(c, F.lit(1).cast("long")) for c in repeats])
-    return lines.withColumn("n_rows", n_rows).drop(*repeats)
+    repeats = ("_payments", "customer__states", "seller__states")
+    per_review = reduce(Column.__mul__, [F.coalesce(c, F.lit(1).cast("long")) for c in repeats])
+    return lines.withColumns({"n_rows": per_review * F.coalesce("_reviews", F.lit(1).cast("long")),
+                              "score_total": per_review * F.col("_scores"), "score_rows": per_review * F.col("_scored")
+                              }).drop(*repeats, "_reviews", "_scores", "_scored")
 
 
 def enriched_fact(tables: ShopTables) -> DataFrame:
@@ -153,10 +157,9 @@ def outlier_orders(totals: DataFrame, low: float = 0.01, high: float = 0.99) ->
     """Orders whose total is at or below the ``low`` or at or above the ``high`` percentile.
 
     Percentiles are actual totals at position ceil(p * n) over the orders
-    that have a total; a NULL total is never an outlier.
+    that have a total; a NULL total is never an outlier.  ``totals`` is read
+    several times: save it first.
     """
-    # Computed once, then read for the percentiles and for the filter.
-    totals = checkpointed(totals)
     cuts = discrete_percentiles(totals, "total_order_value", [low, high])
     bounds = cuts.agg(F.max(F.when(F.col("probability") == low, F.col("value"))).alias("_lo"),
                       F.max(F.when(F.col("probability") == high, F.col("value"))).alias("_hi"))
@@ -169,5 +172,5 @@ def outlier_orders(totals: DataFrame, low: float = 0.01, high: float = 0.99) ->
 def clean_order_detail(tables: ShopTables) -> DataFrame:
     """The clean order detail with every row of outlier orders removed."""
     detail = keyed_order_detail(tables, clean=True)
-    outliers = outlier_orders(detail_order_totals(detail)).select("order_id")
+    outliers = outlier_orders(checkpointed(detail_order_totals(detail))).select("order_id")
     return detail.join(outliers, "order_id", "left_anti").select(*detail.columns)

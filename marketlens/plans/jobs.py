@@ -289,7 +289,8 @@ def rows_with_null(spark: SparkSession, folder: str) -> DataFrame:
 # -- totals, quantiles and distributions ----------------------------------------
 
 def _keyed_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.detail_order_totals(facts.keyed_order_detail(_tables(spark, folder), clean=False))
+    """Payment totals per order, saved, as every use reads them several times."""
+    return checkpointed(facts.detail_order_totals(facts.keyed_order_detail(_tables(spark, folder), clean=False)))
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +315,7 @@ def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_total_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of per-order totals."""
-    totals = checkpointed(_keyed_totals(spark, folder))
+    totals = _keyed_totals(spark, folder)
     return quantiles.summary_with_quartiles(totals, "total_order_value")
 
 
@@ -334,8 +335,8 @@ def interpolated_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Linear 30th, 90th and 95th percentiles of customer spend and seller-zip revenue."""
     fact = _reporting_lines(spark, folder)
     probs = [0.3, 0.9, 0.95]
-    spend = quantiles.linear_percentiles(reports.customer_totals(fact), "total_spent", probs)
-    zips = quantiles.linear_percentiles(reports.seller_zip_revenue(fact), "total_spent", probs)
+    spend = quantiles.linear_percentiles(checkpointed(reports.customer_totals(fact).select("total_spent")), "total_spent", probs)
+    zips = quantiles.linear_percentiles(checkpointed(reports.seller_zip_revenue(fact).select("total_spent")), "total_spent", probs)
     return (spend.select(F.lit("customer_total_spent").alias("measure"), "probability", "value")
             .unionByName(zips.select(F.lit("seller_zip_revenue").alias("measure"), "probability", "value")))
 
@@ -343,8 +344,7 @@ def interpolated_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-width histograms of payments, delivery days and order totals around trimming."""
     t = _tables(spark, folder)
-    # Read by the outlier cut and by the kept orders: computed once.
-    totals = checkpointed(_keyed_totals(spark, folder))
+    totals = _keyed_totals(spark, folder)
     outliers = facts.outlier_orders(totals)
     kept = totals.join(outliers.select("order_id"), "order_id", "left_anti")
     def series(df: DataFrame, column: str, name: str, bins: int) -> DataFrame:
@@ -493,12 +493,12 @@ def seller_revenue_by_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_review_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Mean review score per seller."""
-    return reports.seller_review_scores(analysis_fact(spark, folder))
+    return reports.seller_review_scores(_reporting_lines(spark, folder))
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, mean review score and rows per seller."""
-    return reports.seller_performance(analysis_fact(spark, folder))
+    return reports.seller_performance(_reporting_lines(spark, folder))
 
 
 def customer_order_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -550,17 +550,17 @@ def spend_level_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales figures with years merged."""
-    return reports.monthly_sales(analysis_fact(spark, folder))
+    return reports.monthly_sales(_reporting_lines(spark, folder))
 
 
 def monthly_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales figures per year and month."""
-    return reports.monthly_sales(analysis_fact(spark, folder), by_year=True)
+    return reports.monthly_sales(_reporting_lines(spark, folder), by_year=True)
 
 
 def monthly_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running monthly revenue and row counts."""
-    return reports.monthly_running_totals(analysis_fact(spark, folder))
+    return reports.monthly_running_totals(_reporting_lines(spark, folder))
 
 
 def seller_zip_revenue(spark: SparkSession, folder: str) -> DataFrame:
