@@ -4,16 +4,19 @@ Terms that too many documents use say nothing about a document, so only terms wi
 inverse document frequency count; copies of a text are one document there.  A text with few
 such terms is filled up with common ones, so that short and much copied texts have a fingerprint
 too.  Document frequencies are kept by term hash in a table of fixed size: rare terms share an entry, which stays far below the band's limit whatever the
-vocabulary.  A document's distinct terms are sorted and split by randomised lexicons into 32
-subsets, each hashed on its own, so a change of some terms leaves other hashes as they were.
+vocabulary.  32 randomised lexicons overlap: each holds a random part of all terms, and each term is in
+three of them.  A document's distinct terms are sorted, and those in each lexicon are hashed together as a
+set, so a change of some terms leaves other hashes as they were.
 
-Long documents use thinner lexicons (each level keeps half of the terms), so that a subset has
-about one term for any length.  A fingerprint holds its level and the hashes of this level and
+Long documents use thinner lexicons (each level keeps half of the terms), so that a document has
+two to three terms in a lexicon for any length.  A fingerprint holds its level and the hashes of this level and
 the next, by which texts of slightly different lengths can still be compared.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +26,10 @@ from marketlens.llm.storage import saved
 ENTRIES = 1 << 18
 SUBSETS = 32
 DIGITS = 4
-#: Terms in a larger share of documents than this are outside the band.
-MOST_DOCUMENTS = 0.02
+#: How many lexicons hold each term.
+LEXICONS = 3
+#: Terms in a larger share of documents than this are outside the band, and so are those in fewer documents than the other.
+MOST_DOCUMENTS, LEAST_DOCUMENTS = 0.02, 1
 #: Texts with fewer terms within the band than this also count common terms, those with the lowest hashes.
 LEAST_TERMS = 8
 
@@ -39,14 +44,18 @@ def _entry(term: Column) -> Column:
     return term.bitwiseAND(ENTRIES - 1)
 
 
-def idf_band(docs: DataFrame, most: float = MOST_DOCUMENTS) -> DataFrame:
-    """One row with one array of bits: which entries of the frequency table lie within the band."""
+def idf_band(docs: DataFrame, most: float = MOST_DOCUMENTS, least: int = LEAST_DOCUMENTS) -> DataFrame:
+    """One row with one array of bits: which entries of the frequency table lie within the band.
+
+    The band leaves out terms of over ``most`` of the documents, and those of fewer than ``least``
+    documents, such as misspellings; entries that several rare terms share count all their documents.
+    """
     counts = docs.select("text").distinct().select(F.explode(distinct_terms(F.col("text"))).alias("term")).groupBy(
         _entry(F.col("term")).alias("entry")).agg(F.count("*").alias("documents"))
     total = docs.select(F.count_distinct(F.xxhash64("text")).alias("total"))
     # A small corpus keeps terms of up to three documents.
-    frequent = counts.join(total, F.col("documents") > F.greatest(F.col("total") * most, F.lit(3)))
-    slots = frequent.groupBy(F.shiftright("entry", 6).alias("slot")).agg(
+    outside = counts.join(total, (F.col("documents") > F.greatest(F.col("total") * most, F.lit(3))) | (F.col("documents") < least))
+    slots = outside.groupBy(F.shiftright("entry", 6).alias("slot")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(entry & 63 as int))")).alias("bits"))
     all_slots = docs.sparkSession.range(ENTRIES // 64).withColumnRenamed("id", "slot")
     bits = all_slots.join(slots, "slot", "left").agg(F.array_sort(F.collect_list(
@@ -68,11 +77,18 @@ def fingerprint(text: Column, band: Column) -> Column:
         return F.filter(terms, lambda t: F.shiftright(t, 20).bitwiseAND(mask) == 0)
 
     def hashes(terms: Column) -> Column:
-        def one(subset: Column) -> Column:
-            own = F.filter(terms, lambda t: F.shiftright(t, 50).bitwiseAND(SUBSETS - 1) == subset)
-            return let(own, lambda o: F.when(F.size(o) == 0, "." * DIGITS).otherwise(
+        # Bit k of a term's mask says whether lexicon k holds it; five bits of its hash choose each.
+        def mask(term: Column) -> Column:
+            return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(
+                term, 48 + 5 * k).bitwiseAND(SUBSETS - 1).cast("int")) for k in range(LEXICONS)])
+
+        def one(held: Column, subset: Column) -> Column:
+            own = F.filter(held, lambda h: F.call_function("shiftright", h["lexicons"], subset.cast("int")).bitwiseAND(1) == 1)
+            return let(own["term"], lambda o: F.when(F.size(o) == 0, "." * DIGITS).otherwise(
                 F.lower(F.lpad(F.hex(F.xxhash64(o).bitwiseAND(16 ** DIGITS - 1)), DIGITS, "0"))))
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one), "")
+
+        return let(F.transform(terms, lambda t: F.struct(t.alias("term"), mask(t).alias("lexicons"))), lambda held: F.array_join(
+            F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda subset: one(held, subset)), ""))
 
     def whole(terms: Column) -> Column:
         level = F.greatest(F.floor(F.log2(F.greatest(F.size(terms), F.lit(1)) * 2 / SUBSETS)), F.lit(0)).cast("int")
