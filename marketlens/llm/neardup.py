@@ -129,10 +129,15 @@ def connected(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for all nodes of ``edges`` (a, b).
 
     Each round links the neighbours of every node to the smallest of them, until all edges
-    lead to the smallest node of a component; rounds grow with the logarithm of its size.
+    lead to the smallest node of a component; rounds grow with the logarithm of its size.  The
+    edges' number and checksum tell whether a round changed them.
     """
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).head())
+
     edges = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                   "edges")
+    before = state(edges)
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -142,9 +147,10 @@ def connected(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         new = saved(small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(small.select("a", "least"))
                     .where("a <> b").distinct(), "edges")
-        if new.exceptAll(edges).isEmpty() and edges.exceptAll(new).isEmpty():
+        after = state(new)
+        if after == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        edges = new
+        edges, before = new, after
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
