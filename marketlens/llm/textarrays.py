@@ -26,7 +26,10 @@ LOWER[65:91] += 32
 
 
 def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows whose texts hold about ``size`` bytes; each row in exactly one run."""
+    """``batch`` in runs of rows whose texts hold about ``size`` bytes; each row in exactly one run.
+
+    Memory that Arrow no longer uses goes back to the system after each batch, as a task's process lives on.
+    """
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths, dtype=np.int64)
     start = 0
@@ -35,6 +38,7 @@ def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) ->
         stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
