@@ -1,4 +1,4 @@
-"""Delivery times predicted at purchase, by linear regression on earlier deliveries.
+"""Forecasts: delivery times at purchase, by linear regression on earlier deliveries, and weekly demand.
 
 The regression needs only sums of products of its features.  They are taken over whole numbers
 and added up as exact decimals in one grouped aggregate, so the model doesn't depend on how the
@@ -104,3 +104,50 @@ def forecast_delivery_days(orders: DataFrame, lines: DataFrame, cutoff: str) ->
             .select("order_id", "actual_days",
                     F.greatest(linear_prediction(model, ORDER_FEATURES), F.lit(0.0) if model else F.lit(None).cast("double"))
                     .alias("predicted_days")))
+
+
+#: Weeks ahead, weeks that a trend is fitted to, and how much better than the recent mean a trend must have been.
+AHEAD, FITTED, BETTER = 8, 52, 0.8
+
+
+def forecast_demand(sales: DataFrame, cutoff: str) -> DataFrame:
+    """Units of each category in each of the eight weeks from ``cutoff`` (a Monday) on, learned from earlier weeks.
+
+    ``sales`` has a row per unit with ``product_category_name`` (NULL is a category) and ``sold_at``.
+    Two forecasts compete per category: its mean over the last eight weeks, and the line through its
+    last year.  Both are tried on the last eight known weeks first, and the line is taken where it was clearly
+    better.  Weeks without sales since a category's first one count as 0.  Each category is reduced to
+    its weekly counts before anything else, so no task sees a category's single sales.
+    """
+    week = F.floor(F.datediff(F.to_date("sold_at"), F.to_date(F.lit(cutoff))) / 7).cast("int")
+    weekly = (sales.groupBy("product_category_name", week.alias("week")).agg(F.count(F.lit(1)).alias("units"))
+              .groupBy("product_category_name").agg(F.min("week").alias("first"), F.map_from_entries(
+                  F.collect_list(F.struct("week", "units"))).alias("units")))
+    known = F.greatest(F.col("first"), F.lit(-FITTED - AHEAD))
+    series = (weekly.where(F.col("first") < 0)
+              .select("product_category_name", "units", F.explode(F.sequence(known, F.lit(AHEAD - 1))).alias("week"))
+              .select("product_category_name", "week", F.coalesce(F.try_element_at("units", F.col("week")), F.lit(0)).alias("units")))
+
+    def within(first: int, last: int) -> Column:
+        return F.when(F.col("week").between(first, last), F.col("units"))
+
+    def line(last: int) -> list[Column]:
+        units = within(last - FITTED + 1, last)
+        return [F.regr_slope(units, F.col("week")), F.regr_intercept(units, F.col("week"))]
+
+    names = ("slope", "constant", "old_slope", "old_constant", "mean", "old_mean")
+    found = series.groupBy("product_category_name").agg(
+        *[c.alias(n) for n, c in zip(names, [*line(-1), *line(-1 - AHEAD), F.avg(within(-AHEAD, -1)), F.avg(within(-2 * AHEAD, -1 - AHEAD))])],
+        F.collect_list(F.when(F.col("week") >= -AHEAD, F.struct("week", "units"))).alias("recent"))
+
+    def error(predicted) -> Column:
+        tried = F.filter("recent", lambda r: r["week"] < 0)
+        return F.aggregate(tried, F.lit(0.0), lambda total, r: total + F.abs(r["units"] - predicted(r["week"])))
+
+    trend = error(lambda w: F.col("old_constant") + F.col("old_slope") * w) < BETTER * error(lambda w: F.col("old_mean"))
+    return (found.withColumn("_trend", trend)
+            .select("*", F.explode(F.filter("recent", lambda r: r["week"] >= 0)).alias("r"))
+            .select("product_category_name", F.date_add(F.to_date(F.lit(cutoff)), F.col("r.week") * 7).alias("week_start"),
+                    F.col("r.units").alias("actual_units"),
+                    F.when(F.col("_trend"), F.greatest(F.lit(0.0), F.col("constant") + F.col("slope") * F.col("r.week")))
+                    .otherwise(F.col("mean")).alias("predicted_units")))

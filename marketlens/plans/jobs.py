@@ -20,7 +20,7 @@ from marketlens.functions.dates import weekend_label
 from marketlens.functions.geo import haversine
 from marketlens.functions.numbers import parse_number
 from marketlens.operators import (baskets, cleaning, distributions, forecast, geo, joins, profiling, quantiles, ranking,
-                                  reconciliation, reports, reviews)
+                                  reconciliation, reports, reviews, sales)
 from marketlens.plans import facts
 from marketlens.plans.validation import typing_report, validation_failures
 from marketlens.schemas import EXPORT_NAMES, PRODUCT_MEASURES, SCHEMAS
@@ -34,6 +34,7 @@ RAW_ORDER = ("orders", "customers", "items", "sellers", "products", "geolocation
 DELIVERY_PROBABILITIES = (0.25, 0.5, 0.75)
 SAMPLE_SEED = 42
 FORECAST_CUTOFF = "2018-07-01 00:00:00"
+DEMAND_CUTOFF = "2018-07-02"
 
 
 def _tables(spark: SparkSession, folder: str) -> ShopTables:
@@ -442,6 +443,15 @@ def category_revenue_english(spark: SparkSession, folder: str) -> DataFrame:
                                             _tables(spark, folder).typed("translations"))
 
 
+def category_demand_forecast(spark: SparkSession, folder: str, cutoff: str = DEMAND_CUTOFF) -> DataFrame:
+    """Units that each category will sell in each of the eight weeks from ``cutoff``, a Monday, on."""
+    t = _tables(spark, folder)
+    sold = (t.typed("items").select("order_id", "product_id")
+            .join(t.typed("products").select("product_id", "product_category_name"), "product_id", "left")
+            .join(t.typed("orders").select("order_id", F.col("order_purchase_timestamp").alias("sold_at")), "order_id"))
+    return forecast.forecast_demand(sold, cutoff)
+
+
 def category_review_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words that buyers use about each product category, with the mean score of their reviews."""
     t = _tables(spark, folder)
@@ -475,6 +485,22 @@ def payment_reconciliation(spark: SparkSession, folder: str, output: str | None
     return matched
 
 
+def _sales(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return sales.sales_fact(t.typed("items"), t.typed("orders"), t.typed("customers"), t.typed("sellers"), t.typed("products"),
+                            t.typed("payments"), cleaning.clean_reviews(t.typed("reviews")))
+
+
+def sales_fact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every order line once with its share of the payments, written as gzip Parquet; sums over it are true."""
+    return sinks.write_and_reload(_sales(spark, folder), output or _landing(spark, folder, "sales_fact"))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by month, category and customer state, alone and in every combination."""
+    return sales.sales_cube(_sales(spark, folder))
+
+
 # -- reports over the reporting wide table ---------------------------------------------
 
 def _reporting_lines(spark: SparkSession, folder: str) -> DataFrame:

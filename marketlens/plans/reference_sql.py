@@ -663,6 +663,31 @@ SELECT seller_state, customer_state, count(*) AS n_lines, CAST(sum(freight_value
        avg(km) AS mean_km, avg(day_to_deliver) AS mean_days
 FROM d GROUP BY 1, 2"""
 
+SALES = f"""{TYPED_REVIEWS},
+b AS (SELECT customer_id, min(customer_unique_id) AS customer_unique_id, min(customer_state) AS customer_state FROM shop_customers GROUP BY 1),
+p AS (SELECT order_id, CAST(sum(payment_value) * 100 AS HUGEINT) AS cents FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1),
+r AS (SELECT order_id, avg(review_score) AS review_score FROM (SELECT DISTINCT * FROM typed_reviews
+      WHERE length(order_id) = 32 AND NOT contains(order_id, ' ')) GROUP BY 1),
+v AS (SELECT *, CAST((price + freight_value) * 100 AS HUGEINT) AS amount FROM order_items),
+w AS (SELECT *, CASE WHEN sum(amount) OVER (PARTITION BY order_id) > 0 THEN amount ELSE 1 END AS weight FROM v),
+s AS (SELECT *, sum(weight) OVER (PARTITION BY order_id) AS whole, sum(weight) OVER (PARTITION BY order_id ORDER BY order_item_id) AS part FROM w),
+sales AS (
+    SELECT order_id, order_item_id, order_status, order_purchase_timestamp, customer_unique_id, customer_state, seller_id, seller_state,
+           product_id, product_category_name, price, freight_value,
+           CAST(((2 * coalesce(cents, 0) * part + whole) // (2 * whole)
+                 - (2 * coalesce(cents, 0) * (part - weight) + whole) // (2 * whole)) / 100 AS DECIMAL(28, 2)) AS paid, review_score
+    FROM s LEFT JOIN shop_orders USING (order_id) LEFT JOIN b USING (customer_id) LEFT JOIN shop_sellers USING (seller_id)
+    LEFT JOIN shop_products USING (product_id) LEFT JOIN p USING (order_id) LEFT JOIN r USING (order_id))"""
+
+SALES_FACT_SQL = f"WITH {SALES} SELECT * FROM sales"
+
+SALES_CUBE_SQL = f"""WITH {SALES},
+d AS (SELECT *, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month, upper(trim(customer_state)) AS state FROM sales)
+SELECT grouping(purchase_month) = 0 AS by_month, grouping(product_category_name) = 0 AS by_category, grouping(state) = 0 AS by_state,
+       purchase_month, product_category_name, state AS customer_state, count(*) AS n_lines, count(DISTINCT order_id) AS n_orders,
+       count(DISTINCT customer_unique_id) AS n_buyers, CAST(sum(price) AS DECIMAL(28, 2)) AS revenue, CAST(sum(paid) AS DECIMAL(28, 2)) AS paid
+FROM d GROUP BY CUBE (purchase_month, product_category_name, state) HAVING count(*) > 0"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "analysis_fact": ANALYSIS_FACT_SQL,
@@ -733,4 +758,6 @@ REFERENCE_SQL: dict[str, str] = {
     "cohort_retention": COHORT_RETENTION_SQL,
     "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
     "shipping_lanes": SHIPPING_LANES_SQL,
+    "sales_fact": SALES_FACT_SQL,
+    "sales_cube": SALES_CUBE_SQL,
 }

@@ -5,16 +5,18 @@ All rows are made up for the test.
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import baskets, forecast, geo, reconciliation, reports, reviews
+from marketlens.operators import baskets, forecast, geo, reconciliation, reports, reviews, sales
 from marketlens.plans import jobs
 from marketlens.schemas import SCHEMAS
 from marketlens.sources.tables import load_tables
+from tests.conftest import data_root, duck
 
 TS = datetime(2018, 1, 1)
 
@@ -121,6 +123,30 @@ def test_lanes(spark):
     assert got == {("SP", "RJ"): (2, money("15.00"), 0.5, 30.0, 100.0, 3.0), ("SP", "SP"): (1, money("1.00"), 0.0, None, None, None)}
 
 
+def test_sales_share_out_the_payments(spark):
+    items = lines(spark, [("o1", k, "p", money("1.00"), money("0.00")) for k in ("1", "2", "3")]
+                  + [("free", k, "p", money("0.00"), money("0.00")) for k in ("1", "2")] + [("lost", "1", "q", money("5.00"), money("1.00"))])
+    orders = frame(spark, "orders", [("o1", "c", "delivered", TS), ("free", "c", "shipped", datetime(2018, 2, 3))],
+                   ["order_id", "customer_id", "order_status", "order_purchase_timestamp"])
+    customers = frame(spark, "customers", [("c", "zoe", "sp "), ("c", "ann", "SP")], ["customer_id", "customer_unique_id", "customer_state"])
+    payments = spark.createDataFrame([("o1", 1, "boleto", 1, money("10.00"))] * 2 + [("free", 1, "boleto", 1, money("0.01"))], SCHEMAS["payments"])
+    reviews_ = frame(spark, "reviews", [("r1", "o1", 5.0), ("r2", "o1", 2.0), ("r3", "free", None)], ["review_id", "order_id", "review_score"])
+    none = {t: frame(spark, t, [], []) for t in ("sellers",)}
+    products = frame(spark, "products", [("p", "toys")], ["product_id", "product_category_name"])
+    fact = sales.sales_fact(items, orders, customers, none["sellers"], products, payments, reviews_)
+    got = {(r.order_id, r.order_item_id): (r.paid, r.review_score, r.customer_unique_id, r.customer_state) for r in fact.collect()}
+    # 10.00 in three: running shares 3.33, 6.67 and 10.00.
+    assert got == {("o1", "1"): (money("3.33"), 3.5, "ann", "SP"), ("o1", "2"): (money("3.34"), 3.5, "ann", "SP"),
+                   ("o1", "3"): (money("3.33"), 3.5, "ann", "SP"), ("free", "1"): (money("0.01"), None, "ann", "SP"),
+                   ("free", "2"): (money("0.00"), None, "ann", "SP"), ("lost", "1"): (money("0.00"), None, None, None)}
+    cube = {tuple(r)[:6]: tuple(r)[6:] for r in sales.sales_cube(fact).collect()}
+    assert cube[(False, False, False, None, None, None)] == (6, 3, 1, money("8.00"), money("10.01"))
+    assert cube[(False, True, False, None, "toys", None)] == (5, 2, 1, money("3.00"), money("10.01"))
+    assert cube[(False, True, True, None, None, None)] == (1, 1, 0, money("5.00"), money("0.00"))
+    assert cube[(True, False, False, date(2018, 2, 1), None, None)] == (2, 1, 1, money("0.00"), money("0.01"))
+    assert sales.sales_cube(fact.limit(0)).count() == 0
+
+
 def planted(spark, table_orders, noise=0):
     """Orders of 2018 whose delivery takes 2 days and one more per 100 km."""
     orders, items = [], []
@@ -161,3 +187,33 @@ def test_forecast_is_no_worse_than_the_mean(spark, sf001):
     mean = orders.agg(F.avg(F.datediff("order_delivered_customer_date", "order_purchase_timestamp"))).head()[0]
     error = ((got.actual_days - got.predicted_days) ** 2).mean() ** 0.5
     assert error <= 1.05 * ((got.actual_days - mean) ** 2).mean() ** 0.5
+
+
+def test_demand_follows_lines_and_means(spark):
+    monday = datetime(2018, 7, 2)
+    sold = []
+    for back in range(1, 61):
+        week = monday - timedelta(weeks=back)
+        sold += [("growing", week + timedelta(hours=k)) for k in range(2 * (61 - back))]  # 2 more each week, 120 in the last
+        sold += [(None, week + timedelta(days=6, hours=23))] * 5
+    sold += [("new", monday - timedelta(days=3)), ("later", monday), (None, monday + timedelta(days=13))]
+    table = spark.createDataFrame(sold, "product_category_name string, sold_at timestamp_ntz")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in forecast.forecast_demand(table, "2018-07-02").collect()}
+    weeks = [date(2018, 7, 2) + timedelta(weeks=k) for k in range(8)]
+    assert {c for c, _ in got} == {"growing", None, "new"} and len(got) == 24
+    assert [got["growing", w][1] for w in weeks] == pytest.approx([122 + 2 * k for k in range(8)])
+    assert [got[None, w] for w in weeks] == [(int(k == 1), 5.0) for k in range(8)]
+    earlier = forecast.forecast_demand(table.where(F.col("sold_at") < F.lit(monday)), "2018-07-02")
+    assert {(r[0], r[1]): r[3] for r in earlier.collect()} == {k: v[1] for k, v in got.items()}
+
+
+def test_demand_is_hardly_worse_than_recent_means(spark):
+    folder = os.path.join(data_root(), "sf0.1")
+    rows = jobs.category_demand_forecast(spark, folder).toPandas()
+    assert (rows.predicted_units >= 0).all() and rows.groupby("product_category_name", dropna=False).size().eq(8).all()
+    means = duck(folder).sql("""SELECT product_category_name, count(*) / 8 AS mean
+        FROM order_items JOIN shop_orders USING (order_id) LEFT JOIN shop_products USING (product_id)
+        WHERE order_purchase_timestamp >= '2018-05-07' AND order_purchase_timestamp < '2018-07-02' GROUP BY 1""").df()
+    rows = rows.merge(means, on="product_category_name", how="left").fillna({"mean": 0})
+    error = lambda predicted: (rows.actual_units - rows[predicted]).abs().sum()
+    assert error("predicted_units") <= 1.2 * error("mean")
