@@ -10,7 +10,7 @@ from marketlens.llm import urlrules
 
 
 def plain(url, rules, default="allow"):
-    """The contract in the most direct way: try every rule."""
+    """The verdict in the most direct way: try every rule."""
     if url is None or "://" not in url:
         host = path = ""
     else:
