@@ -1,4 +1,4 @@
-"""Products that sell together.
+"""Products that sell together, and suggestions from what other buyers own.
 
 Orders are first reduced to baskets, the sorted set of their products, in one shuffle that
 combines map-side.  Pairs are then formed inside each basket and counted, again combined
@@ -8,9 +8,14 @@ partner, and its orders never meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpointed
+
+#: Partners of a product whose counts are looked at to bound the scores that matter.  Changes the work, never the result.
+LISTED = 100
+
 
 def baskets(items: DataFrame) -> DataFrame:
     """One row per order: ``basket``, the sorted set of its distinct products.
@@ -41,3 +46,65 @@ def products_bought_together(orders: DataFrame) -> DataFrame:
             .crossJoin(F.broadcast(total))
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together").cast("double") * F.col("_baskets") / chance).alias("lift")))
+
+
+def owned_products(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per buyer: ``customer_unique_id`` and ``owned``, the sorted set of products on all their orders.
+
+    A customer id that belongs to several persons counts for the smallest; lines without a known buyer are left out.
+    """
+    person = customers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("customer_unique_id"))
+    return (items.select("order_id", "product_id").where(F.col("product_id").isNotNull())
+            .join(orders.select("order_id", "customer_id"), "order_id").join(person, "customer_id")
+            .where(F.col("customer_unique_id").isNotNull())
+            .groupBy("customer_unique_id").agg(F.sort_array(F.collect_set("product_id")).alias("owned")))
+
+
+def _level(count: Column) -> Column:
+    """The power of two that a positive count lies at."""
+    return F.length(F.bin(count)) - 1
+
+
+def product_suggestions(buyers: DataFrame, most: int = 10) -> DataFrame:
+    """For every buyer the ``most`` products that buyers of the same things own most often.
+
+    ``buyers`` is from :func:`owned_products`.  A product's ``score`` is the number of buyers who own both it and
+    one of this buyer's products, summed over those; ties go to the product with fewer buyers, then the smaller id.
+
+    Buyers who own the same set get the same suggestions, so all work is done once per distinct set.  A popular
+    product has partners without end, but few can matter: of its ``most + size - 1`` best partners, ``most``
+    aren't in the set, which bounds the last place's score from below, and a product that reaches this bound shares at
+    least ``bound / size`` buyers with one product of the set.  Only such partners are looked up, by powers of
+    two of the shared buyers, and then scored in full.
+    """
+    buyers = checkpointed(buyers)
+    sets = checkpointed(buyers.groupBy("owned").agg(F.count(F.lit(1)).alias("n")).withColumn("size", F.size("owned")))
+    popularity = (sets.select("n", F.explode("owned").alias("product_id"))
+                  .groupBy("product_id").agg(F.sum("n").alias("n_buyers")))
+    pairs = (sets.where("size > 1").select("owned", "n", "size", F.posexplode("owned").alias("_at", "a"))
+             .select("a", "n", F.explode(F.slice("owned", F.col("_at") + 2, F.col("size"))).alias("b"))
+             .groupBy("a", "b").agg(F.sum("n").alias("shared")))
+    partners = checkpointed(pairs.select(F.explode(F.array(
+        F.struct(F.col("a").alias("has"), F.col("b").alias("product_id")),
+        F.struct(F.col("b").alias("has"), F.col("a").alias("product_id")))).alias("p"), "shared").select("p.*", "shared"))
+
+    best = (partners.withColumn("_place", F.row_number().over(Window.partitionBy("has").orderBy(F.desc("shared"))))
+            .where(F.col("_place") <= most + LISTED)
+            .groupBy("has").agg(F.sort_array(F.collect_list("shared"), asc=False).alias("best")))
+    bound = F.coalesce(F.get("best", F.col("size") + most - 2), F.lit(1))
+    wanted = (sets.select("owned", "size", F.explode("owned").alias("has")).join(best, "has")
+              .withColumn("bound", F.max(bound).over(Window.partitionBy("owned")))
+              .withColumn("least", F.ceil(F.col("bound") / F.col("size")))
+              .where(F.col("least") <= F.col("best")[0])
+              .select("owned", "has", "least", F.explode(F.sequence(_level(F.col("least")), _level(F.col("best")[0]))).alias("level")))
+    candidates = (wanted.join(partners.withColumn("level", _level(F.col("shared"))), ["has", "level"])
+                  .where((F.col("shared") >= F.col("least")) & ~F.array_contains("owned", F.col("product_id")))
+                  .select("owned", "product_id").distinct())
+    scores = (candidates.select("owned", "product_id", F.explode("owned").alias("has"))
+              .join(partners, ["has", "product_id"])
+              .groupBy("owned", "product_id").agg(F.sum("shared").alias("score"))
+              .join(popularity, "product_id"))
+    order = Window.partitionBy("owned").orderBy(F.desc("score"), "n_buyers", "product_id")
+    ranked = (scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+              .groupBy("owned").agg(F.collect_list(F.struct("rank", "product_id", "score", "n_buyers")).alias("suggested")))
+    return buyers.join(ranked, "owned").select("customer_unique_id", F.inline("suggested"))

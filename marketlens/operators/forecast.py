@@ -1,6 +1,6 @@
-"""Forecasts: delivery times at purchase, by linear regression on earlier deliveries, and weekly demand.
+"""Forecasts: delivery times at purchase and review scores at arrival, by linear regression on the past, and weekly demand.
 
-The regression needs only sums of products of its features.  They are taken over whole numbers
+A regression needs only sums of products of its features.  They are taken over whole numbers
 and added up as exact decimals in one grouped aggregate, so the model doesn't depend on how the
 rows are partitioned, and one row of sums is all that leaves the executors.
 """
@@ -106,6 +106,55 @@ def forecast_delivery_days(orders: DataFrame, lines: DataFrame, cutoff: str) ->
                     .alias("predicted_days")))
 
 
+#: Features known when an order arrives, in whole units.
+ARRIVAL_FEATURES = ("late", "days_late", "days", "n_lines", "n_sellers", "price_cents", "freight_cents", "weight_g",
+                    "installments", "same_state")
+#: Days beyond this count as this many, so that single deliveries lost for months don't bend the line.
+MOST_DAYS = 60
+
+
+def arrival_features(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order of ``orders``, ARRIVAL_FEATURES; those of lines and payments are NULL for an order without any.
+
+    ``lines`` has ``order_id``, ``seller_id``, ``price``, ``freight_value``, ``product_weight_g``, and ``same_state``:
+    whether seller and customer live in one state.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("seller_id").alias("n_sellers"),
+        (F.sum("price") * 100).cast("long").alias("price_cents"), (F.sum("freight_value") * 100).cast("long").alias("freight_cents"),
+        F.sum("product_weight_g").cast("long").alias("weight_g"), F.min(F.col("same_state").cast("long")).alias("same_state"))
+    paid = payments.groupBy("order_id").agg(F.max("payment_installments").cast("long").alias("installments"))
+
+    def days(start: str) -> Column:
+        passed = calendar_days(start, "order_delivered_customer_date")
+        return F.greatest(F.lit(0), F.least(F.lit(MOST_DAYS), passed)).cast("long")
+
+    return (orders.withColumns({
+        "late": (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("long"),
+        "days_late": days("order_estimated_delivery_date"), "days": days("order_purchase_timestamp")})
+        .join(per_order, "order_id", "left").join(paid, "order_id", "left"))
+
+
+def forecast_review_scores(orders: DataFrame, lines: DataFrame, payments: DataFrame, reviews: DataFrame, cutoff: str) -> DataFrame:
+    """The score each order delivered at or after ``cutoff`` will get, predicted from what is known at its arrival.
+
+    ``reviews`` are clean reviews; an order's score is their mean.  The model learns from orders delivered, and
+    reviews created, before ``cutoff``.  ``actual_score`` is NULL without a review, ``predicted_score`` only
+    if there is nothing to learn from.  Predictions lie between 1 and 5.
+    """
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    scores = reviews.groupBy("order_id").agg(
+        F.avg("review_score").alias("actual_score"),
+        F.round(1000 * F.avg(F.when(F.col("review_creation_date") < at, F.col("review_score")))).cast("long").alias("known_score"))
+    rows = (arrival_features(orders.where(F.col("order_status") == "delivered"), lines, payments)
+            .join(scores, "order_id", "left"))
+    model = fit_linear(rows.where(F.col("order_delivered_customer_date") < at), ARRIVAL_FEATURES, "known_score")
+    predicted = linear_prediction(model, ARRIVAL_FEATURES) / 1000
+    return (rows.where(F.col("order_delivered_customer_date") >= at)
+            .select("order_id", "actual_score",
+                    (F.greatest(F.lit(1.0), F.least(F.lit(5.0), predicted)) if model else predicted).alias("predicted_score")))
+
+
 #: Weeks ahead, weeks that a trend is fitted to, and how much better than the recent mean a trend must have been.
 AHEAD, FITTED, BETTER = 8, 52, 0.8
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import weekend_label
 from marketlens.functions.geo import haversine
 from marketlens.functions.numbers import parse_number
-from marketlens.operators import (baskets, cleaning, distributions, forecast, geo, joins, profiling, quantiles, ranking,
+from marketlens.operators import (baskets, cities, cleaning, distributions, forecast, geo, hubs, joins, profiling, quantiles, ranking,
                                   reconciliation, reports, reviews, sales)
 from marketlens.plans import facts
 from marketlens.plans.validation import typing_report, validation_failures
@@ -222,6 +222,25 @@ def complete_zip_locations(spark: SparkSession, folder: str) -> DataFrame:
     return geo.nearest_zip_locations(zips, t.typed("geolocation"))
 
 
+def unified_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """One common name for every spelling of a city in customers, sellers and geo points."""
+    t = _tables(spark, folder)
+    columns = {"customers": ("customer_state", "customer_city", "customer_zip_code_prefix"),
+               "sellers": ("seller_state", "seller_city", "seller_zip_code_prefix"),
+               "geolocation": ("geolocation_state", "geolocation_city", "geolocation_zip_code_prefix")}
+    return cities.unified_cities([t.typed(name).select(*[F.col(c).alias(a) for c, a in zip(found, ("state", "city", "zip"))])
+                                  for name, found in columns.items()])
+
+
+def delivery_hubs(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """Places for ``most`` delivery hubs near the customers, and the hub that serves each zip."""
+    t = _tables(spark, folder)
+    home = t.typed("customers").groupBy("customer_id").agg(F.min("customer_zip_code_prefix").alias("zip_code_prefix"))
+    demand = (t.typed("orders").select("customer_id").join(home, "customer_id")
+              .groupBy("zip_code_prefix").agg(F.count(F.lit(1)).alias("n_orders")))
+    return hubs.delivery_hubs(demand.join(geo.nearest_zip_locations(demand, t.typed("geolocation")), "zip_code_prefix"), most)
+
+
 def unmatched_zips(spark: SparkSession, folder: str) -> DataFrame:
     """Customer and seller zips of the reporting table that found no location.
 
@@ -425,6 +444,19 @@ def delivery_days_forecast(spark: SparkSession, folder: str, cutoff: str = FOREC
     return forecast.forecast_delivery_days(t.typed("orders"), _lines_with_distance(t), cutoff)
 
 
+def review_score_forecast(spark: SparkSession, folder: str, cutoff: str = FORECAST_CUTOFF) -> DataFrame:
+    """Review scores of orders delivered from ``cutoff`` on, predicted at their arrival from earlier orders."""
+    t = _tables(spark, folder)
+    state = lambda c: F.upper(F.trim(c))
+    home = (t.typed("orders").select("order_id", "customer_id")
+            .join(t.typed("customers").groupBy("customer_id").agg(F.min(state("customer_state")).alias("_home")), "customer_id"))
+    lines = (t.typed("items").join(t.typed("sellers").select("seller_id", state("seller_state").alias("_from")), "seller_id", "left")
+             .join(t.typed("products").select("product_id", "product_weight_g"), "product_id", "left")
+             .join(home.drop("customer_id"), "order_id", "left")
+             .withColumn("same_state", F.col("_home") == F.col("_from")))
+    return forecast.forecast_review_scores(t.typed("orders"), lines, t.typed("payments"), cleaning.clean_reviews(t.typed("reviews")), cutoff)
+
+
 # -- category reports --------------------------------------------------------------
 
 def category_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,6 +504,12 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.products_bought_together(checkpointed(baskets.baskets(_tables(spark, folder).typed("items"))))
 
 
+def product_suggestions(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """For every buyer the products that others who bought the same things own most often."""
+    t = _tables(spark, folder)
+    return baskets.product_suggestions(baskets.owned_products(t.typed("orders"), t.typed("customers"), t.typed("items")), most)
+
+
 def payment_reconciliation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """What each order was charged and what was paid for it; orders that don't balance also go to a dataset of their own.
 

@@ -638,6 +638,31 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
        count(DISTINCT buyer) / any_value(cohort_size) AS retention
 FROM o JOIN f USING (buyer) JOIN n USING (cohort_month) GROUP BY 1, 2"""
 
+UNIFIED_CITIES_SQL = r"""WITH RECURSIVE r AS (
+    SELECT customer_state AS state, customer_city AS city, customer_zip_code_prefix AS zip FROM shop_customers
+    UNION ALL SELECT seller_state, seller_city, seller_zip_code_prefix FROM shop_sellers
+    UNION ALL SELECT geolocation_state, geolocation_city, geolocation_zip_code_prefix FROM geo_points),
+p AS (SELECT upper(trim(state)) AS state, city, zip,
+             trim(regexp_replace(strip_accents(lower(replace(city, '£', ''))), '\s+', ' ', 'g')) AS plain FROM r WHERE city IS NOT NULL),
+z AS (SELECT DISTINCT state, plain, zip FROM p),
+e AS (SELECT DISTINCT x.state, x.plain AS a, y.plain AS b FROM z x JOIN z y USING (state, zip) WHERE levenshtein(x.plain, y.plain) = 1),
+reach AS (SELECT DISTINCT state, plain AS a, plain AS b FROM p UNION SELECT reach.state, reach.a, e.b FROM reach JOIN e ON e.state = reach.state AND e.a = reach.b),
+n AS (SELECT state, plain, count(*) AS n FROM p GROUP BY ALL),
+u AS (SELECT reach.state, a, b FROM reach JOIN n ON n.state = reach.state AND n.plain = b
+      QUALIFY row_number() OVER (PARTITION BY reach.state, a ORDER BY n DESC, b) = 1)
+SELECT p.state, city, count(*) AS n_rows, b AS unified_city FROM p JOIN u ON u.state = p.state AND a = plain GROUP BY ALL"""
+
+PRODUCT_SUGGESTIONS_SQL = """WITH b AS (SELECT customer_id, min(customer_unique_id) AS buyer FROM shop_customers GROUP BY 1),
+own AS (SELECT DISTINCT buyer, product_id FROM order_items JOIN shop_orders USING (order_id) JOIN b USING (customer_id)),
+n AS (SELECT product_id, count(*) AS n_buyers FROM own GROUP BY 1),
+both_ AS (SELECT x.product_id AS has, y.product_id, count(*) AS shared FROM own x JOIN own y USING (buyer)
+          WHERE x.product_id <> y.product_id GROUP BY ALL),
+s AS (SELECT buyer, c.product_id, CAST(sum(shared) AS BIGINT) AS score FROM own o JOIN both_ c ON c.has = o.product_id
+      WHERE NOT EXISTS (FROM own k WHERE k.buyer = o.buyer AND k.product_id = c.product_id) GROUP BY ALL)
+SELECT buyer AS customer_unique_id,
+       CAST(row_number() OVER (PARTITION BY buyer ORDER BY score DESC, n_buyers, product_id) AS INTEGER) AS rank, product_id, score, n_buyers
+FROM s JOIN n USING (product_id) QUALIFY rank <= 10"""
+
 PAYMENT_RECONCILIATION_SQL = """WITH c AS (SELECT order_id, sum(price + freight_value) AS charged FROM order_items GROUP BY 1),
 p AS (SELECT order_id, sum(payment_value) AS paid FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1),
 ids AS (SELECT order_id FROM shop_orders UNION SELECT order_id FROM c UNION SELECT order_id FROM p),
@@ -760,4 +785,6 @@ REFERENCE_SQL: dict[str, str] = {
     "shipping_lanes": SHIPPING_LANES_SQL,
     "sales_fact": SALES_FACT_SQL,
     "sales_cube": SALES_CUBE_SQL,
+    "product_suggestions": PRODUCT_SUGGESTIONS_SQL,
+    "unified_cities": UNIFIED_CITIES_SQL,
 }
