@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.session import checkpointed
 from marketlens.sources.tables import ShopTables
 from marketlens.streaming.arrivals import start_on_arrivals, stored_tables
 from marketlens.streaming.upsert import (
-    BUCKET,
     DEFAULT_BUCKETS,
+    buckets_of,
     read_wide_table,
     rewrite_partitions,
     touched_partitions,
@@ -37,9 +38,11 @@ def start_incremental_order_fact(spark: SparkSession, landing: str, table_path:
     state = state or table_path.rstrip("/") + "__rows"
 
     def update(tables: ShopTables, order_ids: DataFrame, batch_id: int) -> None:
-        touched = touched_partitions(tables, table_path, order_ids, buckets)
-        # Of the stored order-keyed rows only the touched buckets are read.
-        rows = stored_tables(tables.spark, state, batch_id, buckets=sorted({part[BUCKET] for part in touched}))
+        order_ids = checkpointed(order_ids)
+        # An order's bucket follows from its id: of the stored rows and of the wide table only these buckets are read.
+        within = buckets_of(order_ids, buckets)
+        rows = stored_tables(tables.spark, state, batch_id, buckets=within)
+        touched = touched_partitions(rows, table_path, order_ids, buckets, within)
         rewrite_partitions(rows, table_path, touched, buckets)
 
     return start_on_arrivals(spark, landing, checkpoint, state, buckets, update, **trigger)

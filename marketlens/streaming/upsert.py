@@ -80,12 +80,21 @@ def read_wide_table(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, path).drop(MERGE, MONTH, BUCKET)
 
 
-def touched_partitions(tables: ShopTables, table_path: str, order_ids: DataFrame, buckets: int) -> list[Row]:
+def buckets_of(order_ids: DataFrame, buckets: int) -> list[int]:
+    """The buckets that ``order_ids`` belong to: at most ``buckets`` numbers."""
+    return sorted(row[0] for row in order_ids.select(order_bucket("order_id", buckets)).distinct().collect())
+
+
+def touched_partitions(tables: ShopTables, table_path: str, order_ids: DataFrame, buckets: int,
+                       within: list[int] | None = None) -> list[Row]:
     """Partitions that hold, or are to hold, one of ``order_ids``, and those missing from the table.
 
-    At most one small row per month and bucket.
+    At most one small row per month and bucket.  ``within`` names the buckets of ``order_ids`` where
+    ``tables`` hold only these; no other part of the wide table is read then, or missed.
     """
     stored = _stored(tables.spark, table_path)
+    if within is not None:
+        stored = stored.where(F.col(BUCKET).isin(within))
     orders = placed(tables.typed("orders").where(F.col("order_id").isNotNull()), buckets)
     there = stored.select(MONTH, BUCKET).distinct()
     return (orders.join(order_ids, "order_id", "left_semi").select(MONTH, BUCKET)
@@ -117,7 +126,8 @@ def rewrite_partitions(tables: ShopTables, table_path: str, touched: list[Row],
      .partitionBy(MONTH, BUCKET).parquet(table_path))
     # A partition that got no rows was not overwritten: its orders have lost all of theirs.
     stored = _stored(spark, table_path)
-    emptied = (stored.where(F.col(MERGE) != merge).join(parts, [MONTH, BUCKET], "left_semi")
+    near = F.col(MONTH).isin({part[MONTH] for part in touched}) & F.col(BUCKET).isin({part[BUCKET] for part in touched})
+    emptied = (stored.where(near & (F.col(MERGE) != merge)).join(parts, [MONTH, BUCKET], "left_semi")
                .select(MONTH, BUCKET).distinct().collect())
     for part in emptied:
         (stored.drop(MONTH, BUCKET).limit(0).write.mode("overwrite")

@@ -14,7 +14,7 @@ from marketlens.schemas import EXPORT_NAMES
 from marketlens.sources.tables import load_tables
 from marketlens.streaming.incremental import run_incremental_order_fact
 from marketlens.streaming.monthly import run_stream_monthly_sales
-from marketlens.streaming.upsert import upsert_order_fact
+from marketlens.streaming.upsert import order_bucket, read_wide_table, upsert_order_fact
 from tests.conftest import assert_same_rows
 
 
@@ -61,3 +61,28 @@ def test_lines_before_orders_and_customers_last(spark, tables, tmp_path):
     rows, figures = arrive(["customers", "translations"])
     assert_same_rows(rows.collect(), order_fact(tables).collect())
     assert_same_rows(figures.collect(), monthly_sales(analysis_fact(tables), by_year=True).collect())
+
+
+def test_a_late_review_reads_only_the_buckets_of_its_order(spark, tables, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    late = tables.reviews.join(tables.orders, "order_id", "left_semi").select(*tables.reviews.columns).orderBy("order_id").limit(1).cache()
+    first = tables.with_tables(reviews=tables.reviews.exceptAll(late))
+    for name in EXPORT_NAMES:
+        first.raw(name).write.parquet(os.path.join(landing, EXPORT_NAMES[name]))
+    run_incremental_order_fact(spark, landing, table, f"{table}-progress", buckets=8)
+
+    bucket = late.select(order_bucket("order_id", 8)).head()[0]
+    others = [f for root in (table, f"{table}__rows") for f in glob(f"{root}/**/*.parquet", recursive=True)
+              if "order_bucket=" in f and f"order_bucket={bucket}/" not in f]
+    assert others
+    contents = {f: open(f, "rb").read() for f in others}
+    for f in others:  # deliberately broken for the test: reading any of them would fail
+        os.remove(os.path.join(os.path.dirname(f), f".{os.path.basename(f)}.crc"))
+        with open(f, "wb") as file:
+            file.write(b"unreadable")
+    late.write.mode("append").parquet(os.path.join(landing, EXPORT_NAMES["reviews"]))
+    run_incremental_order_fact(spark, landing, table, f"{table}-progress", buckets=8)
+    for f, data in contents.items():
+        with open(f, "wb") as file:
+            file.write(data)
+    assert_same_rows(read_wide_table(spark, table).collect(), order_fact(tables).collect())
