@@ -86,7 +86,8 @@ def product_suggestions(buyers: DataFrame, most: int = 10) -> DataFrame:
              .groupBy("a", "b").agg(F.sum("n").alias("shared")))
     partners = checkpointed(pairs.select(F.explode(F.array(
         F.struct(F.col("a").alias("has"), F.col("b").alias("product_id")),
-        F.struct(F.col("b").alias("has"), F.col("a").alias("product_id")))).alias("p"), "shared").select("p.*", "shared"))
+        F.struct(F.col("b").alias("has"), F.col("a").alias("product_id")))).alias("p"), "shared")
+        .select("p.*", "shared").join(popularity, "product_id"))
 
     best = (partners.withColumn("_place", F.row_number().over(Window.partitionBy("has").orderBy(F.desc("shared"))))
             .where(F.col("_place") <= most + LISTED)
@@ -102,8 +103,7 @@ def product_suggestions(buyers: DataFrame, most: int = 10) -> DataFrame:
                   .select("owned", "product_id").distinct())
     scores = (candidates.select("owned", "product_id", F.explode("owned").alias("has"))
               .join(partners, ["has", "product_id"])
-              .groupBy("owned", "product_id").agg(F.sum("shared").alias("score"))
-              .join(popularity, "product_id"))
+              .groupBy("owned", "product_id").agg(F.sum("shared").alias("score"), F.first("n_buyers").alias("n_buyers")))
     order = Window.partitionBy("owned").orderBy(F.desc("score"), "n_buyers", "product_id")
     ranked = (scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
               .groupBy("owned").agg(F.collect_list(F.struct("rank", "product_id", "score", "n_buyers")).alias("suggested")))
