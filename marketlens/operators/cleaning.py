@@ -172,11 +172,6 @@ def pad_customer_zips(customers: DataFrame, column: str = "customer_zip_code_pre
     return customers.withColumn(column, pad_zip(column))
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, T.DataType | str]) -> DataFrame:
-    """Columns converted to new types; a value that cannot convert becomes NULL."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
 def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
                     sort_names: bool = False, last: Sequence[str] = ()) -> DataFrame:
     """Keep ``keep`` (or all), remove ``drop``, optionally sort names, ``last`` at the end.

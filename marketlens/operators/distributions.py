@@ -70,8 +70,3 @@ def key_sample_flag(key: Column | str, fraction: float, seed: int) -> Column:
 def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
     """Rows whose ``key`` is kept by :func:`key_sample_flag`."""
     return df.where(key_sample_flag(key, fraction, seed))
-
-
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Spark's ``sample``)."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -53,12 +53,6 @@ def zip_state_centroids(geo: DataFrame) -> DataFrame:
                           "geolocation_city", "geo_lat_mean", "geo_lng_mean")
 
 
-def prefix_columns(df: DataFrame, prefix: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rename ``columns`` (default all) to ``prefix + name``."""
-    columns = df.columns if columns is None else columns
-    return df.withColumnsRenamed({c: prefix + c for c in columns})
-
-
 def attach_locations(lines: DataFrame, centroids: DataFrame,
                      roles: Sequence[tuple[str, str]] = (("customer_", "customer_zip_code_prefix"),
                                                          ("seller_", "seller_zip_code_prefix")),
