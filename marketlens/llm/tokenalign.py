@@ -8,6 +8,7 @@ on from many starting points at once.
 
 How often two ids meet in the corpus is counted per block first, then added up, so a pair that
 every text holds is one row per block; each block then gets the counts of its own pairs back.
+A block is stored in many small rows, since writers and readers of tables hold a hundred rows or more at a time.
 """
 
 from __future__ import annotations
@@ -33,11 +34,13 @@ from marketlens.llm.storage import saved
 from marketlens.llm.textarrays import distinct, planes, scrambled, text_slices, unplanes
 
 BLOCK_LINKS = 4_000_000
+ROW_LINKS = 1 << 14  # links in one stored row, about
+ROW_GROUP_BYTES = 4 << 20  # compressed; a reader may hold a whole row group of such rows
 ANCHORS = 64  # tokens between two starting points, about
 BLOCKS = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_links array<long>, groups_sha256 array<string>, "
-          "pair array<long>, n array<long>, links binary")
-BLOCK_TYPES = [pa.int64(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.string()), *[pa.list_(pa.int64())] * 2, pa.binary()]
-NAMES = ["block", "doc_id", "n_a", "n_b", "n_links", "groups_sha256", "pair", "n", "links"]
+          "first long, pair array<long>, n array<long>, links binary")
+BLOCK_TYPES = [pa.int64(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.string()), pa.int64(), *[pa.list_(pa.int64())] * 2, pa.binary()]
+NAMES = ["block", "doc_id", "n_a", "n_b", "n_links", "groups_sha256", "first", "pair", "n", "links"]
 RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
@@ -153,13 +156,21 @@ def _align(first: str, second: str):
         links: list[np.ndarray] = []
         held = 0
 
-        def block() -> pa.RecordBatch:
+        def block() -> Iterator[pa.RecordBatch]:
+            """The block's documents and its distinct pairs, both dealt over its rows."""
             keys = np.concatenate(links)
             pairs, times = distinct(keys, counts=True)
-            row = (number, *map(list, zip(*rows)), pairs, times, planes(np.searchsorted(pairs, keys)))
+            at = np.searchsorted(pairs, keys).astype(np.uint32)
+            ends = np.cumsum([0] + [row[3] for row in rows])
+            marks = np.arange(0, len(keys), ROW_LINKS)[1:]
+            cuts = np.unique(np.concatenate([[0], np.searchsorted(ends, marks), [len(rows)]]))
+            shares = np.linspace(0, len(pairs), len(cuts)).astype(np.int64)
+            for start, stop, low, high in zip(cuts, cuts[1:], shares, shares[1:]):
+                row = (number, *map(list, zip(*rows[start:stop])), int(low), pairs[low:high], times[low:high],
+                       planes(at[ends[start]:ends[stop]]))
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, BLOCK_TYPES)], NAMES)
             rows.clear()
             links.clear()
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, BLOCK_TYPES)], NAMES)
 
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -184,26 +195,29 @@ def _align(first: str, second: str):
                                  hashlib.sha256(text).hexdigest() if text else ""))
                 held += len(last_a)
                 if held >= BLOCK_LINKS:
-                    yield block()
+                    yield from block()
                     number, held = number + 1, 0
         if rows:
-            yield block()
+            yield from block()
 
     return align
 
 
 def _count(corpus: pa.Table, counts: pa.Table) -> pa.Table:
     """Puts the corpus-wide counts of a block's pairs to its documents."""
-    row = corpus.to_pylist()[0]
-    n_links = np.array(row["n_links"], np.int64)
     count, best = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
     at = counts.column("at").to_numpy()
     count[at], best[at] = counts.column("count").to_numpy(), counts.column("best").to_numpy()
-    links = unplanes(row["links"])
-    ends = np.cumsum(n_links)
-    sums = [np.diff(np.concatenate([[0], np.cumsum(x[links])])[np.concatenate([[0], ends])]) for x in (best, count)]
-    return pa.table([row["doc_id"], row["n_a"], row["n_b"], n_links, n_links, *sums, row["groups_sha256"]],
-                    pa.schema([(f.split()[0], pa.string() if f.endswith("string") else pa.int64()) for f in RESULT.split(", ")]))
+    schema = pa.schema([(f.split()[0], pa.string() if f.endswith("string") else pa.int64()) for f in RESULT.split(", ")])
+    parts = []
+    for k in range(len(corpus)):
+        row = corpus.slice(k, 1).to_pylist()[0]
+        n_links = np.array(row["n_links"], np.int64)
+        links = unplanes(row["links"])
+        ends = np.concatenate([[0], np.cumsum(n_links)])
+        sums = [np.diff(np.concatenate([[0], np.cumsum(x[links])])[ends]) for x in (best, count)]
+        parts.append(pa.table([row["doc_id"], row["n_a"], row["n_b"], n_links, n_links, *sums, row["groups_sha256"]], schema))
+    return pa.concat_tables(parts)
 
 
 def align_tokens(docs: DataFrame, first: str, second: bytes) -> DataFrame:
@@ -219,15 +233,17 @@ def align_tokens(docs: DataFrame, first: str, second: bytes) -> DataFrame:
     NULL and empty texts, and texts that either tokenizer alters, have no tokens: zeros and an empty
     checksum.  Repeated rows are counted each; other columns are ignored.
     """
-    blocks = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_align(first, second), BLOCKS), "token-links")
-    asked = blocks.select("block", F.posexplode(F.arrays_zip("pair", "n")).alias("at", "p")).select("block", "at", "p.pair", "p.n")
+    blocks = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_align(first, second), BLOCKS), "token-links",
+                   row_group_bytes=ROW_GROUP_BYTES)
+    asked = (blocks.select("block", "first", F.posexplode(F.arrays_zip("pair", "n")).alias("_at", "p"))
+             .select("block", (F.col("first") + F.col("_at")).alias("at"), "p.pair", "p.n"))
     counts = saved(asked.groupBy("pair").agg(F.sum("n").alias("count")), "token-pairs")
     second_id = F.col("pair").bitwiseAND(F.lit(2**32 - 1))
     most = counts.groupBy(second_id.alias("_second")).agg(F.max("count").alias("_most"))
     counts = (counts.withColumn("_second", second_id).join(most, "_second")
               .select("pair", "count", (F.col("count") == F.col("_most")).cast("long").alias("best")))
     answers = asked.select("block", "at", "pair").join(counts, "pair").select(F.col("block").alias("of_block"), "at", "count", "best")
-    return blocks.drop("pair", "n").groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(_count, RESULT)
+    return blocks.drop("first", "pair", "n").groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(_count, RESULT)
 
 
 def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -9,9 +9,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from marketlens.llm import lexicon, tokenalign
+from marketlens.llm import lexicon, storage, tokenalign
 from tests.conftest import data_root
 
 
@@ -76,3 +77,18 @@ def test_shared_ends():
         a, b = (np.append(x[x < 20_000], 20_001) for x in (a, b))
         in_a, in_b = tokenalign.shared_ends(a, b)
         assert (a[in_a] == np.intersect1d(a, b)).all() and (b[in_b] == a[in_a]).all()
+
+
+def test_stored_rows_stay_small(spark, files, monkeypatch):
+    stored = []
+
+    def saved(*args, **options):
+        stored.append(storage.saved(*args, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(tokenalign, "saved", saved)
+    monkeypatch.setattr(tokenalign, "ROW_LINKS", 1000)
+    docs = spark.createDataFrame([(k, f"the river {k} runs " * 20) for k in range(300)], "doc_id int, text string").coalesce(1)
+    tokenalign.align_tokens(docs, *files)
+    rows = stored[0].select("block", F.length("links").alias("bytes"), F.size("pair").alias("pairs")).collect()
+    assert len({r.block for r in rows}) == 1 and max(r.bytes for r in rows) <= 4 * 1200 and max(r.pairs for r in rows) <= 1000
