@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.reports import monthly_sales
-from marketlens.plans.facts import analysis_fact
+from marketlens.plans.facts import reporting_lines
 from marketlens.sources.tables import ShopTables
 from marketlens.streaming.arrivals import start_on_arrivals
 from marketlens.streaming.upsert import DEFAULT_BUCKETS, MONTH, only_orders, purchase_month, read_parquet
@@ -34,7 +34,7 @@ def start_stream_monthly_sales(spark: SparkSession, landing: str, output: str, c
         orders = tables.typed("orders").withColumn(MONTH, purchase_month())
         months = [row[0] for row in orders.join(order_ids, "order_id", "left_semi").select(MONTH).distinct().collect()]
         changed = only_orders(tables, orders.where(F.col(MONTH).isin(months)))
-        figures = monthly_sales(analysis_fact(changed), by_year=True)
+        figures = monthly_sales(reporting_lines(changed), by_year=True)
         (figures.withColumn(MONTH, F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(output))
 

@@ -9,9 +9,10 @@ from glob import glob
 import pytest
 
 from marketlens.operators.reports import monthly_sales
-from marketlens.plans.facts import analysis_fact, order_fact
+from marketlens.plans.facts import analysis_fact, lines_of, order_fact
 from marketlens.schemas import EXPORT_NAMES
 from marketlens.sources.tables import load_tables
+from marketlens.streaming import monthly
 from marketlens.streaming.incremental import run_incremental_order_fact
 from marketlens.streaming.monthly import run_stream_monthly_sales
 from marketlens.streaming.upsert import order_bucket, read_wide_table, upsert_order_fact
@@ -86,3 +87,20 @@ def test_a_late_review_reads_only_the_buckets_of_its_order(spark, tables, tmp_pa
         with open(f, "wb") as file:
             file.write(data)
     assert_same_rows(read_wide_table(spark, table).collect(), order_fact(tables).collect())
+
+
+def test_month_figures_are_summed_over_lines_not_over_their_repeats(spark, tables, tmp_path, monkeypatch):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "months")
+    twice = tables.with_tables(payments=tables.payments.unionAll(tables.payments))
+    for name in EXPORT_NAMES:
+        twice.raw(name).write.parquet(os.path.join(landing, EXPORT_NAMES[name]))
+    summed = []
+
+    def counted(rows, **options):
+        summed.append(rows.count())
+        return monthly_sales(rows, **options)
+
+    monkeypatch.setattr(monthly, "monthly_sales", counted)
+    figures = run_stream_monthly_sales(spark, landing, output, f"{output}-progress", buckets=2)
+    assert summed == [lines_of(twice).count()]
+    assert_same_rows(figures.collect(), monthly_sales(analysis_fact(twice), by_year=True).collect())
