@@ -8,7 +8,7 @@ partner, and its orders never meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import checkpointed
@@ -60,9 +60,56 @@ def owned_products(orders: DataFrame, customers: DataFrame, items: DataFrame) ->
             .groupBy("customer_unique_id").agg(F.sort_array(F.collect_set("product_id")).alias("owned")))
 
 
-def _level(count: Column) -> Column:
-    """The power of two that a positive count lies at."""
-    return F.length(F.bin(count)) - 1
+def numbered_products(buyers: DataFrame) -> DataFrame:
+    """Each owned ``product_id`` with its ``n_buyers`` and a number, ``product``.
+
+    The numbers grow with the buyers and then with the id: of two products with equal scores the smaller number comes first.
+    """
+    return (buyers.select(F.explode("owned").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("n_buyers"))
+            .orderBy("n_buyers", "product_id").withColumn("product", F.monotonically_increasing_id()))
+
+
+def product_partners(sets: DataFrame) -> DataFrame:
+    """For every product ``has`` each other ``product`` in a set with it, and the number of buyers who own both, ``shared``."""
+    pairs = (sets.where(F.size("owned") > 1).select("owned", "n", F.posexplode("owned").alias("_at", "a"))
+             .select("a", "n", F.explode(F.slice("owned", F.col("_at") + 2, F.size("owned"))).alias("b"))
+             .groupBy("a", "b").agg(F.sum("n").alias("shared")))
+    return pairs.select("shared", F.inline(F.array(F.struct(F.col("a").alias("has"), F.col("b").alias("product")),
+                                                   F.struct(F.col("b").alias("has"), F.col("a").alias("product")))))
+
+
+def suggestion_candidates(sets: DataFrame, partners: DataFrame, most: int) -> DataFrame:
+    """Products that may be among the ``most`` best for a set: ``owned`` and ``product``, none of the best missing.
+
+    A candidate is a partner of one of the set's less popular products, or of the most popular one alone.  The latter
+    must be among its ``most + size - 1`` best, of which ``most`` aren't in the set, so the longest list of partners is
+    never gone through.
+
+    Where the other lists are long too, scores help: the last place's is at least the count that the last of those best
+    partners shares, the bound, and a product that reaches it shares ``bound / size`` buyers or more with one of the set.
+    If the lists of best partners reach down to that, they hold all candidates.  Otherwise the counts are too even to tell
+    partners apart, and the other lists are gone through in full.
+    """
+    place = F.row_number().over(Window.partitionBy("has").orderBy(F.desc("shared"), "product"))
+    listed = checkpointed(partners.select("has", "product", "shared").withColumn("place", place)
+                          .where(F.col("place") <= most + LISTED))
+    best = listed.groupBy("has").agg(F.sort_array(F.collect_list("shared"), asc=False).alias("best"))
+    size = F.size("owned")
+    per_set = Window.partitionBy("owned")
+    longest = (F.col("has") == F.element_at("owned", -1)) & (size <= LISTED + 1)
+    bound = F.max(F.coalesce(F.get("best", size + most - 2), F.lit(1))).over(per_set)
+    unlisted = F.max(F.coalesce(F.get("best", F.lit(most + LISTED - 1)), F.lit(0))).over(per_set)
+    others = F.sum(F.when(longest, 0).otherwise(F.size("best"))).over(per_set)
+    wanted = (sets.select("owned", F.explode("owned").alias("has")).join(best, "has")
+              .select("owned", "has", F.ceil(bound / size).alias("least"), unlisted.alias("unlisted"), others.alias("others")))
+    short = (F.col("others") < F.least(most * size, F.lit(most + LISTED))) & (size <= LISTED + 1)
+    bounded = ~short & (F.col("least") > F.col("unlisted"))
+    from_lists = (wanted.where(short | bounded | longest).join(listed, "has")
+                  .where(F.when(bounded, F.col("shared") >= F.col("least")).when(longest, F.col("place") < most + size)
+                         .otherwise(True)))
+    from_all = wanted.where(~short & ~bounded & ~longest).join(partners, "has")
+    return (from_lists.select("owned", "product").union(from_all.select("owned", "product"))
+            .where(~F.array_contains("owned", F.col("product"))).distinct())
 
 
 def product_suggestions(buyers: DataFrame, most: int = 10) -> DataFrame:
@@ -72,39 +119,20 @@ def product_suggestions(buyers: DataFrame, most: int = 10) -> DataFrame:
     one of this buyer's products, summed over those; ties go to the product with fewer buyers, then the smaller id.
 
     Buyers who own the same set get the same suggestions, so all work is done once per distinct set.  A popular
-    product has partners without end, but few can matter: of its ``most + size - 1`` best partners, ``most``
-    aren't in the set, which bounds the last place's score from below, and a product that reaches this bound shares at
-    least ``bound / size`` buyers with one product of the set.  Only such partners are looked up, by powers of
-    two of the shared buyers, and then scored in full.
+    product has partners without end, but few can matter: only these (see :func:`suggestion_candidates`) are scored,
+    in full.  Products go by number until then, as the rows to exchange are many and ids long.
     """
     buyers = checkpointed(buyers)
-    sets = checkpointed(buyers.groupBy("owned").agg(F.count(F.lit(1)).alias("n")).withColumn("size", F.size("owned")))
-    popularity = (sets.select("n", F.explode("owned").alias("product_id"))
-                  .groupBy("product_id").agg(F.sum("n").alias("n_buyers")))
-    pairs = (sets.where("size > 1").select("owned", "n", "size", F.posexplode("owned").alias("_at", "a"))
-             .select("a", "n", F.explode(F.slice("owned", F.col("_at") + 2, F.col("size"))).alias("b"))
-             .groupBy("a", "b").agg(F.sum("n").alias("shared")))
-    partners = checkpointed(pairs.select(F.explode(F.array(
-        F.struct(F.col("a").alias("has"), F.col("b").alias("product_id")),
-        F.struct(F.col("b").alias("has"), F.col("a").alias("product_id")))).alias("p"), "shared")
-        .select("p.*", "shared").join(popularity, "product_id"))
-
-    best = (partners.withColumn("_place", F.row_number().over(Window.partitionBy("has").orderBy(F.desc("shared"))))
-            .where(F.col("_place") <= most + LISTED)
-            .groupBy("has").agg(F.sort_array(F.collect_list("shared"), asc=False).alias("best")))
-    bound = F.coalesce(F.get("best", F.col("size") + most - 2), F.lit(1))
-    wanted = (sets.select("owned", "size", F.explode("owned").alias("has")).join(best, "has")
-              .withColumn("bound", F.max(bound).over(Window.partitionBy("owned")))
-              .withColumn("least", F.ceil(F.col("bound") / F.col("size")))
-              .where(F.col("least") <= F.col("best")[0])
-              .select("owned", "has", "least", F.explode(F.sequence(_level(F.col("least")), _level(F.col("best")[0]))).alias("level")))
-    candidates = (wanted.join(partners.withColumn("level", _level(F.col("shared"))), ["has", "level"])
-                  .where((F.col("shared") >= F.col("least")) & ~F.array_contains("owned", F.col("product_id")))
-                  .select("owned", "product_id").distinct())
-    scores = (candidates.select("owned", "product_id", F.explode("owned").alias("has"))
-              .join(partners, ["has", "product_id"])
-              .groupBy("owned", "product_id").agg(F.sum("shared").alias("score"), F.first("n_buyers").alias("n_buyers")))
-    order = Window.partitionBy("owned").orderBy(F.desc("score"), "n_buyers", "product_id")
+    products = checkpointed(numbered_products(buyers))
+    buyers = checkpointed(buyers.select("customer_unique_id", F.explode("owned").alias("product_id")).join(products, "product_id")
+                          .groupBy("customer_unique_id").agg(F.sort_array(F.collect_list("product")).alias("owned")))
+    sets = checkpointed(buyers.groupBy("owned").agg(F.count(F.lit(1)).alias("n")))
+    partners = checkpointed(product_partners(sets).join(products, "product"))
+
+    scores = (suggestion_candidates(sets, partners, most).select("owned", "product", F.explode("owned").alias("has"))
+              .join(partners, ["has", "product"])
+              .groupBy("owned", "product", "product_id", "n_buyers").agg(F.sum("shared").alias("score")))
+    order = Window.partitionBy("owned").orderBy(F.desc("score"), "product")
     ranked = (scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
               .groupBy("owned").agg(F.collect_list(F.struct("rank", "product_id", "score", "n_buyers")).alias("suggested")))
     return buyers.join(ranked, "owned").select("customer_unique_id", F.inline("suggested"))

@@ -53,6 +53,18 @@ def test_suggestions_lose_no_candidate(spark, monkeypatch, listed):
     assert {tuple(r) for r in baskets.product_suggestions(table, 3).collect()} == expected
 
 
+def test_partners_of_a_popular_product_are_not_tried_for_each_of_its_buyers(spark):
+    """300 buyers own one popular product and one of their own: all partners of the popular one share one buyer with it."""
+    table = spark.createDataFrame([(f"u{k:03}", ["hit", f"p{k:03}"]) for k in range(300)], "customer_unique_id string, owned array<string>")
+    sets = table.select(F.array(F.substring(F.col("owned")[1], 2, 3).cast("long"), F.lit(999).cast("long")).alias("owned"),
+                        F.lit(1).cast("long").alias("n"))
+    candidates = baskets.suggestion_candidates(sets, baskets.product_partners(sets), 10)
+    assert candidates.count() <= 300 * 11
+    got = {(r.customer_unique_id, r["rank"], r.product_id, r.score, r.n_buyers) for r in baskets.product_suggestions(table).collect()}
+    assert got == {(f"u{k:03}", at + 1, f"p{p:03}", 1, 1) for k in range(300)
+                   for at, p in enumerate([p for p in range(11) if p != k][:10])}
+
+
 def arrivals(spark):
     """Orders of which every third arrives late; late ones get a 2, others mostly a 5."""
     start = datetime(2018, 1, 1)
