@@ -12,8 +12,10 @@ result is therefore the same in whatever order the rows arrive.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,19 +30,32 @@ BATCH = "batch_id"
 
 
 def _arriving(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
-    """One stream of all arriving rows: the table's name, and the row in the column of that name."""
+    """One stream of all arriving files, as the table's name and the file's path.
+
+    No column is read for this. A batch then reads the files of each table by themselves, once.
+    """
     parts = []
     for table, schema in STORED_SCHEMAS.items():
         reader = spark.readStream.schema(schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         rows = reader.parquet(os.path.join(landing, EXPORT_NAMES[table]))
-        parts.append(rows.select(F.lit(table).alias("table"), F.struct(*rows.columns).alias(table)))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        first = rows.where(F.col("_metadata.row_index") == 0)
+        parts.append(first.select(F.lit(table).alias("table"), F.col("_metadata.file_path").alias("file")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_files(spark: SparkSession, landing: str, table: str, files: set[str]) -> DataFrame:
+    """The rows of some files of a table, named by their URIs."""
+    folder = os.path.join(landing, EXPORT_NAMES[table])
+    schema = STORED_SCHEMAS[table]
+    # A reader takes patterns, where these characters of a name need a backslash.
+    paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(file)) for file in sorted(files)]
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.fieldNames())
 
 
-def _store(batch: DataFrame, batch_id: int, state: str, table: str, buckets: int) -> None:
-    rows = batch.where(F.col("table") == table).select(f"{table}.*").withColumn(BATCH, F.lit(batch_id))
+def _store(rows: DataFrame, batch_id: int, state: str, table: str, buckets: int) -> None:
+    rows = rows.withColumn(BATCH, F.lit(batch_id))
     keys = [BATCH]
     if table in ORDER_KEYED:
         keys = [BUCKET, BATCH]
@@ -108,12 +123,14 @@ def start_on_arrivals(spark: SparkSession, landing: str, checkpoint: str, state:
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        arrived = {row[0] for row in batch.select("table").distinct().collect()}  # at most one name per table
-        for table in arrived:
-            _store(batch, batch_id, state, table, buckets)
+        arrived: dict[str, set[str]] = {}
+        for table, file in batch.collect():  # one path per new file
+            arrived.setdefault(table, set()).add(file)
+        for table, files in arrived.items():
+            _store(_read_files(session, landing, table, files), batch_id, state, table, buckets)
         every = stored_tables(session, state, batch_id)
         ids = affected_orders(every, stored_tables(session, state, batch_id, batch_id),
-                              stored_tables(session, state, batch_id - 1), arrived)
+                              stored_tables(session, state, batch_id - 1), set(arrived))
         update(every, ids, batch_id)
 
     writer = (_arriving(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle)

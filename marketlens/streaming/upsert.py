@@ -90,17 +90,20 @@ def touched_partitions(tables: ShopTables, table_path: str, order_ids: DataFrame
     """Partitions that hold, or are to hold, one of ``order_ids``, and those missing from the table.
 
     At most one small row per month and bucket.  ``within`` names the buckets of ``order_ids`` where
-    ``tables`` hold only these; no other part of the wide table is read then, or missed.
+    ``tables`` hold only these and rows are only ever added to them; no other part of the wide table is
+    read then, or missed.  An order in the wide table is still among ``tables`` in that case, under the
+    same month, so its rows there need no search.
     """
     stored = _stored(tables.spark, table_path)
     if within is not None:
         stored = stored.where(F.col(BUCKET).isin(within))
     orders = placed(tables.typed("orders").where(F.col("order_id").isNotNull()), buckets)
     there = stored.select(MONTH, BUCKET).distinct()
-    return (orders.join(order_ids, "order_id", "left_semi").select(MONTH, BUCKET)
-            .union(stored.join(order_ids, "order_id", "left_semi").select(MONTH, BUCKET))
-            .union(orders.select(MONTH, BUCKET).distinct().join(there, [MONTH, BUCKET], "left_anti"))
-            .distinct().collect())
+    touched = (orders.join(order_ids, "order_id", "left_semi").select(MONTH, BUCKET)
+               .union(orders.select(MONTH, BUCKET).distinct().join(there, [MONTH, BUCKET], "left_anti")))
+    if within is None:
+        touched = touched.union(stored.join(order_ids, "order_id", "left_semi").select(MONTH, BUCKET))
+    return touched.distinct().collect()
 
 
 def only_orders(tables: ShopTables, orders: DataFrame) -> ShopTables:

@@ -12,7 +12,7 @@ from marketlens.operators.reports import monthly_sales
 from marketlens.plans.facts import analysis_fact, lines_of, order_fact
 from marketlens.schemas import EXPORT_NAMES
 from marketlens.sources.tables import load_tables
-from marketlens.streaming import monthly
+from marketlens.streaming import arrivals, monthly
 from marketlens.streaming.incremental import run_incremental_order_fact
 from marketlens.streaming.monthly import run_stream_monthly_sales
 from marketlens.streaming.upsert import order_bucket, read_wide_table, upsert_order_fact
@@ -104,3 +104,17 @@ def test_month_figures_are_summed_over_lines_not_over_their_repeats(spark, table
     figures = run_stream_monthly_sales(spark, landing, output, f"{output}-progress", buckets=2)
     assert summed == [lines_of(twice).count()]
     assert_same_rows(figures.collect(), monthly_sales(analysis_fact(twice), by_year=True).collect())
+
+
+def test_a_batch_lists_each_new_file_once_and_reads_it_whatever_its_name(spark, tables, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    for name in EXPORT_NAMES:
+        tables.raw(name).coalesce(1).write.parquet(os.path.join(landing, EXPORT_NAMES[name]))
+    lines = os.path.join(landing, EXPORT_NAMES["items"])
+    os.rename(glob(f"{lines}/*.parquet")[0], f"{lines}/lines [1] {{a}} 50%25.parquet")
+    listed = []
+    (arrivals._arriving(spark, landing, None).writeStream.foreachBatch(lambda batch, _: listed.extend(batch.collect()))
+     .option("checkpointLocation", str(tmp_path / "listing")).trigger(availableNow=True).start().awaitTermination())
+    assert sorted(row[0] for row in listed) == sorted(EXPORT_NAMES)
+    rows = run_incremental_order_fact(spark, landing, table, f"{table}-progress", buckets=2)
+    assert_same_rows(rows.collect(), order_fact(tables).collect())
