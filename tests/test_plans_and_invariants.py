@@ -39,6 +39,18 @@ def test_wide_table_plans_read_only_needed_columns(spark, sf0001):
     assert "review_comment_message" not in plan and "product_width_cm" not in plan
 
 
+@pytest.mark.parametrize("build", [facts.analysis_fact])
+def test_order_lines_are_never_shuffled_by_zip(spark, sf0001, build):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        steps = _plan(build(load_tables(spark, sf0001))).split("\n\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_zip = [s for s in steps if "hashpartitioning(customer_zip" in s or "hashpartitioning(seller_zip" in s]
+    assert len(by_zip) == 2 and not [s for s in by_zip if "order_id" in s]
+
+
 def test_histogram_counts_add_up(spark, sf001):
     hist = jobs.histograms(spark, sf001)
     counts = {r.series: r.n for r in hist.groupBy("series").agg(F.sum("count").alias("n")).collect()}
