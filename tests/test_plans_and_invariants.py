@@ -39,7 +39,7 @@ def test_wide_table_plans_read_only_needed_columns(spark, sf0001):
     assert "review_comment_message" not in plan and "product_width_cm" not in plan
 
 
-@pytest.mark.parametrize("build", [facts.analysis_fact])
+@pytest.mark.parametrize("build", [facts.analysis_fact, facts.reporting_lines])
 def test_order_lines_are_never_shuffled_by_zip(spark, sf0001, build):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
